@@ -257,3 +257,17 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cols = ["trans_id", "cust_id", "total", "num_items", "description", "logged_at"]
     return latest_purchases(current.select(*cols).unionByName(incoming.select(*cols)))
+
+
+def approx_total_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of totals per ``num_items``.
+
+    Uses Spark's mergeable quantile sketch, computed partially per partition;
+    with the default accuracy the rank error is at most ``n / accuracy``, far
+    inside 1% of the group size.  Each value returned is a total from the
+    data.
+    """
+    pct = F.percentile_approx("total", [0.5, 0.9], accuracy)
+    return (tx.filter(F.col("total").isNotNull())
+              .groupBy("num_items").agg(pct.alias("q"))
+              .select("num_items", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

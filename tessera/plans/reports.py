@@ -135,3 +135,7 @@ def latest_purchases_upsert(spark: SparkSession, data_dir: str, table_dir: str |
     if not table_dir:
         return R.latest_purchases(feed)
     return sinks.upsert_table(spark, table_dir, feed, R.merge_latest, key="trans_id")
+
+
+def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_total_quantiles(_purchases(spark, data_dir))
