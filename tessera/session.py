@@ -46,19 +46,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming jobs keep their
-    progress and result tables there, so the folder must be reachable from
-    every executor.  It is read from the session, never invented: a job that
-    needs it fails when it is unset.
+    progress and result tables there, so on a cluster it must be a folder
+    every executor reaches; it is read from the session and a job fails if
+    it is missing.  Only a local-mode session (one machine) without the
+    setting gets a fresh temporary folder of its own.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+    sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
