@@ -52,8 +52,26 @@ def _layout(links: DataFrame, distinct: bool, bucket_links: int, partitions: int
     targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
     laid = (wl.join(targets_salts, "dst", "left")
               .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
-              .repartition(partitions, "src", "salt"))
-    return laid.checkpoint(eager=True), sources
+              .repartition(partitions, "src", "salt")
+              .sortWithinPartitions("src", "salt"))
+    return _checkpoint_keeping_layout(laid), sources
+
+
+def _checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
+    """Checkpoint a hash-partitioned, sorted table so later joins know its layout.
+
+    Under adaptive execution a checkpoint forgets how its rows are
+    partitioned, and every round would shuffle the links again; planning
+    this one write without it keeps the ``(src, salt)`` partitioning and
+    order on record, so each round moves only the rank table.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
 def propagate(links: DataFrame, iterations: int, damping: float | None = None,

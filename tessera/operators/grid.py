@@ -56,21 +56,37 @@ class Grid:
     def left_col(self, cell_id: Column) -> Column:
         return F.pmod(cell_id - 1, F.lit(self.n)).cast("bigint")
 
-    def neighbors(self, cell_col: str = "cell_id") -> Column:
-        """Array of ``struct(position, neighbor_id)`` for in-grid neighbors."""
-        r = self.top_row(F.col(cell_col))
-        c = self.left_col(F.col(cell_col))
-        items = []
-        for pos, (dr, dc) in enumerate(NEIGHBOR_STEPS, start=1):
-            rr, cc = r + dr, c + dc
-            inside = rr.between(0, self.n - 1) & cc.between(0, self.n - 1)
-            items.append(F.when(inside, F.struct(F.lit(pos).alias("position"),
-                                                 (rr * self.n + cc + 1).cast("bigint").alias("neighbor_id"))))
-        return F.filter(F.array(*items), lambda s: s.isNotNull())
+    def with_neighbors(self, df: DataFrame, cell_col: str = "cell_id", include_self: bool = False) -> DataFrame:
+        """``df`` with one row per in-grid neighbor: columns ``position`` and ``neighbor_id``.
+
+        The eight steps are exploded from a literal array and the neighbor id
+        is plain column arithmetic, so the expansion stays in generated code.
+        With ``include_self`` the cell itself comes first, at position 0.
+        """
+        numbered = list(enumerate(NEIGHBOR_STEPS, start=1))
+        if include_self:
+            numbered = [(0, (0, 0))] + numbered
+        steps = F.array(*[F.struct(F.lit(pos).alias("position"), F.lit(dr).alias("dr"), F.lit(dc).alias("dc"))
+                          for pos, (dr, dc) in numbered])
+        last = self.n - 1
+        keep = df.columns
+        spread = df.select("*", F.explode(steps).alias("_s")).select(
+            *keep, F.col("_s.position").alias("position"),
+            (self.top_row(F.col(cell_col)) + F.col("_s.dr")).alias("_rr"),
+            (self.left_col(F.col(cell_col)) + F.col("_s.dc")).alias("_cc"))
+        return (spread.filter(F.col("_rr").between(0, last) & F.col("_cc").between(0, last))
+                      .select(*keep, "position",
+                              (F.col("_rr") * self.n + F.col("_cc") + 1).cast("bigint").alias("neighbor_id")))
 
     def neighbor_total(self, cell_col: str = "cell_id") -> Column:
         """Number of in-grid neighbors of a cell: 3, 5 or 8."""
-        return F.size(self.neighbors(cell_col))
+        r = self.top_row(F.col(cell_col))
+        c = self.left_col(F.col(cell_col))
+        last = self.n - 1
+
+        def span(v: Column) -> Column:
+            return F.lit(1) + (v > 0).cast("int") + (v < last).cast("int")
+        return span(r) * span(c) - 1
 
     def maybe_broadcast(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.n * self.n <= BROADCAST_CELLS else df
@@ -96,7 +112,7 @@ def cell_counts(points: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 def cell_neighbor_counts(counts: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """``(cell_id, position, neighbor_id, count)`` for occupied cells; empty neighbors count 0."""
-    pairs = counts.select("cell_id", F.inline(grid.neighbors()))
+    pairs = grid.with_neighbors(counts.select("cell_id"))
     lookup = grid.maybe_broadcast(counts.select(F.col("cell_id").alias("neighbor_id"), "count"))
     return (pairs.join(lookup, "neighbor_id", "left")
                  .select("cell_id", "position", "neighbor_id",
@@ -104,13 +120,16 @@ def cell_neighbor_counts(counts: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 
 def neighborhood_sums(counts: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """``(cell_id, count, neighbor_sum)`` for every cell that is occupied or next to one."""
-    own = counts.select("cell_id", F.col("count").alias("own"), F.lit(0).cast("bigint").alias("sent"))
-    sent = (counts.select(F.inline(grid.neighbors()), "count")
-                  .select(F.col("neighbor_id").alias("cell_id"), F.lit(0).cast("bigint").alias("own"),
-                          F.col("count").alias("sent")))
-    return (own.unionByName(sent).groupBy("cell_id")
-               .agg(F.sum("own").alias("count"), F.sum("sent").alias("neighbor_sum")))
+    """``(cell_id, count, neighbor_sum)`` for every cell that is occupied or next to one.
+
+    Each occupied cell sends its count to itself and to its neighbors in one
+    expansion, and one aggregation adds up what every cell received.
+    """
+    sent = grid.with_neighbors(counts.select("cell_id", "count"), include_self=True)
+    own = F.col("position") == 0
+    return (sent.groupBy(F.col("neighbor_id").alias("cell_id"))
+                .agg(F.sum(F.when(own, F.col("count")).otherwise(F.lit(0))).alias("count"),
+                     F.sum(F.when(own, F.lit(0)).otherwise(F.col("count"))).alias("neighbor_sum")))
 
 
 def density_of(count: Column, neighbor_sum: Column, neighbor_total: Column) -> Column:
@@ -152,7 +171,7 @@ def ranked(top: DataFrame, order_col: str = "density", id_col: str = "cell_id",
 
 def top_cell_neighbor_density(counts: DataFrame, top: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Density of every in-grid neighbor of each top cell, empty neighbors included."""
-    pairs = top.select("cell_id", F.inline(grid.neighbors()))  # at most 8 * k rows
+    pairs = grid.with_neighbors(top.select("cell_id"))  # at most 8 * k rows
     sums = neighborhood_sums(counts, grid).select(
         F.col("cell_id").alias("neighbor_id"), F.col("count").alias("n_count"), "neighbor_sum")
     joined = F.broadcast(pairs).join(sums, "neighbor_id", "left")
