@@ -60,7 +60,8 @@ def ancestors_of_edges(edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
             break
         if stats.deepest > max_depth:
             raise DepthExceeded(f"an ancestor walk is deeper than {max_depth} levels")
-        pairs = _cut(pairs.unionByName(fresh))
+        # A union of checkpointed pieces already has a short lineage.
+        pairs = pairs.unionByName(fresh)
         twice = jump.select(F.col("node").alias("target"), F.col("target").alias("target2"))
         jump = _cut(jump.join(twice, "target").select("node", F.col("target2").alias("target")))
         span *= 2
