@@ -149,6 +149,23 @@ def age_gender_stats(customers: DataFrame, tx: DataFrame) -> DataFrame:
                         exact_mean(F.col("sum_total"), F.col("n"), 2).alias("avg_total"))
 
 
+def named_segment_stats(rows: DataFrame, segments: dict[str, Column], value: str,
+                        label: str = "segment") -> DataFrame:
+    """Minimum, maximum and mean of ``value`` for each named predicate.
+
+    A row counts in every segment whose predicate it satisfies; segments
+    without a non-NULL value give no row.  Every row is labeled with the
+    names it matches and grouped once, which gives the rows of a union of
+    one filtered aggregate per segment from a single scan.
+    """
+    names = F.array(*[F.when(pred, F.lit(name)) for name, pred in segments.items()])
+    tagged = (rows.filter(F.col(value).isNotNull())
+                  .select(F.explode(F.filter(names, lambda n: n.isNotNull())).alias(label), value))
+    return (tagged.groupBy(label)
+                  .agg(F.min(value).alias("min_" + value), F.max(value).alias("max_" + value),
+                       F.avg(value).alias("avg_" + value)))
+
+
 def segment_stats(customers: DataFrame, tx: DataFrame) -> DataFrame:
     """Smallest, largest and mean total for each of the twelve segments.
 
@@ -184,6 +201,15 @@ def least_active_customers(customers: DataFrame, tx: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- joins
 
+def equi_join(left: DataFrame, right: DataFrame, on: str | list[str] = "id") -> DataFrame:
+    """Many-to-many inner join; every pair of rows with equal keys, NULL keys never match.
+
+    Spark plans it as a sort-merge join (or a broadcast join when one side
+    is measured small) and splits skewed keys adaptively.
+    """
+    return left.join(right, on, "inner")
+
+
 def enrich_transactions(tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Every purchase with its customer's name (NULL when unknown)."""
     names = customers.select("cust_id", "name")

@@ -112,3 +112,40 @@ def route_mixed(lines: DataFrame, routes: dict[str, LineSchema],
     """
     return {prefix: split_valid(lines_of_files(lines, prefix), schema, keep)
             for prefix, schema in routes.items()}
+
+
+class BadLines(ValueError):
+    """Lines that do not fit the schema were found and ``on_bad='fail'``."""
+
+
+def read_delimited(spark, path: str, schema: LineSchema, on_bad: str = "fail",
+                   quarantine_dir: str | None = None) -> DataFrame:
+    """Typed rows from headerless delimited files (one file or a folder).
+
+    ``on_bad``: ``'fail'`` raises ``BadLines`` if any line is invalid,
+    ``'drop'`` leaves invalid lines out, and ``'quarantine'`` writes them to
+    ``quarantine_dir`` (file name and text) before returning the valid rows.
+    Blank and header lines are skipped in every mode; a trailing carriage
+    return (CRLF files) is dropped.
+    """
+    from tessera.sources.text_files import read_lines
+
+    if on_bad not in ("fail", "drop", "quarantine"):
+        raise ValueError("on_bad must be 'fail', 'drop' or 'quarantine'")
+    rows, rejected = split_valid(read_lines(spark, path), schema, keep=("file_name",))
+    if on_bad == "fail":
+        sample = rejected.limit(3).collect()
+        if sample:
+            raise BadLines(f"lines that do not fit the schema, e.g. {[tuple(r) for r in sample]}")
+    elif on_bad == "quarantine":
+        if not quarantine_dir:
+            raise ValueError("quarantine needs quarantine_dir")
+        rejected.write.mode("errorifexists").parquet(quarantine_dir)
+    return rows.drop("file_name")
+
+
+def read_mixed_directory(spark, path: str, routes: dict[str, LineSchema]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """One folder of several kinds of files, split by file-name prefix into typed tables."""
+    from tessera.sources.text_files import read_lines
+
+    return route_mixed(read_lines(spark, path), routes, keep=("file_name",))
