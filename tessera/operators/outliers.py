@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def _floor_div(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("bigint")
@@ -35,8 +37,15 @@ def _settling_side(r: float) -> int:
 
 
 def _weighted(points: DataFrame) -> DataFrame:
+    """Distinct positions with their row counts, written once to the checkpoint folder.
+
+    Both sides of the neighbor join and the crowd test read this table, so
+    the raw points are scanned and aggregated only once.
+    """
+    checkpoint_root(points.sparkSession)
     return (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-                  .groupBy("x", "y").agg(F.count(F.lit(1)).alias("w")))
+                  .groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+                  .checkpoint(eager=True))
 
 
 def _expand(df: DataFrame) -> DataFrame:

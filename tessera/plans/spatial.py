@@ -85,6 +85,14 @@ def points_in_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.points_in_cells(_points(spark, data_dir), GRID)
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell counts, materialized once; at most one row per grid cell."""
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return G.cell_counts(_points(spark, data_dir), GRID).checkpoint(eager=True)
+
+
 def cell_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.cell_neighbor_counts(G.cell_counts(_points(spark, data_dir), GRID), GRID)
 
@@ -99,7 +107,7 @@ def top_dense_cells(spark: SparkSession, data_dir: str, k: int = 50) -> DataFram
 
 
 def top_cell_neighbor_density(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    counts = G.cell_counts(_points(spark, data_dir), GRID)
+    counts = _counts(spark, data_dir)
     top = G.top_dense_cells(G.relative_density(counts, GRID), k)
     return G.top_cell_neighbor_density(counts, top, GRID)
 
@@ -111,11 +119,9 @@ def grid_density_report(spark: SparkSession, data_dir: str, out_dir: str | None
     With ``out_dir`` the cell counts, the ranked top cells and each top
     cell's neighbors with densities are written there as CSV.  The counts
     are computed once and reused by every output; they are bounded by the
-    grid size.
+    grid size, and the top cells at most ``k`` rows.
     """
-    counts = G.cell_counts(_points(spark, data_dir), GRID)
-    if out_dir:
-        counts = counts.persist()
+    counts = _counts(spark, data_dir)
     top = G.ranked(G.top_dense_cells(G.relative_density(counts, GRID), k))
     if out_dir:
         top = top.persist()
