@@ -60,8 +60,7 @@ def ancestors_of_edges(edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
             break
         if stats.deepest > max_depth:
             raise DepthExceeded(f"an ancestor walk is deeper than {max_depth} levels")
-        # A union of checkpointed pieces already has a short lineage.
-        pairs = pairs.unionByName(fresh)
+        pairs = _cut(pairs.unionByName(fresh))
         twice = jump.select(F.col("node").alias("target"), F.col("target").alias("target2"))
         jump = _cut(jump.join(twice, "target").select("node", F.col("target2").alias("target")))
         span *= 2
@@ -78,20 +77,55 @@ def ancestors(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
     return ancestors_of_edges(parent_edges(parent_links), max_depth)
 
 
+def depth_below_top(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
+    """``(node, top, depth)``: the node at the top of each node's chain and the links to it.
+
+    Pointer jumping: every node points at a node further up and adds that
+    node's distance to its own each round, so a chain of depth ``d`` needs
+    about ``log2(d)`` rounds over ``n`` rows.  The top of a chain is a root
+    (NULL parent) or a row whose parent has no row.  Nodes that lead into a
+    loop never reach a top and are left out; the walk stops after a round in
+    which no further node reached its top, which in a chain of links cannot
+    happen while any node is still on its way.
+    """
+    edges = parent_edges(parent_links)
+    nodes = parent_links.select(F.col("id").alias("node"))
+    state = _cut(nodes.join(edges, "node", "left").select(
+        "node", F.col("parent").alias("ptr"),
+        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("depth"),
+        F.col("parent").isNull().alias("done")))
+    finished = state.filter("done").count()
+    while True:
+        ahead = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"),
+                             F.col("depth").alias("depth2"))
+        joined = state.join(ahead, "ptr", "left")
+        jump = F.col("ptr2").isNotNull()
+        state = _cut(joined.select(
+            "node",
+            F.when(jump, F.col("ptr2")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(jump, F.col("depth") + F.col("depth2")).otherwise(F.col("depth")).alias("depth"),
+            (F.col("done") | ~jump).alias("done")))
+        stats = state.agg(F.count_if("done").alias("n"), F.max(F.when(F.col("done"), F.col("depth"))).alias("deepest")).first()
+        if stats.deepest is not None and stats.deepest > max_depth:
+            raise DepthExceeded(f"a chain is deeper than {max_depth} levels")
+        if stats.n == finished:
+            break
+        finished = stats.n
+    return state.filter("done").select("node", F.coalesce("ptr", "node").alias("top"), "depth")
+
+
 def tree_height(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """``(root, height)``: nodes on the longest downward path from each root.
 
     Roots are rows with a NULL parent; a root without children has height 1.
     Rows whose parent has no row, and loops, hang under no root.  The height
-    is one more than the deepest level at which the root is an ancestor.
+    is one more than the greatest depth of a node whose chain tops out at
+    the root.
     """
-    roots = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("root"))
-    below = (ancestors(parent_links, max_depth)
-             .join(roots.withColumnRenamed("root", "ancestor"), "ancestor", "left_semi")
-             .select(F.col("ancestor").alias("root"), (F.col("level") + 1).alias("height")))
-    alone = roots.select("root", F.lit(1).alias("height"))
-    return (alone.unionByName(below).groupBy("root")
-                 .agg(F.max("height").cast("int").alias("height")))
+    roots = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("top"))
+    depths = depth_below_top(parent_links, max_depth).join(roots, "top", "left_semi")
+    return (depths.groupBy(F.col("top").alias("root"))
+                  .agg((F.max("depth") + 1).cast("int").alias("height")))
 
 
 def child_edges(child_lists: DataFrame) -> DataFrame:

@@ -29,3 +29,17 @@ def kmeans(spark: SparkSession, data_dir: str, save_dir: str | None = None) -> D
 def kmeans_relative(spark: SparkSession, data_dir: str, save_dir: str | None = None) -> DataFrame:
     centers = read_table(spark, data_dir, "centers").select("cluster_id", "features")
     return C.kmeans_relative(read_table(spark, data_dir, "vectors"), centers, max_iter=6, save_dir=save_dir)
+
+
+def kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point with its cluster under the final k-means centers."""
+    points = read_table(spark, data_dir, "points")
+    final = C.kmeans(points, _centers_2d(spark, data_dir), max_iter=6, tol=0.0)
+    return C.kmeans_labels(points, final)
+
+
+def kmeans_relative_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector with its cluster under the final relative-distance centers."""
+    vectors = read_table(spark, data_dir, "vectors")
+    centers = read_table(spark, data_dir, "centers").select("cluster_id", "features")
+    return C.kmeans_relative_labels(vectors, C.kmeans_relative(vectors, centers, max_iter=6))

@@ -112,3 +112,18 @@ def test_hot_source_is_split_into_buckets(spark):
     whole = sorted(Gr.propagate(links, 4).collect())
     assert [r.node for r in split] == [r.node for r in whole]
     assert [r.rank for r in split] == pytest.approx([r.rank for r in whole])
+
+
+def test_labels_use_final_centers(spark, mid_dir):
+    labels = cplans.kmeans_labels(spark, mid_dir)
+    final = sorted(cplans.kmeans(spark, mid_dir).collect())
+    pts = np.array(duckdb_rows(mid_dir, "SELECT x, y FROM points WHERE x IS NOT NULL AND y IS NOT NULL"),
+                   dtype=float)
+    cen = np.array([[r.x, r.y] for r in final])
+    ids = np.array([r.cluster_id for r in final])
+    want = sorted(zip(pts[:, 0].astype(int), pts[:, 1].astype(int),
+                      ids[((pts[:, None, :] - cen[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)]))
+    got = sorted((r.x, r.y, r.cluster_id) for r in labels.collect())
+    assert got == [(int(a), int(b), int(c)) for a, b, c in want]
+    vec_labels = cplans.kmeans_relative_labels(spark, mid_dir)
+    assert vec_labels.count() == C.valid_vectors(spark.read.parquet(f"{mid_dir}/vectors.parquet"), 8).count()
