@@ -27,7 +27,9 @@ def word_count_stream(spark: SparkSession, data_dir: str, source: str | None = N
     source = source or table_path(data_dir, "raw_lines")
     out, ck = _places(spark, "word_count_stream", source)
     feeds.run_changes(feeds.word_counts(feeds.stream_table(spark, source, RAW_LINES)), out, ck)
-    return feeds.current_table(spark, out, ["word"], ["count"], "word string, count bigint")
+    shape = (["word"], ["count"], "word string, count bigint")
+    feeds.snapshot_if_due(spark, out, *shape)
+    return feeds.current_table(spark, out, *shape)
 
 
 def purchase_stream_customer_totals(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -35,8 +37,9 @@ def purchase_stream_customer_totals(spark: SparkSession, data_dir: str, source:
     source = source or table_path(data_dir, "purchases")
     out, ck = _places(spark, "purchase_stream_customer_totals", source)
     feeds.run_changes(feeds.customer_totals(feeds.stream_table(spark, source, PURCHASES)), out, ck)
-    cur = feeds.current_table(spark, out, ["cust_id"], ["num_trans", "total_sum"],
-                              "cust_id bigint, num_trans bigint, total_sum decimal(22,2)")
+    shape = (["cust_id"], ["num_trans", "total_sum"], "cust_id bigint, num_trans bigint, total_sum decimal(22,2)")
+    feeds.snapshot_if_due(spark, out, *shape)
+    cur = feeds.current_table(spark, out, *shape)
     return cur.select("cust_id", "num_trans",
                       F.coalesce("total_sum", F.lit(0).cast("decimal(22,2)")).alias("total_sum"))
 
@@ -46,8 +49,10 @@ def hourly_purchase_totals_stream(spark: SparkSession, data_dir: str, source: st
     source = source or table_path(data_dir, "purchases")
     out, ck = _places(spark, "hourly_purchase_totals_stream", source)
     feeds.run_changes(feeds.hourly_totals(feeds.stream_table(spark, source, PURCHASES)), out, ck)
-    cur = feeds.current_table(spark, out, ["window_start"], ["num_trans", "total_sum"],
-                              "window_start timestamp, num_trans bigint, total_sum decimal(22,2)")
+    shape = (["window_start"], ["num_trans", "total_sum"],
+             "window_start timestamp, num_trans bigint, total_sum decimal(22,2)")
+    feeds.snapshot_if_due(spark, out, *shape)
+    cur = feeds.current_table(spark, out, *shape)
     return cur.select("window_start", "num_trans",
                       F.coalesce("total_sum", F.lit(0).cast("decimal(22,2)")).alias("total_sum"))
 

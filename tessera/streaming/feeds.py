@@ -8,7 +8,10 @@ losing or double-counting rows.
 Results are kept as a change table: every micro-batch writes the rows whose
 value changed into its own ``batch=<id>`` folder, overwriting that folder if
 the batch is replayed after a failure, which makes the sink idempotent.
-``current_table`` reads the newest value per key.  Nothing is dropped for
+``current_table`` reads the newest value per key.  So that reads do not
+slow down as batches pile up, ``snapshot_if_due`` writes the current table
+as a snapshot every so many batches; a read then takes the newest snapshot
+and only the batches after it (partition pruning skips the rest).  Nothing is dropped for
 lateness: the running aggregates use no watermark, since their state grows
 with the number of keys (customers, words, hours), not with the rows.
 """
@@ -59,17 +62,53 @@ def run_changes(result: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
+def _snapshots(spark: SparkSession, out_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshot")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name[5:]))
+    return sorted(found)
+
+
 def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
                   schema: str) -> DataFrame:
-    """The newest value of every key in a change table."""
+    """The newest value of every key: the latest snapshot plus later change batches."""
     path = f"{out_dir}/changes"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path)
+    changes = spark.read.parquet(path).select(*keys, *values, "batch")
+    snaps = _snapshots(spark, out_dir)
+    if snaps:
+        upto = snaps[-1]
+        base = spark.read.parquet(f"{out_dir}/snapshot/upto={upto}").select(
+            *keys, *values, F.lit(upto).cast(changes.schema["batch"].dataType).alias("batch"))
+        changes = base.unionByName(changes.filter(F.col("batch") > upto))
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def snapshot_if_due(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
+                    schema: str, every: int = 20) -> None:
+    """Write the current table as a snapshot once ``every`` batches follow the last one."""
+    path = f"{out_dir}/changes"
+    if not path_exists(spark, path):
+        return
+    last_batch = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    snaps = _snapshots(spark, out_dir)
+    if last_batch is None or last_batch - (snaps[-1] if snaps else -1) < every:
+        return
+    current = current_table(spark, out_dir, keys, values, schema)
+    target = f"{out_dir}/snapshot/upto={last_batch}"
+    if not path_exists(spark, target):
+        current.write.mode("errorifexists").parquet(target)
+
+
 # ----------------------------------------------------------------- the jobs
 
 def word_counts(lines: DataFrame, prefix: str = "words_") -> DataFrame:

@@ -48,3 +48,19 @@ def test_restart_neither_loses_nor_repeats(spark, mid_dir, scratch_dir, name):
     assert_same_rows(after, mid_dir, reference_sql(name))
     again = job(spark, mid_dir, source=feed)
     assert_same_rows(again, mid_dir, reference_sql(name))
+
+
+def test_snapshot_keeps_the_current_table(spark, mid_dir, scratch_dir):
+    from tessera.streaming import feeds
+
+    feed = f"{scratch_dir}/feed"
+    rows = spark.read.parquet(f"{mid_dir}/purchases.parquet")
+    rows.repartition(6).write.parquet(feed)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    stream = feeds.stream_table(spark, feed, rows.schema, files_per_batch=1)
+    feeds.run_changes(feeds.customer_totals(stream), out, ck)
+    shape = (["cust_id"], ["num_trans", "total_sum"], "cust_id bigint, num_trans bigint, total_sum decimal(22,2)")
+    before = sorted(feeds.current_table(spark, out, *shape).collect())
+    feeds.snapshot_if_due(spark, out, *shape, every=2)
+    assert feeds._snapshots(spark, out)
+    assert sorted(feeds.current_table(spark, out, *shape).collect()) == before
