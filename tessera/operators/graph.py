@@ -9,9 +9,10 @@ twice carries twice the share); the damped one uses distinct links and sets
 
 Plan: links are collapsed once to ``(src, dst, share)`` and laid out,
 partitioned by source, in the shared checkpoint folder.  Every round then
-shuffles only the rank table (one row per node) to meet the links where
-they already are, and the received sums are combined on the map side before
-their shuffle.  A source with a huge out-degree is split into several
+moves only the rank table (one row per node) to meet the links where they
+already are -- broadcast when the number of linked sources proves it small,
+shuffled otherwise -- and the received sums are combined on the map side
+before their shuffle.  A source with a huge out-degree is split into several
 buckets ("salts") of at most ``bucket_links`` links each, and its rank row
 is copied to each bucket, so no single task holds a hot node's links.  The
 rank table is checkpointed every few rounds to keep the plan short.
@@ -27,6 +28,11 @@ from tessera.session import checkpoint_root
 
 BUCKET_LINKS = 200_000
 
+#: Bytes assumed per spread rank row when deciding whether to broadcast it.
+RANK_ROW_BYTES = 64
+#: The rank side is broadcast when its proven upper size is below this.
+BROADCAST_RANK_BYTES = 64 * 1024 * 1024
+
 
 def weighted_links(links: DataFrame, distinct: bool = False) -> DataFrame:
     """``(src, dst, share, fan)``: each distinct link's share of its source's out-degree.
@@ -82,11 +88,17 @@ def propagate(links: DataFrame, iterations: int, damping: float | None = None,
     checkpoint_root(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid, sources = _layout(links, distinct, bucket_links, partitions)
+    sources = sources.checkpoint(eager=True)
+    # Only sources ever spread rank, once per salt: a bound for every round.
+    most_spread = sources.agg(F.sum("salts")).first()[0] or 0
+    small = most_spread * RANK_ROW_BYTES <= BROADCAST_RANK_BYTES
     ranks = sources.select("node", F.lit(1.0).alias("rank"), "salts")
     for i in range(1, iterations + 1):
         spread = (ranks.filter(F.col("salts") > 0)
                        .select(F.col("node").alias("src"), "rank",
                                F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
+        if small:
+            spread = F.broadcast(spread)
         received = (spread.join(laid, ["src", "salt"])
                           .groupBy("dst")
                           .agg(F.sum(F.col("rank") * F.col("share")).alias("got"),
