@@ -127,3 +127,12 @@ def test_labels_use_final_centers(spark, mid_dir):
     assert got == [(int(a), int(b), int(c)) for a, b, c in want]
     vec_labels = cplans.kmeans_relative_labels(spark, mid_dir)
     assert vec_labels.count() == C.valid_vectors(spark.read.parquet(f"{mid_dir}/vectors.parquet"), 8).count()
+
+
+def test_rank_shuffle_path_matches_broadcast_path(spark, mid_dir, monkeypatch):
+    links = spark.read.parquet(f"{mid_dir}/links.parquet")
+    broadcast = sorted(Gr.propagate(links, 6).collect())
+    monkeypatch.setattr(Gr, "BROADCAST_RANK_BYTES", 0)
+    shuffled = sorted(Gr.propagate(links, 6).collect())
+    assert [r.node for r in shuffled] == [r.node for r in broadcast]
+    assert [r.rank for r in shuffled] == pytest.approx([r.rank for r in broadcast], rel=1e-9)
