@@ -126,7 +126,10 @@ def people_sharing_contribs(docs: DataFrame, who: DataFrame | tuple[str, str] |
             .select(F.explode(F.array_distinct("c")).alias("contrib")))
     listed = docs.select("name", F.explode("contribs").alias("contrib"))
     sharing = listed.join(F.broadcast(mine), "contrib", "left_semi")
-    return sharing.groupBy("contrib").agg(F.sort_array(F.collect_list("name")).alias("people"))
+    # collect_list skips NULLs, so each name is wrapped in a struct that is
+    # never NULL; sorting the wrappers still puts a NULL name first.
+    wrapped = F.sort_array(F.collect_list(F.struct(F.col("name").alias("n"))))
+    return sharing.groupBy("contrib").agg(F.transform(wrapped, lambda w: w["n"]).alias("people"))
 
 
 # ------------------------------------------------------------------- updates

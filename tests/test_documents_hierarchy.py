@@ -80,3 +80,14 @@ def test_loops_end_and_caps_raise(spark):
     deep = spark.createDataFrame([(str(i), [str(i + 1)]) for i in range(12)] + [("12", [])], CHILD_LISTS)
     with pytest.raises(H.DepthExceeded):
         H.descendants(deep, max_depth=5)
+
+
+def test_sharing_lists_keep_null_names_first(spark):
+    rows = [(1, ("A", "B"), None, None, ["FP", "x"], None, None),
+            (2, None, None, None, ["FP"], None, None),
+            (3, (None, "Z"), None, None, ["FP", "FP"], None, None),
+            (4, ("C", None), None, None, ["x"], None, None)]
+    docs = spark.createDataFrame(rows, BIOS)
+    got = {r.contrib: [None if p is None else tuple(p) for p in r.people]
+           for r in D.people_sharing_contribs(docs).collect()}
+    assert got == {"FP": [None, (None, "Z"), (None, "Z"), ("A", "B")], "x": [("A", "B"), ("C", None)]}
