@@ -29,10 +29,6 @@ def first_named_person(docs: DataFrame) -> DataFrame:
                 .select(F.col("p.first").alias("pf"), F.col("p.last").alias("pl")))
 
 
-def person(first: str, last: str) -> tuple[str, str]:
-    return first, last
-
-
 def _person_df(docs: DataFrame, who: DataFrame | tuple[str, str] | None) -> DataFrame:
     if who is None:
         return first_named_person(docs)

@@ -82,7 +82,3 @@ def _maybe_publish(spark: SparkSession, result: DataFrame, table_dir: str | None
     if not table_dir:
         return result
     return spark.read.parquet(sinks.publish_version(spark, table_dir, result, key="_id"))
-
-
-def publish_collection(spark: SparkSession, result: DataFrame, table_dir: str) -> DataFrame:
-    return _maybe_publish(spark, result, table_dir)

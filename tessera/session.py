@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -68,11 +67,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def stable_path(spark: SparkSession, purpose: str, *keys: str) -> str:
     """A folder under the checkpoint root that is the same for the same keys.
 
@@ -84,11 +78,6 @@ def stable_path(spark: SparkSession, purpose: str, *keys: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{digest}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for checks that look at the local disk."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, asked of the file system that holds it."""
     jvm = spark.sparkContext._jvm
@@ -116,5 +105,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path",
-           "is_directory", "rename_path", "path_exists", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "stable_path", "is_directory", "rename_path", "path_exists"]
