@@ -44,6 +44,22 @@ def named(docs: DataFrame, who: DataFrame | tuple[str, str] | None = None) -> Da
     return docs.join(p, cond, "left_semi")
 
 
+def find_by_field(docs: DataFrame, field: str, value) -> DataFrame:
+    """Documents whose ``field`` equals ``value`` exactly.
+
+    ``value`` may be a dict for a sub-document such as ``name``: every part
+    must be equal, and a NULL part never matches.  A dotted ``field`` reaches
+    into sub-documents.
+    """
+    if isinstance(value, dict):
+        cond = F.lit(True)
+        for key, part in value.items():
+            cond = cond & (F.col(f"{field}.{key}") == F.lit(part))
+    else:
+        cond = F.col(field) == F.lit(value)
+    return docs.filter(F.coalesce(cond, F.lit(False)))
+
+
 def find_by_value(docs: DataFrame, who: DataFrame | tuple[str, str] | None = None) -> DataFrame:
     """Whole documents whose ``name`` sub-document equals the person's name."""
     return named(docs, who)

@@ -67,14 +67,22 @@ def ancestors_of_edges(edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
     return pairs.select("start", "ancestor", F.col("level").cast("int").alias("level"))
 
 
-def ancestors(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def ancestors(parent_links: DataFrame, max_depth: int = 10_000, starts: DataFrame | None = None) -> DataFrame:
     """``(start, ancestor, level)`` for every row and every ancestor with a row.
 
     ``level`` is the fewest links (the parent is level 1).  A walk stops at
     a NULL parent or at a parent id without a row.  On a loop a node can be
-    its own ancestor.
+    its own ancestor.  ``starts`` (a one-column table of ids) keeps only
+    those start nodes; the doubling itself needs every node's links.
     """
-    return ancestors_of_edges(parent_edges(parent_links), max_depth)
+    pairs = ancestors_of_edges(parent_edges(parent_links), max_depth)
+    return _only(pairs, "start", starts)
+
+
+def _only(df: DataFrame, col: str, ids: DataFrame | None) -> DataFrame:
+    if ids is None:
+        return df
+    return df.join(ids.select(F.col(ids.columns[0]).alias(col)), col, "left_semi")
 
 
 def depth_below_top(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
@@ -114,7 +122,7 @@ def depth_below_top(parent_links: DataFrame, max_depth: int = 10_000) -> DataFra
     return state.filter("done").select("node", F.coalesce("ptr", "node").alias("top"), "depth")
 
 
-def tree_height(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def tree_height(parent_links: DataFrame, max_depth: int = 10_000, roots: DataFrame | None = None) -> DataFrame:
     """``(root, height)``: nodes on the longest downward path from each root.
 
     Roots are rows with a NULL parent; a root without children has height 1.
@@ -124,8 +132,9 @@ def tree_height(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """
     roots = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("top"))
     depths = depth_below_top(parent_links, max_depth).join(roots, "top", "left_semi")
-    return (depths.groupBy(F.col("top").alias("root"))
-                  .agg((F.max("depth") + 1).cast("int").alias("height")))
+    heights = (depths.groupBy(F.col("top").alias("root"))
+                     .agg((F.max("depth") + 1).cast("int").alias("height")))
+    return _only(heights, "root", roots)
 
 
 def child_edges(child_lists: DataFrame) -> DataFrame:
@@ -140,15 +149,19 @@ def parent_of(child_lists: DataFrame) -> DataFrame:
     return child_edges(child_lists).select(F.col("child").alias("id"), "parent")
 
 
-def descendants(child_lists: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def descendants(child_lists: DataFrame, max_depth: int = 10_000, starts: DataFrame | None = None) -> DataFrame:
     """``(start, descendant)`` for every row and every row below it.
 
     Listed ids without a row are skipped; the start itself is never listed;
     several paths to the same node give one row.  When every child is listed
     by one parent only, the lists are a parent-link hierarchy and the walk is
     the inverse of the doubling ancestor walk; otherwise a frontier walk
-    with a set of found pairs handles the shared children.
+    with a set of found pairs handles the shared children.  ``starts`` keeps only those start ids.
     """
+    return _only(_all_descendants(child_lists, max_depth), "start", starts)
+
+
+def _all_descendants(child_lists: DataFrame, max_depth: int) -> DataFrame:
     links = child_edges(child_lists)
     shared = links.groupBy("child").count().filter(F.col("count") > 1)
     if shared.isEmpty():

@@ -91,3 +91,21 @@ def test_sharing_lists_keep_null_names_first(spark):
     got = {r.contrib: [None if p is None else tuple(p) for p in r.people]
            for r in D.people_sharing_contribs(docs).collect()}
     assert got == {"FP": [None, (None, "Z"), (None, "Z"), ("A", "B")], "x": [("A", "B"), ("C", None)]}
+
+
+def test_walks_for_chosen_starts(spark):
+    tree = _parents(spark, [("r", None), ("a", "r"), ("b", "a"), ("s", None)])
+    starts = spark.createDataFrame([("b",)], "id string")
+    assert sorted(tuple(r) for r in H.ancestors(tree, starts=starts).collect()) == [("b", "a", 1), ("b", "r", 2)]
+    roots = spark.createDataFrame([("s",)], "id string")
+    assert [tuple(r) for r in H.tree_height(tree, roots=roots).collect()] == [("s", 1)]
+    kids = spark.createDataFrame([("r", ["a"]), ("a", ["b"]), ("b", [])], CHILD_LISTS)
+    got = sorted(tuple(r) for r in H.descendants(kids, starts=spark.createDataFrame([("a",)], "id string")).collect())
+    assert got == [("a", "b")]
+
+
+def test_find_by_field_on_keys_and_sub_documents(spark):
+    docs = spark.createDataFrame([_doc(1), _doc(2, first=None), _doc(3, last="Q")], BIOS)
+    assert [r._id for r in D.find_by_field(docs, "name", {"first": "A", "last": "B"}).collect()] == [1]
+    assert sorted(r._id for r in D.find_by_field(docs, "name.last", "B").collect()) == [1, 2]
+    assert [r._id for r in D.find_by_field(docs, "_id", 3).collect()] == [3]
