@@ -128,10 +128,10 @@ def tree_height(parent_links: DataFrame, max_depth: int = 10_000, roots: DataFra
     Roots are rows with a NULL parent; a root without children has height 1.
     Rows whose parent has no row, and loops, hang under no root.  The height
     is one more than the greatest depth of a node whose chain tops out at
-    the root.
+    the root.  ``roots`` (a one-column table of ids) keeps only those roots.
     """
-    roots = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("top"))
-    depths = depth_below_top(parent_links, max_depth).join(roots, "top", "left_semi")
+    tops = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("top"))
+    depths = depth_below_top(parent_links, max_depth).join(tops, "top", "left_semi")
     heights = (depths.groupBy(F.col("top").alias("root"))
                      .agg((F.max("depth") + 1).cast("int").alias("height")))
     return _only(heights, "root", roots)
