@@ -43,10 +43,6 @@ def all_age_gender_labels() -> list[str]:
     return [f"{band} {g}" for band, _, _ in AGE_BANDS for g in GENDERS]
 
 
-def words(line: Column | str) -> Column:
-    """Array of the non-empty words in a line; case and punctuation kept."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.filter(F.split(line, WORD_SEPARATORS), lambda w: w != F.lit(""))
 
 
 def zero_money(precision: int = 22) -> Column:

@@ -14,12 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import words
+from tessera.functions.columns import WORD_SEPARATORS
 
 
 def word_occurrences(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per word occurrence, column ``word``."""
-    return lines.select(F.explode(words(line_col)).alias("word"))
+    """One row per word occurrence, column ``word``.
+
+    Empty strings left by leading separators are dropped after the explode,
+    which keeps the whole step in generated code.
+    """
+    return (lines.select(F.explode(F.split(F.col(line_col), WORD_SEPARATORS)).alias("word"))
+                 .filter(F.col("word") != ""))
 
 
 def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -68,15 +68,18 @@ def classify_lines(lines: DataFrame, schema: LineSchema, line_col: str = "line")
     and Unicode.
     """
     text = F.regexp_replace(F.col(line_col), "\\r\\z", "")
-    parts = F.transform(F.split(text, _regex_literal(schema.sep), -1), lambda p: F.trim(p))
-    staged = lines.withColumn("_text", text).withColumn("_parts", parts)
+    staged = lines.withColumn("_text", text).withColumn("_parts", F.split("_text", _regex_literal(schema.sep), -1))
     n = len(schema.fields)
-    skip = F.col("_text").rlike(r"^\s*$") | (F.col("_parts")[0] == F.lit(schema.header))
+
+    def part(i: int) -> Column:
+        # Fields are read one by one (no lambda), so the checks stay in generated code.
+        return F.trim(F.get(F.col("_parts"), i))
+
+    skip = F.col("_text").rlike(r"^\s*$") | (part(0) == F.lit(schema.header))
     valid = F.size("_parts") == n
     for i, field in enumerate(schema.fields):
-        valid = valid & _field_ok(F.get(F.col("_parts"), i), field)
-    typed = [F.get(F.col("_parts"), i).try_cast(f.spark_type()).alias(f.name)
-             for i, f in enumerate(schema.fields)]
+        valid = valid & _field_ok(part(i), field)
+    typed = [part(i).try_cast(f.spark_type()).alias(f.name) for i, f in enumerate(schema.fields)]
     return staged.select("*", skip.alias("_skip"), (~skip & valid).alias("_valid"), *typed)
 
 

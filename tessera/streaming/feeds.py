@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import words
+from tessera.operators.text import word_count
 from tessera.session import is_directory, path_exists
 from tessera.sources.delimited import lines_of_files
 
@@ -114,8 +114,7 @@ def snapshot_if_due(spark: SparkSession, out_dir: str, keys: Sequence[str], valu
 def word_counts(lines: DataFrame, prefix: str = "words_") -> DataFrame:
     """Running ``(word, count)`` over lines of files whose name starts with ``prefix``."""
     picked = lines_of_files(lines, prefix)
-    return (picked.select(F.explode(words("line")).alias("word"))
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    return word_count(picked)
 
 
 def customer_totals(purchases: DataFrame) -> DataFrame:
