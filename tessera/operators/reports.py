@@ -160,7 +160,8 @@ def named_segment_stats(rows: DataFrame, segments: dict[str, Column], value: str
     """
     names = F.array(*[F.when(pred, F.lit(name)) for name, pred in segments.items()])
     tagged = (rows.filter(F.col(value).isNotNull())
-                  .select(F.explode(F.filter(names, lambda n: n.isNotNull())).alias(label), value))
+                  .select(F.explode(names).alias(label), value)
+                  .filter(F.col(label).isNotNull()))
     return (tagged.groupBy(label)
                   .agg(F.min(value).alias("min_" + value), F.max(value).alias("max_" + value),
                        F.avg(value).alias("avg_" + value)))
