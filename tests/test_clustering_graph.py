@@ -136,3 +136,14 @@ def test_rank_shuffle_path_matches_broadcast_path(spark, mid_dir, monkeypatch):
     shuffled = sorted(Gr.propagate(links, 6).collect())
     assert [r.node for r in shuffled] == [r.node for r in broadcast]
     assert [r.rank for r in shuffled] == pytest.approx([r.rank for r in broadcast], rel=1e-9)
+
+
+def test_written_out_distances_give_the_same_clusters(spark, mid_dir, monkeypatch):
+    lambda_form = sorted(cplans.kmeans(spark, mid_dir).collect()), sorted(cplans.kmeans_relative(spark, mid_dir).collect())
+    monkeypatch.setattr(C, "UNROLL_MIN_ROWS", 0)
+    written = sorted(cplans.kmeans(spark, mid_dir).collect()), sorted(cplans.kmeans_relative(spark, mid_dir).collect())
+    assert written[0] == lambda_form[0]
+    assert [r.cluster_id for r in written[1]] == [r.cluster_id for r in lambda_form[1]]
+    assert [r.rounds for r in written[1]] == [r.rounds for r in lambda_form[1]]
+    for a, b in zip(written[1], lambda_form[1]):
+        assert a.features == pytest.approx(b.features, rel=1e-12)
