@@ -40,7 +40,7 @@ def norm(v):
             return v
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
