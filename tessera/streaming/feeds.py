@@ -131,18 +131,26 @@ def hourly_totals(purchases: DataFrame) -> DataFrame:
             .select(F.col("w.start").alias("window_start"), "num_trans", "total_sum"))
 
 
-def distinct_rows(purchases: DataFrame) -> DataFrame:
+def distinct_rows(purchases: DataFrame, late_bound: str | None = None) -> DataFrame:
     """Each distinct purchase row once, in order of first arrival.
 
-    Rows equal in all six columns (NULLs equal) are re-deliveries.  The set
-    of rows seen is the state, kept in the state store.
+    Rows equal in all six columns (NULLs equal) are re-deliveries.  By
+    default the set of rows seen is kept in the state store forever, which
+    is exact however late a copy arrives.  With ``late_bound`` (such as
+    ``"31 days"``) a row's state is dropped once the feed's ``logged_at`` has
+    moved past it by that much, which bounds the state; a copy arriving
+    later than that would be emitted again.
     """
-    return purchases.select(*PURCHASE_COLUMNS).dropDuplicates(list(PURCHASE_COLUMNS))
+    rows = purchases.select(*PURCHASE_COLUMNS)
+    if late_bound is None:
+        return rows.dropDuplicates(list(PURCHASE_COLUMNS))
+    return rows.withWatermark("logged_at", late_bound).dropDuplicatesWithinWatermark(list(PURCHASE_COLUMNS))
 
 
-def run_distinct(purchases: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def run_distinct(purchases: DataFrame, out_dir: str, checkpoint_dir: str,
+                 late_bound: str | None = None) -> None:
     """Append every new distinct row to a Parquet table, exactly once."""
-    query = (distinct_rows(purchases).writeStream.outputMode("append").format("parquet")
+    query = (distinct_rows(purchases, late_bound).writeStream.outputMode("append").format("parquet")
              .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -64,3 +64,16 @@ def test_snapshot_keeps_the_current_table(spark, mid_dir, scratch_dir):
     feeds.snapshot_if_due(spark, out, *shape, every=2)
     assert feeds._snapshots(spark, out)
     assert sorted(feeds.current_table(spark, out, *shape).collect()) == before
+
+
+def test_bounded_dedup_matches_exact_within_its_bound(spark, mid_dir, scratch_dir):
+    from tessera.sources.tables import PURCHASES
+    from tessera.streaming import feeds
+
+    feed = f"{scratch_dir}/feed"
+    spark.read.parquet(f"{mid_dir}/purchases.parquet").repartition(3).write.parquet(feed)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    feeds.run_distinct(feeds.stream_table(spark, feed, PURCHASES, files_per_batch=1), out, ck,
+                       late_bound="3650 days")
+    got = spark.read.schema(PURCHASES).parquet(out)
+    assert_same_rows(got, mid_dir, reference_sql("purchase_stream_dedup"))
