@@ -100,3 +100,15 @@ def test_key_value_round_trip(spark, scratch_dir):
     back = spark.read.schema("k long, a string, b long").csv(f"{scratch_dir}/csv")
     assert sorted(back.collect()) == sorted(df.collect())
     assert read_lines(spark, f"{scratch_dir}/csv").filter(F.col("line").contains("k")).count() == 0
+
+
+def test_nested_objects_are_rejected_not_merged(spark, scratch_dir):
+    # Made-up records: the second one nests an object, which the file reader does not support.
+    text = '{\n  "id": 1,\n  "flags": 0\n}\n{\n  "id": 2,\n  "extra": {"a": 1},\n  "flags": 5\n}\n'
+    path = f"{scratch_dir}/nested.json"
+    with open(path, "w") as fh:
+        fh.write(text)
+    records, rejected = parse_records(read_json_objects(spark, path))
+    ids = [r.id for r in records.collect()]
+    assert 1 in ids and 2 not in ids
+    assert rejected.count() >= 1
