@@ -46,3 +46,20 @@ def test_distance_outliers_are_brute_force(spark, points, r, k):
             want[(x, y)] += 1
     got = Counter(tuple(row) for row in O.distance_outliers(spark.createDataFrame(points, POINTS), r, k).collect())
     assert got == want
+
+
+def test_results_do_not_depend_on_partition_count(spark, mid_dir):
+    from tessera.plans import hierarchy, reports, spatial, text
+    from tests.oracle import spark_rows
+
+    jobs = [reports.customer_summary, reports.latest_purchases_upsert, text.raw_customer_totals,
+            spatial.boxes_point_counts, spatial.relative_density, hierarchy.tree_height]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(spark_rows(job(spark, mid_dir)), key=repr) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
