@@ -20,6 +20,7 @@ rank table is checkpointed every few rounds to keep the plan short.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,18 +50,39 @@ def weighted_links(links: DataFrame, distinct: bool = False) -> DataFrame:
                    .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "fan"))
 
 
-def _layout(links: DataFrame, distinct: bool, bucket_links: int, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """Links partitioned by (src, salt), and the salt count of every source."""
+def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFrame, DataFrame, bool]:
+    """Links partitioned by (src, salt), the salt count of every source, and
+    whether the rank side is small enough to broadcast.
+
+    When ranks are broadcast the links need no particular partition count,
+    so they take the cluster's default parallelism; when ranks are shuffled
+    the links take ``spark.sql.shuffle.partitions`` partitions, the count the
+    shuffled rank side will have, so the two stay co-partitioned.
+    """
+    spark = links.sparkSession
     wl = weighted_links(links, distinct)
     salts = F.greatest(F.lit(1), F.ceil(F.col("fan") / F.lit(bucket_links))).cast("int")
-    wl = wl.withColumn("salts", salts).withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
-    sources = wl.select(F.col("src").alias("node"), "salts").distinct()
-    targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
-    laid = (wl.join(targets_salts, "dst", "left")
-              .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
-              .repartition(partitions, "src", "salt")
-              .sortWithinPartitions("src", "salt"))
-    return _checkpoint_keeping_layout(laid), sources
+    wl = (wl.withColumn("salts", salts)
+            .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sources = wl.select(F.col("src").alias("node"), "salts").distinct().checkpoint(eager=True)
+        # Only sources ever spread rank, once per salt: a bound for every round.
+        most_spread = sources.agg(F.sum("salts")).first()[0] or 0
+        small = most_spread * RANK_ROW_BYTES <= BROADCAST_RANK_BYTES
+        if small:
+            partitions = spark.sparkContext.defaultParallelism
+        else:
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
+        laid = (wl.join(targets_salts, "dst", "left")
+                  .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
+                  .repartition(partitions, "src", "salt")
+                  .sortWithinPartitions("src", "salt"))
+        laid = _checkpoint_keeping_layout(laid)
+    finally:
+        wl.unpersist()
+    return laid, sources, small
 
 
 def _checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
@@ -86,12 +108,7 @@ def propagate(links: DataFrame, iterations: int, damping: float | None = None,
     """``(node, rank)`` for every node holding a rank after ``iterations`` rounds."""
     spark = links.sparkSession
     checkpoint_root(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid, sources = _layout(links, distinct, bucket_links, partitions)
-    sources = sources.checkpoint(eager=True)
-    # Only sources ever spread rank, once per salt: a bound for every round.
-    most_spread = sources.agg(F.sum("salts")).first()[0] or 0
-    small = most_spread * RANK_ROW_BYTES <= BROADCAST_RANK_BYTES
+    laid, sources, small = _layout(links, distinct, bucket_links)
     ranks = sources.select("node", F.lit(1.0).alias("rank"), "salts")
     for i in range(1, iterations + 1):
         spread = (ranks.filter(F.col("salts") > 0)
