@@ -82,3 +82,21 @@ def _maybe_publish(spark: SparkSession, result: DataFrame, table_dir: str | None
     if not table_dir:
         return result
     return spark.read.parquet(sinks.publish_version(spark, table_dir, result, key="_id"))
+
+
+def insert_documents(spark: SparkSession, data_dir: str, new: DataFrame,
+                     table_dir: str | None = None) -> DataFrame:
+    """The collection with ``new`` documents inserted (existing ids kept)."""
+    result = D.insert_documents(_bios(spark, data_dir), new).select(*D.DOC_COLUMNS)
+    return _maybe_publish(spark, result, table_dir)
+
+
+def apply_updates(spark: SparkSession, data_dir: str, new: DataFrame,
+                  table_dir: str | None = None) -> DataFrame:
+    """Insert, push, set and pull in order; the result is published as one new version.
+
+    Every step is part of one plan and the collection is written only after
+    all of them succeed, so a failing step leaves the input and the earlier
+    versions unchanged.
+    """
+    return _maybe_publish(spark, D.apply_updates(_bios(spark, data_dir), new), table_dir)

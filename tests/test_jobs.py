@@ -71,3 +71,21 @@ def test_workflow_and_quarantine_outputs(spark, mid_dir, scratch_dir):
     assert stats.columns == ["num_items", "sum_total", "avg_total", "min_total", "max_total"]
     text.read_customer_files(spark, mid_dir, quarantine_dir=f"{scratch_dir}/q")
     assert spark.read.parquet(f"{scratch_dir}/q").columns == ["file_name", "line_no", "line"]
+
+
+def test_kmeans_starts_from_center_lines(spark, mid_dir, scratch_dir):
+    from tessera.sources.text_files import center_lines
+
+    center_lines(clustering._centers_2d(spark, mid_dir)).write.text(f"{scratch_dir}/start")
+    from_lines = sorted(clustering.kmeans(spark, mid_dir, centers_path=f"{scratch_dir}/start").collect())
+    assert from_lines == sorted(clustering.kmeans(spark, mid_dir).collect())
+
+
+def test_full_update_job_publishes_one_version(spark, mid_dir, scratch_dir):
+    docs = spark.read.parquet(f"{mid_dir}/bios.parquet")
+    # New documents made up for the test: negated copies of a few existing ones.
+    new = docs.filter(F.col("_id") % 7 == 0).withColumn("_id", -F.col("_id"))
+    out = documents.apply_updates(spark, mid_dir, new, table_dir=f"{scratch_dir}/bios")
+    assert out.count() == docs.count() + new.count()
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/bios/v=*")) == ["v=00000001"]
+    assert spark.read.parquet(f"{mid_dir}/bios.parquet").count() == docs.count()
