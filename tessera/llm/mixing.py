@@ -55,8 +55,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     """How often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns don't
-    matter.  One row for each input row: ``doc_id``, ``source``, ``size`` in
-    words, the source's ``source_size`` and ``target``, and ``copies``, a
+    matter.  One row for each input row: ``doc_id``, ``text_id``
+    (``xxhash64`` of the text), ``source``, ``size`` in words, the source's ``source_size`` and ``target``, and ``copies``, a
     whole number that differs from the source's mean by less than 1.  Null
     sources form one source.  Null, empty and blank texts have size 0 and
     are sampled like others.  A source without words has the target 0 and no
@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     an id and size, which one gets more is open.
     """
     scratch = Scratch(docs.sparkSession, "mix")
-    sizes = scratch.save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sizes = scratch.save(docs.select("doc_id", F.xxhash64("text").alias("text_id"), "source", word_count(F.col("text")).alias("size")))
     targets = scratch.save(source_targets(sizes, weights, share, most))
     spread = F.xxhash64(F.lit(seed), "doc_id")
     runs = F.ceil(F.col("rows") / RUN_ROWS)
@@ -77,10 +77,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                                           F.pmod(spread, runs).alias("part"))}))
     ahead = (rows.groupBy("source", "run").agg(F.count("*").alias("in_run"))
              .withColumn("ahead", F.sum("in_run").over(Window.partitionBy("source").orderBy("run")) - F.col("in_run")))
-    in_run = Window.partitionBy("source", "run").orderBy("size", spread, "doc_id")
+    in_run = Window.partitionBy("source", "run").orderBy("size", spread, "doc_id", "text_id")
     place = F.col("place") + F.col("ahead")
     return (rows.withColumn("place", F.row_number().over(in_run)).alias("d")
             .join(ahead.alias("a"), F.expr("d.source <=> a.source and d.run = a.run"))
-            .select("doc_id", "d.source", "size", "source_size", "target",
+            .select("doc_id", "text_id", "d.source", "size", "source_size", "target",
                     (F.floor(place * F.col("step") + F.col("offset"))
                      - F.floor((place - 1) * F.col("step") + F.col("offset"))).alias("copies")))

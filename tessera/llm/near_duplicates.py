@@ -61,8 +61,8 @@ def _read_sets(size: int, percent: int):
             sets = shingle_sets(batch["text"], size)
             first = [s[: _looked_at(len(s), percent)] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(list(map(len, sets)), pa.int64()), pa.array(_set_ids(sets)),
-                 _lists(first)], ["doc_id", "n_shingles", "set_id", "first"])
+                [batch["doc_id"], batch["text_id"], pa.array(list(map(len, sets)), pa.int64()), pa.array(_set_ids(sets)),
+                 _lists(first)], ["doc_id", "text_id", "n_shingles", "set_id", "first"])
     return read
 
 
@@ -168,17 +168,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Two documents link if the Jaccard similarity of their sets of distinct
     ``shingle_words``-word shingles is ``percent`` / 100 or more; ``docs`` has
     ``doc_id`` and ``text``, other columns don't matter.  The result has a row
-    for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
-    doc_id that links reach) and ``keep``, which is true for one document of
+    for each input row: ``doc_id``, ``text_id`` (``xxhash64`` of the text),
+    ``n_shingles``, ``component_id`` (smallest doc_id that links reach) and ``keep``, which is true for one document of
     each component.  Texts shorter than a shingle count as one shingle.
     Null, empty and blank texts have none, link with nothing and are kept.
     Rows repeated whole get equal answers.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    slim = docs.select("doc_id", "text")
+    slim = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     rows = scratch.save(slim.mapInArrow(
         _read_sets(shingle_words, percent),
-        "doc_id long, n_shingles long, set_id long, first array<long>"))
+        "doc_id long, text_id long, n_shingles long, set_id long, first array<long>"))
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
     likely = scratch.save(_with_partners(sets))
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = named.where("component is not null").groupBy("component").agg(
         F.min(F.struct("doc_id", "set_id")).alias("chosen"))
     return named.join(first, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("chosen.doc_id", "doc_id").alias("component_id"),
+        "doc_id", "text_id", "n_shingles", F.coalesce("chosen.doc_id", "doc_id").alias("component_id"),
         F.when(F.col("chosen").isNull(), True).otherwise(
             F.col("chosen.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("chosen.set_id") == F.col("set_id")))
         .alias("keep"))

@@ -58,8 +58,8 @@ def test_components_match_all_pairs(spark, monkeypatch, size, percent, block):
 def test_repeated_ids_nulls_and_empty_table(spark):
     docs = documents(spark, [prose(1, 40), prose(2, 40)])
     twice = docs.union(docs).withColumn("set_id", docs.text)
-    assert [tuple(r) for r in sorted(N.near_duplicates(twice).collect())] == [
+    assert [tuple(r) for r in sorted(N.near_duplicates(twice).drop("text_id").collect())] == [
         (1, 36, 1, True), (1, 36, 1, True), (2, 36, 2, True), (2, 36, 2, True)]
     nameless = documents(spark, [prose(1, 40)]).selectExpr("cast(null as long) doc_id", "text")
-    assert [tuple(r) for r in N.near_duplicates(nameless).collect()] == [(None, 36, None, True)]
+    assert [tuple(r) for r in N.near_duplicates(nameless).drop("text_id").collect()] == [(None, 36, None, True)]
     assert N.near_duplicates(docs.limit(0)).count() == 0
