@@ -143,13 +143,19 @@ def _join_blocks(percent: int):
     return join
 
 
-def _with_partners(sets: DataFrame) -> DataFrame:
-    """Step 2: the sets whose first shingles by hash meet enough of other sets'."""
-    first = sets.select("set_id", F.explode("first").alias("shingle"))
-    common = first.groupBy("shingle").count().where("count > 1").select("shingle")
+def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Step 2: the sets whose first shingles by hash meet enough of other sets'.
+
+    A shingle of two sets counts only if their sizes allow the similarity.
+    """
+    first = sets.select("set_id", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
+    one = 1 << 36
+    common = (first.groupBy("shingle").agg(F.sum(F.col("n") + one).alias("held")).where(F.col("held") >= 2 * one)
+              .select("shingle", F.when(F.col("held") < 3 * one, F.col("held") - 2 * one).alias("both")))
+    apart = (F.greatest("n", F.col("both") - F.col("n")) * percent > F.least("n", F.col("both") - F.col("n")) * 100)
+    met = first.join(common, "shingle").where(~F.coalesce(apart, F.lit(False))).groupBy("set_id").count()
     needed = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / 20))
-    met = first.join(common, "shingle").groupBy("set_id").count()
-    return sets.join(met, "set_id").where(F.col("count") >= needed).select("set_id", "doc_id")
+    return sets.join(met, "set_id").where(F.col("count") >= needed).select(sets.columns)
 
 
 def _prefixes(whole: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +187,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "doc_id long, text_id long, n_shingles long, set_id long, first array<long>"))
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-    likely = scratch.save(_with_partners(sets))
+    likely = scratch.save(_with_partners(sets, percent))
+    for _ in range(2):  # sets that only met sets which have left
+        likely = scratch.save(_with_partners(likely, percent))
     whole = scratch.save(
         slim.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
         .mapInArrow(_read_whole_sets(shingle_words), "set_id long, shingles array<long>")

@@ -14,6 +14,8 @@ from tessera.llm.leaks import find_leaks
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.ngram_model import score_texts
+from tessera.llm.repeated_passages import cut_repeated_passages
 from tessera.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 from tessera.sources.tables import read_table
 
@@ -65,3 +67,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets are alike to 85 percent."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages of earlier ones are cut, as a digest."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a two-word model that learns from six folds of seven."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_texts(docs, fold("doc_id", 7) != 2)
+    return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
