@@ -6,6 +6,8 @@ whole of them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from tessera.llm.leaks import find_leaks
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.neighbors import nearest_neighbors
 from tessera.llm.ngram_model import score_texts
 from tessera.llm.repeated_passages import cut_repeated_passages
+from tessera.llm.token_counts import count_section_tokens
 from tessera.llm.url_rules import PAGE_RULES, judge_urls, site_rule
 from tessera.sources.tables import read_table
 
@@ -81,3 +85,15 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_texts(docs, fold("doc_id", 7) != 2)
     return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one, among all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Tokens of every line of every document; the vocabulary is by default one from the folder TOKENIZER_DIR."""
+    rank_file = rank_file or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return count_section_tokens(read_table(spark, data_dir, "documents"), rank_file)
