@@ -29,7 +29,7 @@ from tessera.llm.text_arrays import _BYTE, mix, prefix_hashes, slices, span_hash
 LENGTH = 50
 _ANCHOR = 10
 #: Bytes of all texts for which there is one group.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 3 << 20
 
 
 def common_start(sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -106,7 +106,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(whole)) - 1 if len(first) else first
-    return text[first], whole[first], whole[last] + LENGTH, lowest[first]
+    # Anchors are the lowest of many hashes; mixed again, they spread evenly over the groups.
+    return text[first], whole[first], whole[last] + LENGTH, mix(lowest[first] + np.uint64(1))
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -130,8 +131,10 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np
     counts = np.diff(bounds)[kept] - LENGTH + 1
     piece = np.repeat(kept, counts)
     starts = bounds[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    slots = (mix(span_hashes(sums, starts, starts + LENGTH)) >> np.uint64(42)).astype(np.int64)
-    again = np.bincount(slots, minlength=1 << 22)[slots] > 1
+    hashes = span_hashes(sums, starts, starts + LENGTH)
+    again = np.sort(hashes)
+    again = again[1:][again[1:] == again[:-1]]
+    again = again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes if len(again) else np.zeros(len(hashes), bool)
     if again.any():
         suffixes = sort_suffixes(padded, sums, starts[again])
         owner = np.searchsorted(bounds, suffixes, "right") - 1
