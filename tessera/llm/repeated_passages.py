@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tessera.llm.text_arrays import _BYTE, mix, prefix_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
-_ANCHOR = 10
+_ANCHOR = 8
 #: Bytes of all texts for which there is one group.
 GROUP_BYTES = 3 << 20
 
@@ -160,6 +160,20 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _pack(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> tuple[bytes, int]:
+    """One compressed block; bytes of like place in the numbers stand together, as most of them are zero."""
+    numbers = np.stack([docs, starts, sizes]).astype(np.int64)
+    block = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + data.tobytes()
+    return pa.compress(block, "zstd", asbytes=True), len(block)
+
+
+def _unpack(block: bytes, size: int, pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """The three rows of numbers, and the text bytes."""
+    data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
+    numbers = np.ascontiguousarray(data[: 24 * pieces].reshape(8, -1).T).view(np.int64).reshape(3, -1)
+    return numbers, data[24 * pieces:]
+
+
 def _deal(groups: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -172,43 +186,47 @@ def _deal(groups: int):
             rows = []
             for g in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[g]: cuts[g + 1]]
-                t = text[mine]
-                rows.append((int(g), docs[t].tobytes(), (starts[mine] - offsets[t]).astype(np.int32).tobytes(),
-                             (ends - starts)[mine].astype(np.int32).tobytes(),
-                             pa.compress(_gather(data, starts[mine], ends[mine]).tobytes(), "zstd", asbytes=True)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), *[pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 5)]],
-                ["group", "docs", "starts", "sizes", "bytes"])
+                rows.append((int(g), len(mine), *_pack(docs[text[mine]], starts[mine] - offsets[text[mine]],
+                                                       (ends - starts)[mine], _gather(data, starts[mine], ends[mine]))))
+            group, pieces, block, size = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(pieces, pa.int64()), pa.array(block, pa.binary()),
+                                              pa.array(size, pa.int64())], ["group", "pieces", "block", "size"])
     return deal
 
 
 def _find(rows: pd.DataFrame) -> pd.DataFrame:
-    docs, starts, sizes = (np.concatenate([np.frombuffer(x, t) for x in rows[c]]).astype(np.int64)
-                           for c, t in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32)))
-    data = b"".join(pa.decompress(b, int(np.frombuffer(s, np.int32).sum()), "zstd", asbytes=True)
-                    for b, s in zip(rows["bytes"], rows["sizes"]))
-    piece, begin, end = _repeats(np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(sizes)]), docs)
+    numbers, data = zip(*map(_unpack, rows["block"], rows["size"], rows["pieces"]))
+    docs, starts, sizes = np.concatenate(numbers, 1)
+    piece, begin, end = _repeats(np.concatenate(data), np.concatenate([[0], np.cumsum(sizes)]), docs)
     table = pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end})
     lists = table.groupby("doc_id", as_index=False).agg(list)
     return lists.astype({"begin": object, "end": object})
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts on their way to the join take half the room so."""
+    for batch in batches:
+        raw = [(x or "").encode() for x in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array([pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary()),
+             pa.array(list(map(len, raw)), pa.int64())], ["doc_id", "block", "size"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        data, offsets = text_bytes(batch["text"])
-        texts, counts, spans = [], [], []
-        for k, (begins, ends) in enumerate(zip(batch["begin"].to_pylist(), batch["end"].to_pylist())):
-            size = offsets[k + 1] - offsets[k]
+    for batch in batches:
+        texts, sizes, counts, spans = [], batch["size"].to_pylist(), [], []
+        for block, size, begins, ends in zip(batch["block"].to_pylist(), sizes, batch["begin"].to_pylist(), batch["end"].to_pylist()):
+            data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
             depth = np.zeros(size + 1, np.int64)
             if begins:
                 np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in begins]), 1)
                 np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in ends]), -1)
             gone = np.cumsum(depth)[:size] > 0
-            texts.append(data[offsets[k]: offsets[k + 1]][~gone].tobytes())
+            texts.append(data[~gone].tobytes())
             counts.append(int(gone.sum()))
             spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(counts, pa.int64()), pa.array(spans, pa.int64()),
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, pa.int64()),
              pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -224,8 +242,9 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select("doc_id", "text")
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1), "group int, docs binary, starts binary, sizes binary, bytes binary")
+    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1), "group int, pieces long, block binary, size long")
              .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>")
              .groupBy("doc_id").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end")))
-    return (slim.join(found, "doc_id", "left").select("doc_id", "text", "begin", "end")
+    texts = slim.mapInArrow(_compress, "doc_id long, block binary, size long")
+    return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "begin", "end")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
