@@ -9,13 +9,13 @@ partial aggregation, and only the k new centers come back to the driver.
 
 Points are collapsed to distinct positions with a weight before the loop and
 kept in memory, so a round reads each distinct position once.  Sums of
-integer coordinates are exact, and vector sums are taken in decimal, so the
-centers of a round do not depend on how the data is partitioned and the
-"nothing moved" test is exact.
+integer coordinates are exact, so the centers of a round do not depend on how
+the data is partitioned.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -26,43 +26,25 @@ from pyspark.sql import functions as F
 from tessera.session import path_exists
 from tessera.sources.text_files import center_lines, read_centers
 
-#: Centers are embedded in the query plan; more than this many are refused.
-MAX_CENTERS = 10_000
-
-#: Distances to each center can be written out one expression per center,
-#: which Spark compiles to generated code, or as one lambda over a literal
-#: array, which is interpreted per row but needs no compilation.  Centers
-#: change every round, so the written-out form is compiled again each round;
-#: it pays off once a round reads at least this many rows.
-UNROLL_MIN_ROWS = 2_000_000
-#: Beyond this many center coordinates the written-out form is never used.
-UNROLL_MAX_TERMS = 512
 
 
 def collect_centers(centers: DataFrame, cols: Sequence[str]) -> list[tuple]:
-    """Bring at most ``MAX_CENTERS`` center rows to the driver, ordered by id."""
-    rows = centers.select(*cols).limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centers; this job keeps centers in the plan")
-    return sorted((tuple(r) for r in rows), key=lambda r: r[0])
+    """The center rows, ordered by id; k-means keeps them on the driver between rounds."""
+    return sorted((tuple(r) for r in centers.select(*cols).collect()), key=lambda r: r[0])
 
 
-def _centers_2d(centers: list[tuple]) -> Column:
-    return F.array(*[F.struct(F.lit(int(c)).alias("cluster_id"), F.lit(float(x)).alias("cx"),
-                              F.lit(float(y)).alias("cy")) for c, x, y in centers])
+def _constant(rows: list[dict], schema: str) -> Column:
+    """Rows as one array constant, whatever their number."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>", {"allowNonNumericNumbers": "true"})
 
 
-def nearest_center(centers: list[tuple], x: Column | None = None, y: Column | None = None,
-                   unroll: bool = False) -> Column:
+def nearest_center(centers: list[tuple], x: Column | None = None, y: Column | None = None) -> Column:
     """Cluster id of the nearest 2-D center; ties to the lowest id."""
     x = F.col("x") if x is None else x
     y = F.col("y") if y is None else y
-    if unroll and 2 * len(centers) <= UNROLL_MAX_TERMS:
-        scored = F.array(*[F.struct(
-            ((x - F.lit(float(cx))) * (x - F.lit(float(cx))) + (y - F.lit(float(cy))) * (y - F.lit(float(cy))))
-            .alias("d"), F.lit(int(c)).alias("cluster_id")) for c, cx, cy in centers])
-        return F.array_min(scored)["cluster_id"]
-    scored = F.transform(_centers_2d(centers), lambda c: F.struct(
+    every = _constant([{"cluster_id": c, "cx": float(cx), "cy": float(cy)} for c, cx, cy in centers],
+                      "cluster_id int, cx double, cy double")
+    scored = F.transform(every, lambda c: F.struct(
         ((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d"),
         c["cluster_id"].alias("cluster_id")))
     return F.array_min(scored)["cluster_id"]
@@ -78,12 +60,12 @@ def assign_clusters(points: DataFrame, centers: DataFrame | list[tuple]) -> Data
     """``(x, y, cluster_id)`` for every point row with both coordinates."""
     cs = centers if isinstance(centers, list) else collect_centers(centers, ("cluster_id", "x", "y"))
     return (points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-                  .select("x", "y", nearest_center(cs, unroll=True).alias("cluster_id")))
+                  .select("x", "y", nearest_center(cs).alias("cluster_id")))
 
 
-def _step_2d(weighted: DataFrame, centers: list[tuple], unroll: bool = False) -> list[tuple]:
+def _step_2d(weighted: DataFrame, centers: list[tuple]) -> list[tuple]:
     """One Lloyd step over weighted positions; returns (cluster_id, x, y) per center."""
-    sums = (weighted.select(nearest_center(centers, unroll=unroll).alias("cluster_id"), "x", "y", "w")
+    sums = (weighted.select(nearest_center(centers).alias("cluster_id"), "x", "y", "w")
                     .groupBy("cluster_id")
                     .agg(F.sum(F.col("x") * F.col("w")).alias("sx"),
                          F.sum(F.col("y") * F.col("w")).alias("sy"), F.sum("w").alias("n"))
@@ -116,6 +98,17 @@ def _save_round(spark: SparkSession, save_dir: str, r: int, centers: list[tuple]
     center_lines(df).coalesce(1).write.mode("overwrite").text(f"{save_dir}/round={r:04d}")
 
 
+def _check_input(weighted: DataFrame, save_dir: str, start: list[tuple], history: list) -> None:
+    """Refuse saved rounds of other points or starting centers; note the points of a new run."""
+    spark, path = weighted.sparkSession, f"{save_dir}/input"
+    found = weighted.agg(F.count(F.lit(1)), F.sum(F.xxhash64("x", "y", "w").cast("decimal(38,0)"))).first()
+    mark = f"{found[0]} {found[1]}"
+    if not history:
+        spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    elif history[0][1] != start or not path_exists(spark, path) or spark.read.text(path).first()[0] != mark:
+        raise ValueError(f"{save_dir} holds rounds of another run; give a new folder")
+
+
 def kmeans(points: DataFrame, centers: DataFrame, max_iter: int = 6, tol: float = 0.0,
            save_dir: str | None = None) -> DataFrame:
     """K-means from the given centers: ``(cluster_id, x, y, rounds)``.
@@ -129,6 +122,8 @@ def kmeans(points: DataFrame, centers: DataFrame, max_iter: int = 6, tol: float
     spark = points.sparkSession
     start = collect_centers(centers, ("cluster_id", "x", "y"))
     history = _saved_rounds(spark, save_dir, max_iter) if save_dir else []
+    if save_dir:
+        _check_input(weighted_points(points), save_dir, start, history)
     if not history:
         history = [(0, start)]
         if save_dir:
@@ -141,9 +136,8 @@ def kmeans(points: DataFrame, centers: DataFrame, max_iter: int = 6, tol: float
     if rounds < max_iter and not converged:
         weighted = weighted_points(points).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            unroll = weighted.count() >= UNROLL_MIN_ROWS
             while rounds < max_iter:
-                new = _step_2d(weighted, current, unroll)
+                new = _step_2d(weighted, current)
                 rounds += 1
                 if save_dir:
                     _save_round(spark, save_dir, rounds, new)
@@ -172,29 +166,11 @@ def relative_distance(c: Column, v: Column) -> Column:
     return F.aggregate(F.zip_with(c, v, term), F.lit(0.0), lambda acc, t: acc + t)
 
 
-def _centers_nd(centers: list[tuple]) -> Column:
-    return F.array(*[F.struct(F.lit(int(c)).alias("cluster_id"),
-                              F.array(*[F.lit(float(v)) for v in feats]).alias("f"))
-                     for c, feats in centers])
-
-
-def _relative_unrolled(c: Sequence[float], v: Column) -> Column:
-    total = None
-    for i, ci in enumerate(c):
-        a = F.lit(abs(float(ci)))
-        b = F.abs(v[i])
-        den = a + b
-        term = F.when(den == 0, F.lit(0.0)).otherwise(F.pow((a - b) / den, 2))
-        total = term if total is None else total + term
-    return total
-
-
-def nearest_relative(centers: list[tuple], v: Column, unroll: bool = False) -> Column:
-    if unroll and sum(len(f) for _, f in centers) <= UNROLL_MAX_TERMS:
-        scored = F.array(*[F.struct(_relative_unrolled(f, v).alias("d"), F.lit(int(c)).alias("cluster_id"))
-                           for c, f in centers])
-        return F.array_min(scored)["cluster_id"]
-    scored = F.transform(_centers_nd(centers), lambda c: F.struct(
+def nearest_relative(centers: list[tuple], v: Column) -> Column:
+    """Cluster id of the center at the smallest relative distance; ties to the lowest id."""
+    every = _constant([{"cluster_id": c, "f": [float(x) for x in f]} for c, f in centers],
+                      "cluster_id int, f array<double>")
+    scored = F.transform(every, lambda c: F.struct(
         relative_distance(c["f"], v).alias("d"), c["cluster_id"].alias("cluster_id")))
     return F.array_min(scored)["cluster_id"]
 
@@ -213,12 +189,12 @@ def _py_relative(c: Sequence[float], v: Sequence[float]) -> float:
     return total
 
 
-def _step_nd(vectors: DataFrame, centers: list[tuple], dim: int, unroll: bool = False) -> list[tuple]:
-    sums = [F.sum(F.col("features")[i].cast("decimal(38,18)")).alias(f"s{i}") for i in range(dim)]
-    rows = (vectors.select(nearest_relative(centers, F.col("features"), unroll).alias("cluster_id"), "features")
-                   .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), *sums).collect())
-    means = {r.cluster_id: [float(r[f"s{i}"] / r.n) for i in range(dim)] for r in rows}
-    return [(c, means.get(c, list(f))) for c, f in centers]
+def _step_nd(vectors: DataFrame, centers: list[tuple], dim: int) -> list[tuple]:
+    means = [F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(dim)]
+    rows = (vectors.select(nearest_relative(centers, F.col("features")).alias("cluster_id"), "features")
+                   .groupBy("cluster_id").agg(*means).collect())
+    moved = {r.cluster_id: [r[f"m{i}"] for i in range(dim)] for r in rows}
+    return [(c, moved.get(c, list(f))) for c, f in centers]
 
 
 def kmeans_relative(vectors: DataFrame, centers: DataFrame, max_iter: int = 6,
@@ -236,9 +212,8 @@ def kmeans_relative(vectors: DataFrame, centers: DataFrame, max_iter: int = 6,
     usable = valid_vectors(vectors, dim).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     rounds = 0
     try:
-        unroll = usable.count() >= UNROLL_MIN_ROWS
         while rounds < max_iter:
-            new = _step_nd(usable, current, dim, unroll)
+            new = _step_nd(usable, current, dim)
             rounds += 1
             if save_dir:
                 spark.createDataFrame(new, "cluster_id int, features array<double>") \
@@ -257,4 +232,4 @@ def kmeans_relative_labels(vectors: DataFrame, final_centers: DataFrame) -> Data
     """``(id, cluster_id)`` for every usable vector under the final centers."""
     cs = [(c, list(f)) for c, f in collect_centers(final_centers, ("cluster_id", "features"))]
     return (valid_vectors(vectors, len(cs[0][1]))
-            .select("id", nearest_relative(cs, F.col("features"), unroll=True).alias("cluster_id")))
+            .select("id", nearest_relative(cs, F.col("features")).alias("cluster_id")))

@@ -10,9 +10,8 @@ twice carries twice the share); the damped one uses distinct links and sets
 Plan: links are collapsed once to ``(src, dst, share)`` and laid out,
 partitioned by source, in the shared checkpoint folder.  Every round then
 moves only the rank table (one row per node) to meet the links where they
-already are -- broadcast when the number of linked sources proves it small,
-shuffled otherwise -- and the received sums are combined on the map side
-before their shuffle.  A source with a huge out-degree is split into several
+already are, and the received sums are combined on the map side before their
+shuffle.  A source with a huge out-degree is split into several
 buckets ("salts") of at most ``bucket_links`` links each, and its rank row
 is copied to each bucket, so no single task holds a hot node's links.  The
 rank table is checkpointed every few rounds to keep the plan short.
@@ -20,6 +19,8 @@ rank table is checkpointed every few rounds to keep the plan short.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,6 @@ from tessera.session import checkpoint_root
 
 BUCKET_LINKS = 200_000
 
-#: Bytes assumed per spread rank row when deciding whether to broadcast it.
-RANK_ROW_BYTES = 64
-#: The rank side is broadcast when its proven upper size is below this.
-BROADCAST_RANK_BYTES = 64 * 1024 * 1024
-
 
 def weighted_links(links: DataFrame, distinct: bool = False) -> DataFrame:
     """``(src, dst, share, fan)``: each distinct link's share of its source's out-degree.
@@ -50,16 +46,12 @@ def weighted_links(links: DataFrame, distinct: bool = False) -> DataFrame:
                    .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "fan"))
 
 
-def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFrame, DataFrame, bool]:
-    """Links partitioned by (src, salt), the salt count of every source, and
-    whether the rank side is small enough to broadcast.
+def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFrame, DataFrame]:
+    """Links partitioned by (src, salt), and the salt count of every source.
 
-    When ranks are broadcast the links need no particular partition count,
-    so they take the cluster's default parallelism; when ranks are shuffled
-    the links take ``spark.sql.shuffle.partitions`` partitions, the count the
-    shuffled rank side will have, so the two stay co-partitioned.
+    The links first learn the salt count of their target, in a join that
+    adaptive execution may split where many links have one target.
     """
-    spark = links.sparkSession
     wl = weighted_links(links, distinct)
     salts = F.greatest(F.lit(1), F.ceil(F.col("fan") / F.lit(bucket_links))).cast("int")
     wl = (wl.withColumn("salts", salts)
@@ -67,39 +59,30 @@ def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFr
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         sources = wl.select(F.col("src").alias("node"), "salts").distinct().checkpoint(eager=True)
-        # Only sources ever spread rank, once per salt: a bound for every round.
-        most_spread = sources.agg(F.sum("salts")).first()[0] or 0
-        small = most_spread * RANK_ROW_BYTES <= BROADCAST_RANK_BYTES
-        if small:
-            partitions = spark.sparkContext.defaultParallelism
-        else:
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
-        laid = (wl.join(targets_salts, "dst", "left")
-                  .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts"))
-                  .repartition(partitions, "src", "salt")
-                  .sortWithinPartitions("src", "salt"))
-        laid = _checkpoint_keeping_layout(laid)
+        told = (wl.join(targets_salts, "dst", "left")
+                  .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts")))
+        laid = _laid_out(told)
     finally:
         wl.unpersist()
-    return laid, sources, small
+    return laid, sources
 
 
-def _checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
-    """Checkpoint a hash-partitioned, sorted table so later joins know its layout.
+def _laid_out(told: DataFrame) -> DataFrame:
+    """The links, hash-partitioned and sorted, in a checkpoint that keeps this on record.
 
     Under adaptive execution a checkpoint forgets how its rows are
-    partitioned, and every round would shuffle the links again; planning
-    this one write without it keeps the ``(src, salt)`` partitioning and
-    order on record, so each round moves only the rank table.
+    partitioned, and every round would shuffle the links again.  So a session
+    of its own plans this one write without it; other queries keep theirs.
     """
-    spark = df.sparkSession
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
+    spark = told.sparkSession
+    path = f"{checkpoint_root(spark)}/links-{uuid.uuid4().hex}"
+    told.write.parquet(path)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (plain.read.parquet(path).repartition(partitions, "src", "salt")
+                 .sortWithinPartitions("src", "salt").checkpoint(eager=True))
 
 
 def propagate(links: DataFrame, iterations: int, damping: float | None = None,
@@ -108,14 +91,12 @@ def propagate(links: DataFrame, iterations: int, damping: float | None = None,
     """``(node, rank)`` for every node holding a rank after ``iterations`` rounds."""
     spark = links.sparkSession
     checkpoint_root(spark)
-    laid, sources, small = _layout(links, distinct, bucket_links)
+    laid, sources = _layout(links, distinct, bucket_links)
     ranks = sources.select("node", F.lit(1.0).alias("rank"), "salts")
     for i in range(1, iterations + 1):
         spread = (ranks.filter(F.col("salts") > 0)
                        .select(F.col("node").alias("src"), "rank",
                                F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
-        if small:
-            spread = F.broadcast(spread)
         received = (spread.join(laid, ["src", "salt"])
                           .groupBy("dst")
                           .agg(F.sum(F.col("rank") * F.col("share")).alias("got"),

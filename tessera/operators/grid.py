@@ -25,9 +25,6 @@ from tessera.functions.columns import significant
 #: left, right, top, bottom, top-left, top-right, bottom-left, bottom-right.
 NEIGHBOR_STEPS = ((0, -1), (0, 1), (-1, 0), (1, 0), (-1, -1), (-1, 1), (1, -1), (1, 1))
 
-#: Grids up to this many cells have their per-cell tables broadcast: one row
-#: per cell at most, so the size is bounded by the grid, not by the data.
-BROADCAST_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -88,9 +85,6 @@ class Grid:
             return F.lit(1) + (v > 0).cast("int") + (v < last).cast("int")
         return span(r) * span(c) - 1
 
-    def maybe_broadcast(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.n * self.n <= BROADCAST_CELLS else df
-
 
 def points_in_cells(points: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Each kept point with its cell and the cell's half-open bounds."""
@@ -113,7 +107,7 @@ def cell_counts(points: DataFrame, grid: Grid = Grid()) -> DataFrame:
 def cell_neighbor_counts(counts: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """``(cell_id, position, neighbor_id, count)`` for occupied cells; empty neighbors count 0."""
     pairs = grid.with_neighbors(counts.select("cell_id"))
-    lookup = grid.maybe_broadcast(counts.select(F.col("cell_id").alias("neighbor_id"), "count"))
+    lookup = counts.select(F.col("cell_id").alias("neighbor_id"), "count")
     return (pairs.join(lookup, "neighbor_id", "left")
                  .select("cell_id", "position", "neighbor_id",
                          F.coalesce("count", F.lit(0).cast("bigint")).alias("count")))

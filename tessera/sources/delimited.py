@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 #: Optionally signed digits with an optional point and one or two decimals.
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 @dataclass(frozen=True)
@@ -101,9 +101,11 @@ def split_valid(lines: DataFrame, schema: LineSchema, keep: tuple[str, ...] = ("
 
 
 def lines_of_files(lines: DataFrame, prefix: str, name_col: str = "file_name") -> DataFrame:
-    """Lines of the files whose name (not folder) starts with ``prefix``."""
-    base = F.regexp_extract(F.col(name_col), r"([^/]*)$", 1)
-    return lines.filter(base.startswith(prefix))
+    """Lines of the files whose name starts with ``prefix``; ``name_col`` holds names without folders.
+
+    The plain comparison reaches the scan, which passes over other files' row groups.
+    """
+    return lines.filter(F.col(name_col).startswith(prefix))
 
 
 def route_mixed(lines: DataFrame, routes: dict[str, LineSchema],

@@ -41,8 +41,12 @@ def parse_records(bodies: DataFrame, fields: Sequence[tuple[str, str]] = AIRFIEL
     ``rejected`` holds the ``keep`` columns of bodies that are not one valid
     JSON object.
     """
-    staged = bodies.select(*keep, F.expr(f"try_parse_json({body_col})").alias("_v"))
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    # The parser stops at the end of a value; inside brackets, any text after the object is an error.
+    staged = (bodies.select(*keep, F.expr(f"try_parse_json(concat('[', {body_col}, ']'))").alias("_all"),
+                            F.col(body_col).rlike(r"\}\s*\z").alias("_ends"))
+              .select(*keep, F.expr("variant_get(_all, '$[0]')").alias("_v"),
+                      (F.col("_ends") & F.expr("variant_get(_all, '$[1]')").isNull()).alias("_one")))
+    is_object = F.col("_one") & F.expr("schema_of_variant(_v)").startswith("OBJECT")
     staged = staged.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
     records = staged.filter("_ok").select(
         *keep, *[_typed_value(k, t).alias(k) for k, t in fields])

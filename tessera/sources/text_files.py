@@ -56,14 +56,14 @@ def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
     Each file is cut at every ``}``, so every piece holds one object's text
     after its opening brace and the split points of a large file can fall
     anywhere.  Bare, comma-separated and array layouts all work.  Objects
-    must be flat with no ``}`` inside strings; a nested object yields
-    pieces that later fail validation instead of being silently merged.
+    must be flat with no braces inside strings.  An object that lacks its end is
+    passed over and costs no other object.
     Returns ``(file_name, line_start, body)`` with ``line_start`` NULL.
     """
     pieces = spark.read.option("lineSep", "}").text(path)
-    start = F.instr(F.col("value"), "{")
-    body = F.concat(F.expr("substring(value, instr(value, '{'))"), F.lit("}"))
-    return (pieces.filter(start > 0)
+    # The last brace: text before it belongs to an object that was cut off.
+    body = F.concat(F.lit("{"), F.substring_index("value", "{", -1), F.lit("}"))
+    return (pieces.filter(F.col("value").contains("{"))
                   .select(F.col("_metadata.file_name").alias("file_name"),
                           F.lit(None).cast("bigint").alias("line_start"),
                           body.alias("body")))

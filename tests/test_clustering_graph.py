@@ -129,21 +129,33 @@ def test_labels_use_final_centers(spark, mid_dir):
     assert vec_labels.count() == C.valid_vectors(spark.read.parquet(f"{mid_dir}/vectors.parquet"), 8).count()
 
 
-def test_rank_shuffle_path_matches_broadcast_path(spark, mid_dir, monkeypatch):
+def test_rank_layout_is_kept_and_leaves_session_settings_alone(spark, mid_dir):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
     links = spark.read.parquet(f"{mid_dir}/links.parquet")
-    broadcast = sorted(Gr.propagate(links, 6).collect())
-    monkeypatch.setattr(Gr, "BROADCAST_RANK_BYTES", 0)
-    shuffled = sorted(Gr.propagate(links, 6).collect())
-    assert [r.node for r in shuffled] == [r.node for r in broadcast]
-    assert [r.rank for r in shuffled] == pytest.approx([r.rank for r in broadcast], rel=1e-9)
-
-
-def test_written_out_distances_give_the_same_clusters(spark, mid_dir, monkeypatch):
-    lambda_form = sorted(cplans.kmeans(spark, mid_dir).collect()), sorted(cplans.kmeans_relative(spark, mid_dir).collect())
-    monkeypatch.setattr(C, "UNROLL_MIN_ROWS", 0)
-    written = sorted(cplans.kmeans(spark, mid_dir).collect()), sorted(cplans.kmeans_relative(spark, mid_dir).collect())
-    assert written[0] == lambda_form[0]
-    assert [r.cluster_id for r in written[1]] == [r.cluster_id for r in lambda_form[1]]
-    assert [r.rounds for r in written[1]] == [r.rounds for r in lambda_form[1]]
-    for a, b in zip(written[1], lambda_form[1]):
-        assert a.features == pytest.approx(b.features, rel=1e-12)
+    laid, _ = Gr._layout(links, False, Gr.BUCKET_LINKS)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == before
+    plan = laid.groupBy("src", "salt").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_more_centers_than_ten_thousand(spark):
+    centers = spark.range(12_000).selectExpr("int(id) cluster_id", "double(id) x", "0d y")
+    points = spark.createDataFrame([(11_999, 3), (5, 1), (7, None)], "x long, y long")
+    assert sorted(map(tuple, C.assign_clusters(points, centers).collect())) == [(5, 1, 5), (11_999, 3, 11_999)]
+
+
+def test_relative_means_are_plain_means(spark):
+    vectors = spark.createDataFrame([([1e-19, 1e21],), ([3e-19, 3e21],)], "features array<double>")
+    centers = spark.createDataFrame([(1, [1e-19, 1e21])], "cluster_id int, features array<double>")
+    assert C.kmeans_relative(vectors, centers, max_iter=1).first().features == pytest.approx([2e-19, 2e21])
+
+
+def test_kmeans_refuses_rounds_of_another_run(spark, scratch_dir):
+    centers = spark.createDataFrame([(1, 0.0, 0.0), (2, 9.0, 9.0)], "cluster_id int, x double, y double")
+    points = spark.createDataFrame([(1, 1), (8, 8)], "x long, y long")
+    C.kmeans(points, centers, save_dir=f"{scratch_dir}/k")
+    for other in ((points.limit(1), centers), (points, centers.where("cluster_id = 1"))):
+        with pytest.raises(ValueError, match="another run"):
+            C.kmeans(*other, save_dir=f"{scratch_dir}/k")
+
+

@@ -102,13 +102,27 @@ def test_key_value_round_trip(spark, scratch_dir):
     assert read_lines(spark, f"{scratch_dir}/csv").filter(F.col("line").contains("k")).count() == 0
 
 
-def test_nested_objects_are_rejected_not_merged(spark, scratch_dir):
-    # Made-up records: the second one nests an object, which the file reader does not support.
-    text = '{\n  "id": 1,\n  "flags": 0\n}\n{\n  "id": 2,\n  "extra": {"a": 1},\n  "flags": 5\n}\n'
-    path = f"{scratch_dir}/nested.json"
+def test_cut_off_objects_cost_no_other_object(spark, scratch_dir):
+    # Made-up file: the second object lacks its end, and the fourth its beginning.
+    path = f"{scratch_dir}/cut.json"
     with open(path, "w") as fh:
-        fh.write(text)
-    records, rejected = parse_records(read_json_objects(spark, path))
-    ids = [r.id for r in records.collect()]
-    assert 1 in ids and 2 not in ids
-    assert rejected.count() >= 1
+        fh.write('[{"id": 1,\n"flags": 0},\n{"id": 2,\n"fla\n{"id": 3,\n"flags": 5},\n"id": 4}\n{"id": 5}]')
+    records, _ = parse_records(read_json_objects(spark, path))
+    assert sorted(r.id for r in records.collect()) == [1, 3, 5]
+
+
+def test_text_after_an_object_is_rejected(spark):
+    # Made-up bodies that hold more than one object.
+    bodies = ['{"id": 1} xyz', '{"id": 2}{"id": 3}', '{"id": 4}, {"id": 5}', '{"id": 6} \n', "[]", "", None]
+    df = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "file_name string, line_start long, body string")
+    records, rejected = parse_records(df)
+    assert [r.id for r in records.collect()] == [6] and rejected.count() == 6
+
+
+def test_inner_carriage_returns_are_rejected(spark):
+    lines = ["1,A,30,Male,1,10.50\r", "2,A,30\r,Male,1,10.50", "3,A,30,Male,1,10.50\r\r"]
+    df = spark.createDataFrame([("Customers_1.csv", i, x) for i, x in enumerate(lines)], "file_name string, line_no long, line string")
+    rows, rejected = split_valid(df, CUSTOMER_LINE)
+    assert [r.cust_id for r in rows.collect()] == [1] and rejected.count() == 2
+
+
