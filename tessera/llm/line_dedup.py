@@ -26,11 +26,15 @@ EDIT_WORDS = 2 * _END
 _PLACE = ["doc_id", "text_id", "line_no"]
 
 
+def _words(line: str) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line, with its words in lower case."""
+    """One row for each line, also with its words in lower case."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"),
                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*_PLACE, F.regexp_extract_all(F.lower("line"), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words"))
+    return lines.select(*_PLACE, "line", _words("line"))
 
 
 def _line_id(words: Column) -> Column:
@@ -106,8 +110,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
               .select("line_id", "first.*") for end in ("head", "tail")]
     likely = shared[0].union(shared[1]).distinct()
     close = _close_to_earlier(scratch.save(
-        every.where(long).withColumn("line_id", _line_id(F.col("words"))).dropDuplicates(_PLACE)
-        .join(likely, ["line_id", *_PLACE], "left_semi")))
+        every.where(long).select(*_PLACE, "line", _line_id(F.col("words")).alias("line_id"))
+        .join(likely, ["line_id", *_PLACE], "left_semi").dropDuplicates(_PLACE)
+        .select(*_PLACE, "line_id", _words("line"))))
     repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
                .where("times > 1 or close").select("line_id", "first", "close"))
     gone = (lines.join(repeats, "line_id").where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))
