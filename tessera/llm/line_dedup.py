@@ -50,38 +50,43 @@ def _variants(lines: DataFrame) -> DataFrame:
     def placed(seed: int, position: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "word", position), 24)
 
-    whole = Window.partitionBy("line_id")
+    whole = Window.partitionBy("place")
     upto = whole.orderBy("cut").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = lines.select(*_PLACE, "line_id", F.posexplode("words").alias("cut", "word"))
-    sums = {f"own{k}": F.sum(placed(k, F.col("cut"))).over(whole) for k in (1, 2)}
-    sums |= {f"without{k}": F.sum(placed(k, F.col("cut"))).over(upto) - placed(k, F.col("cut"))
-             + F.sum(placed(k, F.col("cut") - 1)).over(whole) - F.sum(placed(k, F.col("cut") - 1)).over(upto)
-             for k in (1, 2)}
-    keys = F.when(F.col("cut") == 0, F.array(F.struct(F.lit(-1).alias("cut"), F.xxhash64("own1", "own2").alias("key")),
-                                             F.struct("cut", F.xxhash64("without1", "without2").alias("key"))))
-    return (words.select("*", *[v.alias(k) for k, v in sums.items()])
-            .select(*_PLACE, "line_id",
-                    F.inline(keys.otherwise(F.array(F.struct("cut", F.xxhash64("without1", "without2").alias("key")))))))
-
-
-def _close_to_earlier(lines: DataFrame) -> DataFrame:
-    """``line_id`` of the lines that an earlier line equals but for one word."""
-    keys = _variants(lines).withColumn("line", F.struct(*_PLACE, "line_id", "cut"))
+    words = lines.select("place", F.posexplode("words").alias("cut", "word")).select(
+        "place", "cut", *[placed(k, F.col("cut")).alias(f"here{k}") for k in (1, 2)],
+        *[placed(k, F.col("cut") - 1).alias(f"moved{k}") for k in (1, 2)])
+    own = [F.sum(f"here{k}").over(whole).alias(f"own{k}") for k in (1, 2)]
+    without = [(F.sum(f"here{k}").over(upto) - F.col(f"here{k}") + F.sum(f"moved{k}").over(whole)
+                - F.sum(f"moved{k}").over(upto)).alias(f"without{k}") for k in (1, 2)]
+    variant = F.struct("cut", F.xxhash64("without1", "without2").alias("key"))
+    itself = F.struct(F.lit(-1).alias("cut"), F.xxhash64("own1", "own2").alias("key"))
+    return words.select("place", "cut", *own, *without).select(
+        "place", F.inline(F.when(F.col("cut") == 0, F.array(itself, variant)).otherwise(F.array(variant))))
+
+
+def _close_to_earlier(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line_id`` of the lines that an earlier line equals but for one word.
+
+    Nearly all keys occur once; they leave before anything else is done.
+    """
+    every = scratch.save(_variants(lines))
+    keys = scratch.save(every.join(every.groupBy("key").count().where("count > 1"), "key", "left_semi")
+                        .withColumn("line", F.struct("place", "cut")))
+    scratch.drop(every)
     first = keys.groupBy("key", "cut").agg(F.min("line").alias("same_cut"))
     by_key = first.groupBy("key").agg(F.min(F.when(F.col("cut") < 0, F.col("same_cut"))).alias("whole"),
                                       F.min(F.when(F.col("cut") >= 0, F.col("same_cut"))).alias("part"))
     # A variant meets variants with the same cut and whole lines; a whole line meets variants.
     earliest = first.join(by_key, "key").select("key", "cut", F.when(
         F.col("cut") < 0, F.col("part")).otherwise(F.least("same_cut", "whole")).alias("other"))
-    pairs = (keys.join(earliest, ["key", "cut"])
-             .where(F.struct(*[F.col(f"other.{c}") for c in _PLACE]) < F.struct(*_PLACE))
-             .select("line_id", "cut", F.col("other.line_id").alias("other_id"), F.col("other.cut").alias("other_cut")))
-    words = lines.select("line_id", "words")
+    pairs = (keys.join(earliest, ["key", "cut"]).where("other.place < place")
+             .select("place", "cut", F.col("other.place").alias("other_place"), F.col("other.cut").alias("other_cut")))
 
     def rest(words: str, cut: str) -> Column:
         return F.expr(f"if({cut} < 0, {words}, concat(slice({words}, 1, {cut}), slice({words}, {cut} + 2, size({words}))))")
 
-    return (pairs.join(words, "line_id").join(words.toDF("other_id", "other_words"), "other_id")
+    return (pairs.join(lines, "place")
+            .join(lines.select(F.col("place").alias("other_place"), F.col("words").alias("other_words")), "other_place")
             .where(rest("words", "cut") == rest("other_words", "other_cut")).select("line_id").distinct())
 
 
@@ -107,12 +112,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"),
         F.min("head").alias("head"), F.min("tail").alias("tail")))
     shared = [distinct.join(distinct.where(f"{end} is not null").groupBy(end).count().where("count > 1"), end, "left_semi")
-              .select("line_id", "first.*") for end in ("head", "tail")]
+              .select("line_id", F.col("first").alias("place")) for end in ("head", "tail")]
     likely = shared[0].union(shared[1]).distinct()
     close = _close_to_earlier(scratch.save(
-        every.where(long).select(*_PLACE, "line", _line_id(F.col("words")).alias("line_id"))
-        .join(likely, ["line_id", *_PLACE], "left_semi").dropDuplicates(_PLACE)
-        .select(*_PLACE, "line_id", _words("line"))))
+        every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
+        .join(likely, ["line_id", "place"], "left_semi").dropDuplicates(["place"])
+        .select("place", "line_id", _words("line"))), scratch)
     repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
                .where("times > 1 or close").select("line_id", "first", "close"))
     gone = (lines.join(repeats, "line_id").where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))

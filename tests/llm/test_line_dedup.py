@@ -55,3 +55,9 @@ def test_repeated_rows_clashing_columns_and_empty_table(spark):
     got = sorted(dedup_lines(docs.union(docs)).select("doc_id", "text", "gone", "line_id", "n_removed").collect())
     assert [tuple(x) for x in got] == [(1, "one\ntwo", 1, 3, 0)] * 2 + [(2, "three", 1, 3, 1)] * 2
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_count_as_earliest(spark):
+    line = "a line of more than eight words stands here"
+    docs = documents(spark, [line, line + " twice"]).selectExpr("if(doc_id = 2, null, doc_id) doc_id", "text")
+    assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {None: line + " twice", 1: ""}
