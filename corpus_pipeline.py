@@ -14,7 +14,7 @@ from tessera.llm.leaks import find_leaks
 from tessera.llm.line_dedup import dedup_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.scratch import Scratch
+from tessera.llm.scratch import Scratch, share_package
 from tessera.sources.tables import read_table
 
 #: Name of a passing column that tells rows of one id apart.
@@ -64,6 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written and read again before the next."""
+    share_package(spark)
     scratch = Scratch(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:

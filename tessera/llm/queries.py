@@ -19,9 +19,10 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbors import nearest_neighbors
 from tessera.llm.ngram_model import score_texts
 from tessera.llm.repeated_passages import cut_repeated_passages
+from tessera.llm.scratch import share_package
 from tessera.llm.token_counts import count_section_tokens
 from tessera.llm.url_rules import PAGE_RULES, judge_urls, site_rule
-from tessera.sources.tables import read_table
+from tessera.sources import tables
 
 #: Sites to keep or leave out; the longest that fits a URL decides.
 SITE_RULES = (
@@ -33,6 +34,11 @@ SITE_RULES = (
 )
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    share_package(spark)
+    return tables.read_table(spark, data_dir, name)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Fold of a document, 0 to ``folds`` - 1, the same in every run; fold 2 is held out from training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))

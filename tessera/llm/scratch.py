@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tessera
 from tessera.session import checkpoint_root
 
 
@@ -36,3 +38,11 @@ class Scratch:
         for name in [path for table, path in self.saved if any(table is x for x in tables)]:
             path = context._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session has found it, if it isn't installed."""
+    home = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
