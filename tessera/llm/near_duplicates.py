@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -147,25 +147,31 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     """Step 2: the sets whose first shingles by hash meet enough of other sets'.
 
     A shingle of two sets counts only if their sizes allow the similarity.
+    The shingles travel once.  One that every set holds is still a small part
+    of all rows, since a set gives a row for each of its first shingles.
     """
-    first = sets.select("set_id", F.col("n_shingles").alias("n"), F.explode("first").alias("shingle"))
-    one = 1 << 36
-    common = (first.groupBy("shingle").agg(F.sum(F.col("n") + one).alias("held")).where(F.col("held") >= 2 * one)
-              .select("shingle", F.when(F.col("held") < 3 * one, F.col("held") - 2 * one).alias("both")))
-    apart = (F.greatest("n", F.col("both") - F.col("n")) * percent > F.least("n", F.col("both") - F.col("n")) * 100)
-    met = first.join(common, "shingle").where(~F.coalesce(apart, F.lit(False))).groupBy("set_id").count()
-    needed = F.greatest(F.lit(1), F.floor(F.col("n_shingles") / 20))
-    return sets.join(met, "set_id").where(F.col("count") >= needed).select(sets.columns)
+    same = Window.partitionBy("shingle")
+    met = (sets.select("set_id", F.col("set.n_shingles").alias("n"), F.explode("set.first").alias("shingle"))
+           .select("set_id", "n", F.count("*").over(same).alias("held"), (F.sum("n").over(same) - F.col("n")).alias("other"))
+           .where((F.col("held") > 2) | (F.col("held") == 2)
+                  & (F.greatest("n", "other") * percent <= F.least("n", "other") * 100))
+           .groupBy("set_id").count())
+    needed = F.greatest(F.lit(1), F.floor(F.col("set.n_shingles") / 20))
+    return sets.join(met, "set_id").where(F.col("count") >= needed).select("set_id", "set")
 
 
 def _prefixes(whole: DataFrame, percent: int) -> DataFrame:
-    """Step 3: ``(set_id, prefix)``, rarest first, without shingles that no other set has."""
-    each = whole.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").count().where("count > 1")
-    ranked = each.join(common, "shingle").groupBy("set_id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+    """Step 3: ``(set_id, prefix)``, rarest first, without shingles that no other set has.
+
+    A prefix holds marks: the shingle's count above 48 bits of its hash, so they sort by rarity.
+    Should two shingles get one mark, their sets are compared for nothing.
+    """
+    mark = F.shiftleft(F.least("count", F.lit(2**15 - 1)), 48).bitwiseOR(F.shiftrightunsigned("shingle", 16))
+    ranked = (whole.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+              .withColumn("count", F.count("*").over(Window.partitionBy("shingle"))).where("count > 1")
+              .groupBy("set_id", "n").agg(F.sort_array(F.collect_list(mark)).alias("common")))
     length = F.expr(f"n - ceil(n * {percent} / 100) + 1 - (n - size(common))").cast("int")
-    return ranked.where(length > 0).select("set_id", F.slice("common", F.lit(1), length)["shingle"].alias("prefix"))
+    return ranked.where(length > 0).select("set_id", F.slice("common", F.lit(1), length).alias("prefix"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -182,18 +188,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     slim = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    rows = scratch.save(slim.mapInArrow(
+    read = scratch.save(slim.mapInArrow(
         _read_sets(shingle_words, percent),
         "doc_id long, text_id long, n_shingles long, set_id long, first array<long>"))
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
+    rows = scratch.save(read.drop("first"))
+    # One column, so that all uses need the same columns and share one shuffle.
+    sets = read.where("n_shingles > 0 and set_id is not null").groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "n_shingles", "first")).alias("set"))
     likely = scratch.save(_with_partners(sets, percent))
+    scratch.drop(read)
     for _ in range(2):  # sets that only met sets which have left
-        likely = scratch.save(_with_partners(likely, percent))
+        before, likely = likely, scratch.save(_with_partners(likely, percent))
+        scratch.drop(before)
+    # A table of ids alone is often small enough for Spark to leave the texts where they are.
+    chosen = scratch.save(likely.select("set_id", "set.doc_id"))
+    scratch.drop(likely)
     whole = scratch.save(
-        slim.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+        slim.join(chosen.select("doc_id"), "doc_id", "left_semi")
         .mapInArrow(_read_whole_sets(shingle_words), "set_id long, shingles array<long>")
-        .join(likely.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+        .join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     prefixes = scratch.save(_prefixes(whole, percent))
     shared = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
     least = shared.groupBy("shingle").agg(F.min("set_id").alias("least"))
