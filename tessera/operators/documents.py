@@ -136,6 +136,25 @@ def people_sharing_contribs(docs: DataFrame, who: DataFrame | tuple[str, str] |
     """
     mine = (named(docs, who).agg(F.max_by("contribs", "_id").alias("c"))
             .select(F.explode(F.array_distinct("c")).alias("contrib")))
+    return _names_by_contrib(docs, mine)
+
+
+def people_sharing_contribs_named(docs: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The same for a person given by name: the highest-_id document of that name that lists a contribution.
+
+    Without a name, it is the highest-_id document with a full name and a contribution.
+    """
+    person = F.col("name.first").isNotNull() & F.col("name.last").isNotNull() & F.exists("contribs", lambda c: c.isNotNull())
+    if first is not None:
+        person = person & (F.col("name.first") == first)
+    if last is not None:
+        person = person & (F.col("name.last") == last)
+    mine = (docs.filter(person).agg(F.max_by("contribs", "_id").alias("c"))
+            .select(F.explode(F.array_distinct("c")).alias("contrib")))
+    return _names_by_contrib(docs, mine)
+
+
+def _names_by_contrib(docs: DataFrame, mine: DataFrame) -> DataFrame:
     listed = docs.select("name", F.explode("contribs").alias("contrib"))
     sharing = listed.join(F.broadcast(mine), "contrib", "left_semi")
     # collect_list skips NULLs, so each name is wrapped in a struct that is

@@ -187,3 +187,23 @@ def _descendants_by_frontier(links: DataFrame, child_lists: DataFrame, max_depth
         seen = _cut(seen.unionByName(nxt))
         frontier = nxt
     return seen.filter(F.col("start") != F.col("node")).select("start", F.col("node").alias("descendant"))
+
+
+def audit_trees(parent_links: DataFrame, child_lists: DataFrame, max_depth: int = 10_000) -> DataFrame:
+    """``(problem, id, parent)`` for every link that the two forms of one tree don't agree on or that hangs loose.
+
+    ``not_in_children``: a parent link that no child list has;
+    ``not_in_parents``: a listed child that has no such parent link;
+    ``no_root``: a parent link from which no row with a NULL parent is
+    reached, since the walk meets a parent without a row or a loop.
+    """
+    up = parent_links.filter(F.col("parent").isNotNull()).select("id", "parent")
+    down = (child_lists.select(F.explode("children").alias("child"), F.col("id").alias("parent"))
+            .filter(F.col("child").isNotNull()).select(F.col("child").alias("id"), "parent").distinct())
+    roots = parent_links.filter(F.col("parent").isNull()).select(F.col("id").alias("top"))
+    rooted = depth_below_top(parent_links, max_depth).join(roots, "top", "left_semi").select(F.col("node").alias("id"))
+    problems = (("not_in_children", up.join(down, ["id", "parent"], "left_anti")),
+                ("not_in_parents", down.join(up, ["id", "parent"], "left_anti")),
+                ("no_root", up.join(rooted, "id", "left_anti")))
+    found = [links.select(F.lit(name).alias("problem"), "id", "parent") for name, links in problems]
+    return found[0].unionByName(found[1]).unionByName(found[2])

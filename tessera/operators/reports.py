@@ -149,6 +149,27 @@ def age_gender_stats(customers: DataFrame, tx: DataFrame) -> DataFrame:
                         exact_mean(F.col("sum_total"), F.col("n"), 2).alias("avg_total"))
 
 
+def group_reports(customers: DataFrame, tx: DataFrame) -> DataFrame:
+    """Customers and their purchase totals, per country and per age and gender label.
+
+    ``(report, group_name, num_customers, min_total, max_total, avg_total)``
+    with a row for each group that has customers; totals are NULL if those
+    have no purchases.  Purchases are summed per customer before the join.
+    """
+    per_customer = (tx.filter(F.col("total").isNotNull()).groupBy("cust_id")
+                    .agg(F.min("total").alias("mn"), F.max("total").alias("mx"),
+                         F.sum("total").alias("sm"), F.count("total").alias("n")))
+    groups = F.array(
+        F.struct(F.lit("country").alias("report"), F.col("country_code").cast("string").alias("group_name")),
+        F.struct(F.lit("age_gender").alias("report"), age_gender_label().alias("group_name")))
+    stats = (customers.select("cust_id", F.inline(groups)).filter(F.col("group_name").isNotNull())
+             .join(per_customer, "cust_id", "left").groupBy("report", "group_name")
+             .agg(F.count(F.lit(1)).alias("num_customers"), F.min("mn").alias("min_total"),
+                  F.max("mx").alias("max_total"), F.sum("sm").alias("sum_total"), F.sum("n").alias("n")))
+    return stats.select("report", "group_name", "num_customers", "min_total", "max_total",
+                        exact_mean(F.col("sum_total"), F.col("n"), 2).alias("avg_total"))
+
+
 def named_segment_stats(rows: DataFrame, segments: dict[str, Column], value: str,
                         label: str = "segment") -> DataFrame:
     """Minimum, maximum and mean of ``value`` for each named predicate.
@@ -246,6 +267,13 @@ def transaction_counts(tx: DataFrame, at_least=200, below=None) -> DataFrame:
             .groupBy("cust_id").agg(F.count(F.lit(1)).alias("num_trans")))
 
 
+def customer_amount_counts(tx: DataFrame, at_least=200, below=600) -> DataFrame:
+    """``(cust_id, num_at_least, num_below)`` for every customer with a purchase; one may count in both."""
+    return (tx.filter(F.col("cust_id").isNotNull()).groupBy("cust_id")
+              .agg(F.count_if(_amount_range(at_least=at_least)).alias("num_at_least"),
+                   F.count_if(_amount_range(below=below)).alias("num_below")))
+
+
 def customers_by_count_ratio(tx: DataFrame, at_least=200, below=600, factor=5) -> DataFrame:
     """Customers with more than ``factor`` times as many large as small purchases.
 
@@ -286,6 +314,21 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_purchases(current.select(*cols).unionByName(incoming.select(*cols)))
 
 
+def last_change(versions: list[DataFrame], key: str = "trans_id") -> DataFrame:
+    """The last of several versions of a table, with ``changed_by``: the number of the step that last changed a row.
+
+    0 means that the row is as in the first version.  ``key`` is unique in every version.
+    """
+    last = versions[-1]
+    columns = last.columns
+    steps = [v.select(key, F.struct(*columns).alias(f"v{i}")) for i, v in enumerate(versions)]
+    joined = steps[-1]
+    for step in steps[:-1]:
+        joined = joined.join(step, key, "left")
+    changes = [F.when(~F.col(f"v{i}").eqNullSafe(F.col(f"v{i - 1}")), F.lit(i)) for i in range(len(versions) - 1, 0, -1)]
+    return joined.select(f"v{len(versions) - 1}.*", F.coalesce(*changes, F.lit(0)).alias("changed_by"))
+
+
 def approx_total_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of totals per ``num_items``.
 

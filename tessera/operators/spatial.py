@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CELL = 32
+#: Copies of one (box, point) pair that are made at once.
+COPY_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -105,11 +107,20 @@ def covered_pairs(points: DataFrame, boxes: DataFrame, cell_size: int = DEFAULT_
     return joined.filter(inside).select("rect_id", "bmult", "x", "y", "pmult")
 
 
-def spatial_join(points: DataFrame, boxes: DataFrame, cell_size: int = DEFAULT_CELL) -> DataFrame:
-    """``(rect_id, x, y)`` for every box row and point row the box covers."""
+def spatial_join(points: DataFrame, boxes: DataFrame, cell_size: int = DEFAULT_CELL,
+                 copy_step: int = COPY_STEP) -> DataFrame:
+    """``(rect_id, x, y)`` for every box row and point row the box covers.
+
+    Copies of a pair are made ``copy_step`` at a time, so a point that is
+    stored very often takes no more memory than others.
+    """
     pairs = covered_pairs(points, boxes, cell_size)
     copies = F.col("bmult") * F.col("pmult")
-    return (pairs.select("rect_id", "x", "y", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
+    step = F.lit(copy_step).cast("bigint")
+    steps = pairs.select("rect_id", "x", "y", copies.alias("copies"),
+                         F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1, step)).alias("done"))
+    return (steps.select("rect_id", "x", "y", F.explode(F.sequence(
+                F.lit(1).cast("bigint"), F.least(step, F.col("copies") - F.col("done")))))
                  .select("rect_id", "x", "y"))
 
 

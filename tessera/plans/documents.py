@@ -25,6 +25,12 @@ def people_sharing_contribs(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.people_sharing_contribs(_bios(spark, data_dir))
 
 
+def people_sharing_contribs_named(spark: SparkSession, data_dir: str, first: str | None = None,
+                                  last: str | None = None) -> DataFrame:
+    """Who shares the contributions of the person named ``first`` ``last``."""
+    return D.people_sharing_contribs_named(_bios(spark, data_dir), first, last)
+
+
 def distinct_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.distinct_nested(_bios(spark, data_dir), "awards", "by")
 

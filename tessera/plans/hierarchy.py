@@ -22,3 +22,8 @@ def parent_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.descendants(read_table(spark, data_dir, "category_children"))
+
+
+def category_tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links on which parent links and child lists disagree, and links cut off from every root."""
+    return H.audit_trees(read_table(spark, data_dir, "category_parents"), read_table(spark, data_dir, "category_children"))

@@ -93,6 +93,20 @@ def transaction_threshold_workflow(spark: SparkSession, data_dir: str,
     return R.customers_by_count_ratio(tx, at_least=200, below=600, factor=5)
 
 
+def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_valid(lines_of_files(_raw(spark, data_dir), TRANSACTION_FILES), TRANSACTION_LINE)[0]
+
+
+def transaction_threshold_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean, smallest and largest total per number of items, over transactions of at least 200."""
+    return R.item_count_stats(_transactions(spark, data_dir), at_least=200)
+
+
+def raw_transaction_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the transactions of at least 200 and those below 600."""
+    return R.customer_amount_counts(_transactions(spark, data_dir), at_least=200, below=600)
+
+
 def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences of every word in the prose files; tab-separated lines when asked."""
     result = X.word_count(_prose(spark, data_dir))

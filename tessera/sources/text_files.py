@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,53 @@ def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
                   .select(F.col("_metadata.file_name").alias("file_name"),
                           F.lit(None).cast("bigint").alias("line_start"),
                           body.alias("body")))
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of a folder: ``file_name`` (base name) and ``content``.
+
+    For files that fit in a task's memory and whose line positions matter.
+    """
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
+
+
+def lines_of_contents(files: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from whole files; lines count from 1 and may keep a carriage return."""
+    return (files.select("file_name", F.posexplode(F.split("content", "\n")).alias("at", "line"))
+            .select("file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line"))
+
+
+def edges_of_files(files: DataFrame) -> DataFrame:
+    """``(src, dst)`` from whole edge-list files of tab-separated lines, each with a header line.
+
+    Lines of a file whose first two fields equal its header's are dropped
+    wherever they occur, and so are lines that lack a source or a target.
+    """
+    def ends(line: Column) -> Column:
+        parts = F.split(F.regexp_replace(line, "\\r\\z", ""), "\t")
+        return F.struct(F.get(parts, 0).alias("src"), F.get(parts, 1).alias("dst"))
+
+    lines = F.split("content", "\n")
+    return (files.select(ends(F.get(lines, 0)).alias("header"), F.explode(lines).alias("line"))
+            .select("header", ends(F.col("line")).alias("edge"))
+            .filter(~F.col("edge").eqNullSafe(F.col("header")) & (F.col("edge.src") != "") & (F.col("edge.dst") != ""))
+            .select("edge.src", "edge.dst"))
+
+
+def json_objects_of_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(objects, cut_off)``, both ``(file_name, body)``, from whole files of flat JSON objects.
+
+    An object is the text from a ``{`` to the next ``}`` with no brace
+    between.  ``cut_off`` has the text outside objects that holds more than
+    separators: what is left of objects that lack their end or beginning.
+    """
+    pieces = (files.withColumn("_pieces", F.split("content", r"\}"))
+              .select("file_name", F.size("_pieces").alias("n"), F.posexplode("_pieces").alias("at", "piece"))
+              .withColumn("whole", F.col("piece").contains("{") & (F.col("at") < F.col("n") - 1)))
+    body = F.substring_index("piece", "{", -1)
+    objects = pieces.filter("whole").select("file_name", F.concat(F.lit("{"), body, F.lit("}")).alias("body"))
+    outside = F.when(F.col("whole"), F.expr("left(piece, length(piece) - length(substring_index(piece, '{', -1)) - 1)")
+                     ).otherwise(F.col("piece"))
+    cut_off = pieces.select("file_name", outside.alias("body")).filter(F.col("body").rlike(r"[^\s,\[\]]"))
+    return objects, cut_off
