@@ -52,7 +52,9 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     whole = Window.partitionBy("place")
     upto = whole.orderBy("cut").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Words travel as one hash each; the four sums' terms are made from it afterwards.
     words = lines.select("place", F.posexplode("words").alias("cut", "word")).select(
+        "place", "cut", F.xxhash64("word").alias("word")).repartition("place").select(
         "place", "cut", *[placed(k, F.col("cut")).alias(f"here{k}") for k in (1, 2)],
         *[placed(k, F.col("cut") - 1).alias(f"moved{k}") for k in (1, 2)])
     own = [F.sum(f"here{k}").over(whole).alias(f"own{k}") for k in (1, 2)]
@@ -112,16 +114,18 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"),
         F.min("head").alias("head"), F.min("tail").alias("tail")))
     shared = [distinct.join(distinct.where(f"{end} is not null").groupBy(end).count().where("count > 1"), end, "left_semi")
-              .select("line_id", F.col("first").alias("place")) for end in ("head", "tail")]
-    likely = shared[0].union(shared[1]).distinct()
+              .select(F.xxhash64("first").alias("at")) for end in ("head", "tail")]
+    # Saved as small tables, this and ``gone`` often let Spark leave the texts where they are.
+    likely = scratch.save(shared[0].union(shared[1]).distinct())
     close = _close_to_earlier(scratch.save(
         every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
-        .join(likely, ["line_id", "place"], "left_semi").dropDuplicates(["place"])
+        .withColumn("at", F.xxhash64("place")).join(likely, "at", "left_semi").dropDuplicates(["place"])
         .select("place", "line_id", _words("line"))), scratch)
     repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
                .where("times > 1 or close").select("line_id", "first", "close"))
-    gone = (lines.join(repeats, "line_id").where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))
-            .groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("gone")))
+    gone = scratch.save(
+        lines.join(repeats, "line_id").where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))
+        .groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("gone")))
     parts = F.split("document.text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
     joined = docs.select(F.struct("*").alias("document")).alias("d").join(
