@@ -1,10 +1,21 @@
 """Cutting passages that an earlier document holds already, by sorting suffixes.
 
 A passage is found through every string of ``LENGTH`` bytes in it.  Strings
-that are equal hold the same *anchor*, the ``_ANCHOR``-byte string in them of
-the lowest hash, so they meet in one group when text is dealt out by
-anchors: neighboring strings with the same anchor travel as one piece of
-text.  In a group,
+that are equal hold the same *anchor*, the short string in them of the lowest
+hash, so they meet in one group when text is dealt out by anchors: neighboring
+strings with the same anchor travel as one piece of text.
+
+No group may grow with the number of copies of a text or a phrase, so a sample
+of the documents tells beforehand what is common:
+
+* Of a common string, the sample knows a document that holds it.  In all later
+  documents it is a repeat and needn't travel; the few earlier ones decide
+  which is the first.
+* A common short string is no anchor.  Where all are common, a longer one is
+  taken, in the end the whole string.
+
+The sample only saves work: whatever it holds, the result is the same.  In a
+group,
 
 * equal pieces collapse into the earliest one,
 * suffixes whose first ``LENGTH`` bytes have no equal hash beside them leave,
@@ -17,6 +28,7 @@ text.  In a group,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,9 +39,92 @@ from pyspark.sql import functions as F
 from tessera.llm.text_arrays import _BYTE, mix, prefix_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
-_ANCHOR = 8
+#: Bytes of an anchor, and of those taken instead where all shorter ones are common.
+_ANCHORS = (8, 24, LENGTH)
 #: Bytes of all texts for which there is one group.
 GROUP_BYTES = 3 << 20
+#: Share of the documents in the sample, and how often it must hold a string or an anchor that counts as common.
+SAMPLE = 1 / 1024
+COMMON_STRING, COMMON_ANCHOR = 8, 32
+
+_NONE = np.uint64(2**64 - 1)
+
+
+class Lookup:
+    """Finds known hashes among many others; a table of their first bits rules most others out."""
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self.table = np.zeros(1 << 22, bool)
+        self.table[known >> np.uint64(42)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that hold a known one, and its place among the known."""
+        some = np.flatnonzero(self.table[hashes >> np.uint64(42)])
+        at = np.searchsorted(self.known, hashes[some])
+        same = self.known[np.minimum(at, len(self.known) - 1)] == hashes[some] if len(self.known) else np.zeros(0, bool)
+        return some[same], at[same]
+
+
+class Common(NamedTuple):
+    """Sorted hashes of common anchors by length, and of common strings with their first half's hash and a holder."""
+
+    anchors: dict[int, np.ndarray]
+    strings: np.ndarray
+    halves: np.ndarray
+    docs: np.ndarray
+
+
+def _hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes."""
+    starts = np.arange(max(0, len(sums) - width))
+    return mix(span_hashes(sums, starts, starts + width))
+
+
+def _halves(sums: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return span_hashes(sums, starts, starts + LENGTH // 2)
+
+
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        data, offsets = text_bytes(batch["text"])
+        ids = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
+        sums = prefix_hashes(_BYTE[data])
+        for width in _ANCHORS:
+            hashes = _hashes(sums, width)
+            text = np.searchsorted(offsets, np.arange(len(hashes)), "right") - 1
+            whole = np.flatnonzero(np.arange(len(hashes)) + width <= offsets[text + 1])
+            whole = whole[np.lexsort((ids[text[whole]], hashes[whole]))]
+            first = np.flatnonzero(np.concatenate([[True], hashes[whole][1:] != hashes[whole][:-1]])[: len(whole)])
+            at = whole[first]
+            half = _halves(sums, at) if width == LENGTH else np.zeros(len(at), np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), width, np.int32)), pa.array(hashes[at].view(np.int64)), pa.array(half.view(np.int64)),
+                 pa.array(ids[text[at]]), pa.array(np.diff(np.append(first, len(whole))))],
+                ["width", "hash", "half", "doc_id", "count"])
+
+
+def find_common(docs: DataFrame) -> Common:
+    """What a sample of ``docs`` holds often."""
+    least = F.when(F.col("width") == LENGTH, COMMON_STRING).otherwise(COMMON_ANCHOR)
+    table = (docs.sample(SAMPLE, seed=8).mapInArrow(_count_strings, "width int, hash long, half long, doc_id long, count long")
+             .groupBy("width", "hash", "half").agg(F.sum("count").alias("count"), F.min("doc_id").alias("doc_id"))
+             .where(F.col("count") >= least).drop("count").toArrow())
+    width, hashes, halves, ids = (table[c].to_numpy() for c in ("width", "hash", "half", "doc_id"))
+    hashes = hashes.astype(np.int64).view(np.uint64)
+    strings = np.flatnonzero(width == LENGTH)
+    strings = strings[np.argsort(hashes[strings])]
+    return Common({w: np.sort(hashes[width == w]) for w in _ANCHORS[:-1]}, hashes[strings],
+                  halves[strings].astype(np.int64).view(np.uint64), ids[strings].astype(np.int64))
+
+
+def _known_repeats(sums: np.ndarray, common: Common, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of common strings, and the document that is known to hold each."""
+    if not len(common.strings):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts, at = lookup.find(_hashes(sums, LENGTH))
+    same = _halves(sums, starts) == common.halves[at]
+    return starts[same], common.docs[at[same]]
 
 
 def common_start(sums: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,25 +180,46 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray) -> np.
     return starts
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start, end and anchor hash of each piece: strings of ``LENGTH`` bytes in a row with one anchor."""
+def _lowest(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Lowest of each ``span`` hashes in a row, from windows that double in length."""
+    lowest, width, count = hashes, 1, len(hashes) - span + 1
+    while 2 * width <= span:
+        lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
+    return np.minimum(lowest[:count], lowest[span - width: span - width + count])
+
+
+def _anchors(sums: np.ndarray, lookups: dict[int, Lookup]) -> np.ndarray:
+    """Anchor hash of every string of ``LENGTH`` bytes."""
+    anchors = np.full(len(sums) - LENGTH, _NONE)
+    for width in _ANCHORS:
+        hashes = _hashes(sums, width)
+        if width in lookups:
+            hashes[lookups[width].find(hashes)[0]] = _NONE
+        anchors = np.where(anchors == _NONE, _lowest(hashes, LENGTH - width + 1), anchors)
+        if not (anchors == _NONE).any():
+            break
+    return anchors
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, common: Common,
+            lookups: dict[int, Lookup]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start, end and anchor hash of each piece: strings of ``LENGTH`` bytes in a row with one anchor.
+
+    Strings that are known to be repeats are in none.
+    """
     if len(data) < LENGTH:
         none = np.empty(0, np.int64)
         return none, none, none, none.astype(np.uint64)
-    grams = np.arange(len(data) - _ANCHOR + 1)
-    hashes = mix(span_hashes(prefix_hashes(_BYTE[data]), grams, grams + _ANCHOR))
-    span = LENGTH - _ANCHOR + 1
-    # Lowest hash of each span, from windows that double in length.
-    lowest, width = hashes, 1
-    while 2 * width <= span:
-        lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
-    count = len(hashes) - span + 1
-    lowest = np.minimum(lowest[:count], lowest[span - width: span - width + count])
-    text = np.searchsorted(offsets, np.arange(count), "right") - 1
-    whole = np.flatnonzero(np.arange(count) + LENGTH <= offsets[text + 1])
+    sums = prefix_hashes(_BYTE[data])
+    lowest = _anchors(sums, {w: lookups[w] for w in common.anchors})
+    text = np.searchsorted(offsets, np.arange(len(lowest)), "right") - 1
+    open_ = np.arange(len(lowest)) + LENGTH <= offsets[text + 1]
+    starts, holders = _known_repeats(sums, common, lookups[LENGTH])
+    open_[starts[docs[text[starts]] > holders]] = False
+    whole = np.flatnonzero(open_)
     text, lowest = text[whole], lowest[whole]
     new = np.ones(len(whole), bool)
-    new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1)
+    new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(whole)) - 1 if len(first) else first
     # Anchors are the lowest of many hashes; mixed again, they spread evenly over the groups.
@@ -174,15 +290,20 @@ def _unpack(block: bytes, size: int, pieces: int) -> tuple[np.ndarray, np.ndarra
     return numbers, data[24 * pieces:]
 
 
-def _deal(groups: int):
+def _lookups(common: Common) -> dict[int, Lookup]:
+    return {w: Lookup(x) for w, x in {**common.anchors, LENGTH: common.strings}.items()}
+
+
+def _deal(groups: int, common: Common):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookups = _lookups(common)
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
-            text, starts, ends, anchors = _pieces(data, offsets)
+            docs = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
+            text, starts, ends, anchors = _pieces(data, offsets, docs, common, lookups)
             group = ((anchors >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
-            docs = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
             rows = []
             for g in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[g]: cuts[g + 1]]
@@ -212,22 +333,32 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(list(map(len, raw)), pa.int64())], ["doc_id", "block", "size"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, sizes, counts, spans = [], batch["size"].to_pylist(), [], []
-        for block, size, begins, ends in zip(batch["block"].to_pylist(), sizes, batch["begin"].to_pylist(), batch["end"].to_pylist()):
-            data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
-            depth = np.zeros(size + 1, np.int64)
-            if begins:
-                np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in begins]), 1)
-                np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in ends]), -1)
-            gone = np.cumsum(depth)[:size] > 0
-            texts.append(data[~gone].tobytes())
-            counts.append(int(gone.sum()))
-            spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, pa.int64()),
-             pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(common: Common):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = Lookup(common.strings)
+        for batch in batches:
+            texts, sizes, counts, spans = [], batch["size"].to_pylist(), [], []
+            docs = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_pylist()
+            for doc, block, size, begins, ends in zip(docs, batch["block"].to_pylist(), sizes, batch["begin"].to_pylist(),
+                                                      batch["end"].to_pylist()):
+                data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
+                depth = np.zeros(size + 1, np.int64)
+                if begins:
+                    np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in begins]), 1)
+                    np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in ends]), -1)
+                if len(common.strings) and size >= LENGTH:
+                    starts, holders = _known_repeats(prefix_hashes(_BYTE[data]), common, lookup)
+                    starts = starts[holders < doc]
+                    depth[starts] += 1
+                    depth[starts + LENGTH] -= 1
+                gone = np.cumsum(depth)[:size] > 0
+                texts.append(data[~gone].tobytes())
+                counts.append(int(gone.sum()))
+                spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, pa.int64()),
+                 pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return cut
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -242,9 +373,10 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select("doc_id", "text")
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1), "group int, pieces long, block binary, size long")
+    common = find_common(slim)
+    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1, common), "group int, pieces long, block binary, size long")
              .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>")
              .groupBy("doc_id").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end")))
     texts = slim.mapInArrow(_compress, "doc_id long, block binary, size long")
     return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "begin", "end")
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInArrow(_cut(common), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

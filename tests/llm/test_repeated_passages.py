@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm import repeated_passages as P
 from tests.llm.helpers import documents, prose
@@ -44,6 +45,21 @@ def test_matches_search_in_earlier_documents(spark, monkeypatch):
     assert P.cut_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_and_a_phrase_are_spread(spark, monkeypatch):
+    """No anchor may gather a piece of every copy, whether the texts around are equal or not."""
+    copied, phrase = prose(1, 60), prose(2, 12)
+    texts = [f"{prose(100 + k, 15)} {phrase} {prose(900 + k, 15)}" if k % 2 else copied for k in range(400)]
+    for name, value in {"SAMPLE": 1.0, "COMMON_STRING": 5, "COMMON_ANCHOR": 20}.items():
+        monkeypatch.setattr(P, name, value)
+    docs = documents(spark, texts)
+    common = P.find_common(docs)
+    data, offsets = P.text_bytes(pa.array(texts))
+    anchors = P._pieces(data, offsets, np.arange(1, 401), common, P._lookups(common))[3]
+    assert np.unique(anchors, return_counts=True)[1].max() <= 20
+    got = sorted(tuple(x) for x in P.cut_repeated_passages(docs.repartition(7)).collect())
+    assert [(n, g, s, bytes(b)) for _, n, g, s, b in got] == brute(texts)
+
+
 def test_suffix_order():
     data = np.frombuffer(("banana " * 40 + "bandana " * 30).encode() + bytes(60), np.uint8)
     starts = np.random.default_rng(1).permutation(len(data) - 60)
