@@ -318,10 +318,25 @@ def _deal(groups: int, common: Common):
 def _find(rows: pd.DataFrame) -> pd.DataFrame:
     numbers, data = zip(*map(_unpack, rows["block"], rows["size"], rows["pieces"]))
     docs, starts, sizes = np.concatenate(numbers, 1)
-    piece, begin, end = _repeats(np.concatenate(data), np.concatenate([[0], np.cumsum(sizes)]), docs)
-    table = pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end})
+    data, bounds = np.concatenate(data), np.concatenate([[0], np.cumsum(sizes)])
+    piece, begin, end = _repeats(data, bounds, docs)
+    # Texts that share an id are told apart by what a span holds.
+    held = span_hashes(prefix_hashes(_BYTE[data]), bounds[piece] + begin, bounds[piece] + end).view(np.int64)
+    table = pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end, "held": held})
     lists = table.groupby("doc_id", as_index=False).agg(list)
-    return lists.astype({"begin": object, "end": object})
+    return lists.astype({"begin": object, "end": object, "held": object})
+
+
+def _spans_of(sums: np.ndarray, begins: list, ends: list, held: list) -> tuple[np.ndarray, np.ndarray]:
+    """The spans found in this text, out of those found in all texts of its id.
+
+    A span that another text holds at the same place is a repeat here as well.
+    """
+    begins, ends, held = (np.concatenate([np.array(x, np.int64) for x in lists]) for lists in (begins, ends, held))
+    inside = ends < len(sums)
+    begins, ends, held = begins[inside], ends[inside], held[inside]
+    same = span_hashes(sums, begins, ends).view(np.int64) == held
+    return begins[same], ends[same]
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -339,15 +354,17 @@ def _cut(common: Common):
         for batch in batches:
             texts, sizes, counts, spans = [], batch["size"].to_pylist(), [], []
             docs = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_pylist()
-            for doc, block, size, begins, ends in zip(docs, batch["block"].to_pylist(), sizes, batch["begin"].to_pylist(),
-                                                      batch["end"].to_pylist()):
+            for doc, block, size, *found in zip(docs, batch["block"].to_pylist(), sizes,
+                                                *(batch[c].to_pylist() for c in ("begin", "end", "held"))):
                 data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
                 depth = np.zeros(size + 1, np.int64)
-                if begins:
-                    np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in begins]), 1)
-                    np.add.at(depth, np.concatenate([np.array(x, np.int64) for x in ends]), -1)
+                sums = prefix_hashes(_BYTE[data]) if found[0] or len(common.strings) else None
+                if found[0]:
+                    begins, ends = _spans_of(sums, *found)
+                    np.add.at(depth, begins, 1)
+                    np.add.at(depth, ends, -1)
                 if len(common.strings) and size >= LENGTH:
-                    starts, holders = _known_repeats(prefix_hashes(_BYTE[data]), common, lookup)
+                    starts, holders = _known_repeats(sums, common, lookup)
                     starts = starts[holders < doc]
                     depth[starts] += 1
                     depth[starts + LENGTH] -= 1
@@ -375,8 +392,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common = find_common(slim)
     found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1, common), "group int, pieces long, block binary, size long")
-             .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>")
-             .groupBy("doc_id").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end")))
+             .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>, held array<long>")
+             .groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("begin", "end", "held")]))
     texts = slim.mapInArrow(_compress, "doc_id long, block binary, size long")
-    return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "begin", "end")
+    return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "begin", "end", "held")
             .mapInArrow(_cut(common), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

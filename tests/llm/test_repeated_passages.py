@@ -60,6 +60,14 @@ def test_copies_of_a_text_and_a_phrase_are_spread(spark, monkeypatch):
     assert [(n, g, s, bytes(b)) for _, n, g, s, b in got] == brute(texts)
 
 
+def test_texts_that_share_an_id_lose_their_own_repeats_only(spark):
+    known, clean = prose(1, 40), prose(2, 90)
+    texts = [(1, known), (2, prose(3, 40) + known), (2, clean), (2, "short"), (2, known + prose(4, 9))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept).decode()) for r in P.cut_repeated_passages(docs).collect())
+    assert got == sorted([(1, known), (2, prose(3, 40)), (2, clean), (2, "short"), (2, prose(4, 9))])
+
+
 def test_suffix_order():
     data = np.frombuffer(("banana " * 40 + "bandana " * 30).encode() + bytes(60), np.uint8)
     starts = np.random.default_rng(1).permutation(len(data) - 60)
