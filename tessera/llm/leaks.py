@@ -3,14 +3,16 @@
 Texts become templates: a number, a unit after it and a name (a capitalized
 word within a sentence, or several) each turn into a placeholder.  Windows of
 template words are joined by hash.  Windows that line up, in a document and an
-item, belong to one occurrence, and there the filled-in values must agree:
-each value of the item stands for one value of the document and the other way
-round.  So a question with its values changed throughout is found, and prose
-that only shares its phrases isn't.
+item, belong to one occurrence, and there each value of the item stands for the
+value that most of its mentions have in the document.  Windows with another
+value don't count.  So a question with its values changed throughout is found,
+also if a mention was missed or two values became equal, and prose that only
+shares its phrases isn't.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,8 +86,8 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return hashes[at], starts[at], ends[last], (number | unit | name)[at], np.searchsorted(starts[at], offsets)
 
 
-def windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, int, list[str]]]:
-    """Row, position, hash, window count of the text and placeholder values of each window, or of those in ``wanted``."""
+def windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, int, list[str], list[int]]]:
+    """Row, position, hash, window count of the text, placeholder values and their positions, of each window or those in ``wanted``."""
     words, starts, ends, slot, first = template_words(texts)
     if len(words) < WINDOW:
         return
@@ -100,23 +102,60 @@ def windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple
     data = text_bytes(texts)[0]
     for i in np.flatnonzero(use).tolist():
         r = int(row[i])
-        values = [data[starts[j]: ends[j]].tobytes().decode(errors="replace").lower()
-                  for j in range(i, i + WINDOW) if slot[j]]
-        yield r, i - int(first[r]), int(hashes[i]), int(first[r + 1] - first[r]) - WINDOW + 1, values
+        slots = [j for j in range(i, i + WINDOW) if slot[j]]
+        values = [data[starts[j]: ends[j]].tobytes().decode(errors="replace").lower() for j in slots]
+        yield (r, i - int(first[r]), int(hashes[i]), int(first[r + 1] - first[r]) - WINDOW + 1, values,
+               [j - int(first[r]) for j in slots])
 
 
 def _read_windows(id_column: str, wanted: np.ndarray | None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows, places, hashes, counts, values = [list(x) for x in zip(*windows(batch["text"], wanted))] or [[]] * 5
+            rows, places, hashes, counts, values, slots = [list(x) for x in zip(*windows(batch["text"], wanted))] or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch[id_column].take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()),
-                 pa.array(hashes, pa.int64()), pa.array(counts, pa.int64()), pa.array(values, pa.list_(pa.string()))],
-                [id_column, "place", "window", "windows", "values"])
+                 pa.array(hashes, pa.int64()), pa.array(counts, pa.int64()), pa.array(values, pa.list_(pa.string())),
+                 pa.array(slots, pa.list_(pa.int64()))],
+                [id_column, "place", "window", "windows", "values", "slots"])
     return read
 
 
-_WINDOWS = "place long, window long, windows long, values array<string>"
+_WINDOWS = "place long, window long, windows long, values array<string>, slots array<long>"
+
+
+def agreeing_windows(seen: list[dict]) -> tuple[int, bool]:
+    """How many windows of an item have agreeing values in a document, and whether each occurrence changes a value.
+
+    A value stands for the one that most of its mentions have.  If several
+    are equally frequent, it is the unchanged value or none.
+    """
+    occurrences: dict[int, list[dict]] = {}
+    for window in seen:
+        occurrences.setdefault(window["shift"], []).append(window)
+    places, reworded = set(), True
+    for together in occurrences.values():
+        mentions = {m for w in together for m in zip(w["slots"], w["asked"], w["given"])}
+        ranks: dict[str, list[tuple[int, bool, str]]] = {}
+        for (asked, given), count in Counter((a, g) for _, a, g in mentions).items():
+            ranks.setdefault(asked, []).append((count, asked == given, given))
+        stands = {}
+        for asked, found in ranks.items():
+            found.sort(reverse=True)
+            if len(found) == 1 or found[0][:2] != found[1][:2]:
+                stands[asked] = found[0][2]
+        agreeing = {w["place"] for w in together if all(stands.get(a) == g for a, g in zip(w["asked"], w["given"]))}
+        places |= agreeing
+        reworded &= not agreeing or any(a != g for _, a, g in mentions)
+    return len(places), reworded
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        judged = [agreeing_windows(seen.as_py()) for seen in batch["seen"]]
+        share = [n / of for (n, _), of in zip(judged, batch["windows"].to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-2], pa.array(share, pa.float64()), pa.array([x for _, x in judged], pa.bool_())],
+            [*batch.schema.names[:-2], "coverage", "reworded"])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> DataFrame:
@@ -124,7 +163,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> Data
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns don't matter.  ``coverage`` is the share of the
-    item's windows found in occurrences with consistent values; pairs with
+    item's windows found with agreeing values; pairs with
     less than the given one are left out.  ``reworded`` tells that every
     occurrence changes a value.  Null and short texts match nothing, and rows
     that repeat an id count as one.
@@ -144,17 +183,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> Data
     hits = found[0]
     for more in found[1:]:
         hits = hits.union(more)
-    met = hits.alias("d").join(wanted.alias("i"), "window").select(
-        "doc_id", "item_id", F.col("i.place").alias("place"), F.col("i.windows").alias("windows"),
-        (F.col("d.place") - F.col("i.place")).alias("shift"),
-        F.explode_outer(F.arrays_zip(F.col("i.values").alias("asked"), F.col("d.values").alias("given"))).alias("value"))
-    occurrences = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("place").alias("places"), F.max("windows").alias("windows"),
-        F.count_distinct("value.asked", "value.given").alias("pairs"),
-        F.count_distinct("value.asked").alias("asked"), F.count_distinct("value.given").alias("given"),
-        F.coalesce(F.bool_or(F.col("value.asked") != F.col("value.given")), F.lit(False)).alias("reworded"))
-    return (occurrences.where("pairs = asked and pairs = given")
-            .select("doc_id", "item_id", "windows", "reworded", F.explode("places").alias("place"))
-            .groupBy("doc_id", "item_id")
-            .agg((F.count_distinct("place") / F.max("windows")).alias("coverage"), F.bool_and("reworded").alias("reworded"))
+    pairs = (hits.alias("d").join(wanted.alias("i"), "window")
+             .select("doc_id", "item_id", F.col("i.windows").alias("windows"), F.struct(
+                 (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
+                 F.col("i.slots").alias("slots"), F.col("i.values").alias("asked"), F.col("d.values").alias("given")).alias("seen"))
+             .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.collect_set("seen").alias("seen"))
+             .where(F.size(F.array_distinct("seen.place")) / F.col("windows") >= coverage))
+    return (pairs.mapInArrow(_judge, "doc_id long, item_id long, coverage double, reworded boolean")
             .where(F.col("coverage") >= coverage))

@@ -27,3 +27,13 @@ def test_finds_questions_with_consistent_values_only(spark, monkeypatch, most):
     assert got[1, 7].coverage == 1 and not got[1, 7].reworded and got[2, 7].reworded
     assert leaks.find_leaks(documents(spark, texts), items.limit(0)).count() == 0
     assert leaks.find_leaks(documents(spark, texts).limit(0), items).count() == 0
+
+
+def test_a_missed_mention_or_equal_new_values_hide_nothing(spark):
+    missed = QUESTION.replace("another 120", "another 121")
+    items = spark.createDataFrame([(7, QUESTION), (8, "Today Anna buys 3 red apples and then 4 green pears at the market.")],
+                                  "item_id long, text string")
+    texts = [missed, CHANGED.replace("another 85", "another 86"), "Today Omar buys 5 red apples and then 5 green pears at the market.",
+             MIXED_UP]
+    got = {(r.doc_id, r.item_id): r.coverage for r in leaks.find_leaks(documents(spark, texts), items).collect()}
+    assert set(got) == {(1, 7), (2, 7), (3, 8)} and got[3, 8] == 1 and 0.7 < got[1, 7] < 1
