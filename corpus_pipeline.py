@@ -42,8 +42,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.alias("d").join(leaks.alias("l"), F.expr("d.doc_id <=> l.doc_id"), "left_anti")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id", "text_id").distinct()
+    return docs.alias("d").join(leaks.alias("l"), F.expr("d.doc_id <=> l.doc_id and xxhash64(d.text) = l.text_id"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

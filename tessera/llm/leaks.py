@@ -108,15 +108,15 @@ def windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple
                [j - int(first[r]) for j in slots])
 
 
-def _read_windows(id_column: str, wanted: np.ndarray | None):
+def _read_windows(ids: list[str], wanted: np.ndarray | None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, places, hashes, counts, values, slots = [list(x) for x in zip(*windows(batch["text"], wanted))] or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [batch[id_column].take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()),
+                [*(batch[c].take(pa.array(rows, pa.int64())) for c in ids), pa.array(places, pa.int64()),
                  pa.array(hashes, pa.int64()), pa.array(counts, pa.int64()), pa.array(values, pa.list_(pa.string())),
                  pa.array(slots, pa.list_(pa.int64()))],
-                [id_column, "place", "window", "windows", "values", "slots"])
+                [*ids, "place", "window", "windows", "values", "slots"])
     return read
 
 
@@ -159,35 +159,36 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> DataFrame:
-    """Benchmark items that documents hold: ``doc_id``, ``item_id``, ``coverage`` and ``reworded``.
+    """Benchmark items that documents hold: ``doc_id``, ``text_id``, ``item_id``, ``coverage`` and ``reworded``.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns don't matter.  ``coverage`` is the share of the
     item's windows found with agreeing values; pairs with
     less than the given one are left out.  ``reworded`` tells that every
-    occurrence changes a value.  Null and short texts match nothing, and rows
-    that repeat an id count as one.
+    occurrence changes a value.  Null and short texts match nothing.
+    ``text_id``, the ``xxhash64`` of the text, tells documents of one id
+    apart; rows repeated whole count as one, and so do items of one id.
     """
-    wanted = items.select("item_id", "text").mapInArrow(_read_windows("item_id", None), f"item_id long, {_WINDOWS}")
+    wanted = items.select("item_id", "text").mapInArrow(_read_windows(["item_id"], None), f"item_id long, {_WINDOWS}")
     passes = max(1, -(-wanted.count() // PASS_WINDOWS))
-    found = []
+    named, found = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text"), []
     for k in range(passes):
         some = wanted.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).select("window").distinct()
         hashes = np.sort(np.array([r.window for r in some.toLocalIterator()], np.int64))
         if len(hashes):
-            found.append(docs.select("doc_id", "text").mapInArrow(
-                _read_windows("doc_id", hashes), f"doc_id long, {_WINDOWS}"))
+            found.append(named.mapInArrow(
+                _read_windows(["doc_id", "text_id"], hashes), f"doc_id long, text_id long, {_WINDOWS}"))
     if not found:
-        found = [docs.select(F.col("doc_id").cast("long"), *[F.lit(None).cast(t).alias(c) for c, t in (
+        found = [named.select(F.col("doc_id").cast("long"), "text_id", *[F.lit(None).cast(t).alias(c) for c, t in (
             x.split(" ") for x in _WINDOWS.split(", "))]).limit(0)]
     hits = found[0]
     for more in found[1:]:
         hits = hits.union(more)
     pairs = (hits.alias("d").join(wanted.alias("i"), "window")
-             .select("doc_id", "item_id", F.col("i.windows").alias("windows"), F.struct(
+             .select("doc_id", "text_id", "item_id", F.col("i.windows").alias("windows"), F.struct(
                  (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
                  F.col("i.slots").alias("slots"), F.col("i.values").alias("asked"), F.col("d.values").alias("given")).alias("seen"))
-             .groupBy("doc_id", "item_id").agg(F.max("windows").alias("windows"), F.collect_set("seen").alias("seen"))
+             .groupBy("doc_id", "text_id", "item_id").agg(F.max("windows").alias("windows"), F.collect_set("seen").alias("seen"))
              .where(F.size(F.array_distinct("seen.place")) / F.col("windows") >= coverage))
-    return (pairs.mapInArrow(_judge, "doc_id long, item_id long, coverage double, reworded boolean")
+    return (pairs.mapInArrow(_judge, "doc_id long, text_id long, item_id long, coverage double, reworded boolean")
             .where(F.col("coverage") >= coverage))

@@ -52,7 +52,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or with other values."""
-    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("text_id")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

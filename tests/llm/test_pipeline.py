@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, without_benchmark
 from tests.llm.helpers import documents, prose
 
 
@@ -24,3 +24,13 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch_dir):
     assert left[0] == {1, 2, 5, 6, 7, 8, 9, 10} and left[1] == {1, 5, 6, 7, 8, 9}
     assert left[2] == left[1] and left[3] == {1, 5, 7, 8, 9} and left[4] <= left[3]
     assert run(spark, scratch_dir).count() == table.count() > 0
+
+
+def test_a_leak_takes_no_other_text_of_its_id_along(spark, scratch_dir):
+    item = prose(50, 30)
+    half = len(item) // 2
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = [(None, prose(2, 80)), (3, prose(3, 80)), (4, item[:half - 25]), (4, item[half + 25:])]
+    docs = spark.createDataFrame([(None, item), (3, "So: " + item), *clean], "doc_id long, text string")
+    left = without_benchmark(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in left} == set(clean) and len(left) == len(clean)
