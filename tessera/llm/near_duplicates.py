@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``n_shingles``, ``component_id`` (smallest doc_id that links reach) and ``keep``, which is true for one document of
     each component.  Texts shorter than a shingle count as one shingle.
     Null, empty and blank texts have none, link with nothing and are kept.
-    Rows repeated whole get equal answers.
+    Rows repeated whole get equal answers.  A document without an id is kept
+    only if its component has none with one.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     slim = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
@@ -194,17 +195,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = scratch.save(read.drop("first"))
     # One column, so that all uses need the same columns and share one shuffle.
     sets = read.where("n_shingles > 0 and set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "n_shingles", "first")).alias("set"))
+        F.min(F.struct("doc_id", "text_id", "n_shingles", "first")).alias("set"))
     likely = scratch.save(_with_partners(sets, percent))
     scratch.drop(read)
     for _ in range(2):  # sets that only met sets which have left
         before, likely = likely, scratch.save(_with_partners(likely, percent))
         scratch.drop(before)
     # A table of ids alone is often small enough for Spark to leave the texts where they are.
-    chosen = scratch.save(likely.select("set_id", "set.doc_id"))
+    chosen = scratch.save(likely.select("set_id", "set.doc_id", "set.text_id"))
     scratch.drop(likely)
     whole = scratch.save(
-        slim.join(chosen.select("doc_id"), "doc_id", "left_semi")
+        slim.alias("d").join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.text_id = c.text_id"), "left_semi")
         .mapInArrow(_read_whole_sets(shingle_words), "set_id long, shingles array<long>")
         .join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     prefixes = scratch.save(_prefixes(whole, percent))
@@ -223,9 +224,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     named = (rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))))
     first = named.where("component is not null").groupBy("component").agg(
-        F.min(F.struct("doc_id", "set_id")).alias("chosen"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_id")).alias("chosen"))
     return named.join(first, "component", "left").select(
         "doc_id", "text_id", "n_shingles", F.coalesce("chosen.doc_id", "doc_id").alias("component_id"),
         F.when(F.col("chosen").isNull(), True).otherwise(
-            F.col("chosen.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("chosen.set_id") == F.col("set_id")))
+            F.col("chosen.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("chosen.text_id") == F.col("text_id")))
         .alias("keep"))

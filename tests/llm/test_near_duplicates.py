@@ -63,3 +63,11 @@ def test_repeated_ids_nulls_and_empty_table(spark):
     nameless = documents(spark, [prose(1, 40)]).selectExpr("cast(null as long) doc_id", "text")
     assert [tuple(r) for r in N.near_duplicates(nameless).drop("text_id").collect()] == [(None, 36, None, True)]
     assert N.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_texts_under_a_null_id_link_like_others(spark):
+    text = prose(1, 200)
+    rows = [(None, text), (5, text), (6, text + " end"), (None, text + " last"), (7, prose(2, 50)), (7, "start " + text)]
+    got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 5), (0, 5), (5, 5), (6, 5), (7, 5), (7, 7)]
+    assert sorted(r.doc_id for r in got if r.keep) == [5, 7]
