@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run, without_benchmark
+from corpus_pipeline import STAGES, run, with_language, without_benchmark
 from tests.llm.helpers import documents, prose
 
 
@@ -34,3 +34,13 @@ def test_a_leak_takes_no_other_text_of_its_id_along(spark, scratch_dir):
     docs = spark.createDataFrame([(None, item), (3, "So: " + item), *clean], "doc_id long, text string")
     left = without_benchmark(spark, docs, scratch_dir).collect()
     assert {tuple(r) for r in left} == set(clean) and len(left) == len(clean)
+
+
+def test_the_network_decides_on_language(spark, scratch_dir):
+    """Made-up languages of three letters each; the last text is in all of them."""
+    words = {"aa": "abc bca cab ", "dd": "def efd fde ", "gg": "ghi hig igh ", "kk": "klm lmk mkl "}
+    rows = [(10 * i + k, w * (8 + k), lang) for i, (lang, w) in enumerate(words.items()) for k in range(4)]
+    rows += [(90, words["gg"] * 20, None), (91, "".join(w * 16 for w in words.values()), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id: r.lang for r in with_language(spark, docs, scratch_dir).collect()}
+    assert left == {i: lang for i, _, lang in rows[:-2]} | {90: "gg"}
