@@ -6,6 +6,7 @@ whole of them.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,10 @@ from tessera.llm.neighbors import nearest_neighbors
 from tessera.llm.ngram_model import score_texts
 from tessera.llm.repeated_passages import cut_repeated_passages
 from tessera.llm.scratch import share_package
+from tessera.llm.secrets import RULES, find_secrets, spans_text
 from tessera.llm.token_counts import count_section_tokens
 from tessera.llm.url_rules import PAGE_RULES, judge_urls, site_rule
+from tessera.llm.vector_codes import compress_vectors, with_label_error
 from tessera.sources import tables
 
 #: Sites to keep or leave out; the longest that fits a URL decides.
@@ -103,3 +106,19 @@ def section_token_counts(spark: SparkSession, data_dir: str, rank_file: str | No
     """Tokens of every line of every document; the vocabulary is by default one from the folder TOKENIZER_DIR."""
     rank_file = rank_file or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return count_section_tokens(read_table(spark, data_dir, "documents"), rank_file)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte code of every vector and what it loses, with a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return with_label_error(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                                          F.lit(digest).alias("codebooks_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with a digest of what the rules find."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("by_rule", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{kind}") for i, (kind, *_) in enumerate(RULES)]
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("by_rule")), 256).alias("base_sha256"),
+                        spans_text(F.array_sort(F.concat("by_rule", "by_model"))).alias("spans"))
