@@ -3,11 +3,13 @@
 A rectangle ("box") has its bottom-left corner at ``(x, y)`` and reaches
 ``x + width`` and ``y + height``; it covers a point when the point lies
 inside or on its edges.  Spark has no range join, and a plain non-equi join
-becomes a nested loop, so the point-in-box join is planned as an equi-join on
-grid cells: every box is expanded to the cells it overlaps, every point has
-exactly one cell, and an exact filter on the joined pairs keeps the covered
-points.  Because a point lies in one cell, each (box, point) pair is found
-once and no de-duplication is needed.
+becomes a nested loop, so the point-in-box join is planned as equi-joins on
+the cells of a grid with several levels.  Cells of a level are ``LEVEL_STEP``
+times as wide as those of the level below, and each box belongs to the level
+that suits its longer side, so that it overlaps at most 25 cells however large
+it is.  On each level that has boxes every point lies in one cell, and an
+exact filter keeps the covered points; each (box, point) pair is found once
+and no de-duplication is needed.
 
 Repeated input rows are collapsed before the join into one row with a
 multiplicity, so a point stored a million times costs one join row, and the
@@ -19,11 +21,14 @@ points, which bounds the work per join key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Width of the finest cells, and of each further level's in those of the one before.
 DEFAULT_CELL = 32
+LEVEL_STEP = 16
 #: Copies of one (box, point) pair that are made at once.
 COPY_STEP = 1 << 16
 
@@ -87,41 +92,68 @@ def _cell(v: Column, size: int) -> Column:
     return F.floor(v / F.lit(size)).cast("bigint")
 
 
+def _level(cell_size: int) -> Column:
+    """The lowest level on which the box is less than four cells wide and high."""
+    side = F.greatest("width", "height") + 1
+    return F.greatest(F.lit(0), F.ceil(F.log(float(LEVEL_STEP), side / (4 * cell_size)))).cast("int")
+
+
+def box_cells(boxes: DataFrame, level: int, cell_size: int = DEFAULT_CELL) -> DataFrame:
+    """One row for each distinct box of a level and each cell ``(cx, cy)`` of that level it overlaps."""
+    size = cell_size * LEVEL_STEP ** level
+    return (boxes.where(_level(cell_size) == level)
+            .select("rect_id", "bmult", F.col("x").alias("bx"), F.col("y").alias("by"),
+                    (F.col("x") + F.col("width")).alias("bx2"), (F.col("y") + F.col("height")).alias("by2"))
+            .select("*", F.explode(F.sequence(_cell(F.col("bx"), size), _cell(F.col("bx2"), size))).alias("cx"))
+            .select("*", F.explode(F.sequence(_cell(F.col("by"), size), _cell(F.col("by2"), size))).alias("cy")))
+
+
+def levels_in_use(boxes: DataFrame, cell_size: int = DEFAULT_CELL) -> list[int]:
+    """Levels that have boxes; side lengths are 64-bit numbers, so there are 16 at most."""
+    usable = boxes.where((F.col("height") >= 0) & (F.col("width") >= 0))
+    return sorted(r["level"] for r in usable.select(_level(cell_size).alias("level")).distinct().collect())
+
+
+def _covered(points: DataFrame, boxes: DataFrame, levels: list[int], cell_size: int) -> DataFrame:
+    """``covered_pairs`` of collapsed points and boxes, one join for each level."""
+    inside = F.col("x").between(F.col("bx"), F.col("bx2")) & F.col("y").between(F.col("by"), F.col("by2"))
+    def on(level: int) -> DataFrame:
+        size = cell_size * LEVEL_STEP ** level
+        placed = points.select("x", "y", "pmult", _cell(F.col("x"), size).alias("cx"), _cell(F.col("y"), size).alias("cy"))
+        return (box_cells(boxes, level, cell_size).join(placed, ["cx", "cy"]).filter(inside)
+                .select("rect_id", "bmult", "x", "y", "pmult"))
+    return reduce(DataFrame.union, map(on, levels or [0]))
+
+
 def covered_pairs(points: DataFrame, boxes: DataFrame, cell_size: int = DEFAULT_CELL) -> DataFrame:
     """``(rect_id, bmult, x, y, pmult)`` for each distinct box and covered distinct point."""
-    pts = collapse_points(points).select(
-        "x", "y", "pmult", _cell(F.col("x"), cell_size).alias("cx"), _cell(F.col("y"), cell_size).alias("cy"))
-    bx = collapse_boxes(boxes).select(
-        "rect_id", "bmult",
-        F.col("x").alias("bx"), F.col("y").alias("by"),
-        (F.col("x") + F.col("width")).alias("bx2"), (F.col("y") + F.col("height")).alias("by2"))
-    cells = bx.select(
-        "*",
-        F.explode(F.sequence(_cell(F.col("bx"), cell_size), _cell(F.col("bx2"), cell_size))).alias("cx")
-    ).select(
-        "*",
-        F.explode(F.sequence(_cell(F.col("by"), cell_size), _cell(F.col("by2"), cell_size))).alias("cy"))
-    joined = cells.join(pts, ["cx", "cy"], "inner")
-    inside = (F.col("x").between(F.col("bx"), F.col("bx2"))
-              & F.col("y").between(F.col("by"), F.col("by2")))
-    return joined.filter(inside).select("rect_id", "bmult", "x", "y", "pmult")
+    return _covered(collapse_points(points), collapse_boxes(boxes), levels_in_use(boxes, cell_size), cell_size)
 
 
 def spatial_join(points: DataFrame, boxes: DataFrame, cell_size: int = DEFAULT_CELL,
                  copy_step: int = COPY_STEP) -> DataFrame:
     """``(rect_id, x, y)`` for every box row and point row the box covers.
 
-    Copies of a pair are made ``copy_step`` at a time, so a point that is
-    stored very often takes no more memory than others.
+    Copies of a pair are made ``copy_step`` at a time.  Where a point or a
+    box is repeated so often that one pair may need more than that, the steps
+    are dealt out over tasks first; all other pairs are copied where the join
+    finds them.
     """
-    pairs = covered_pairs(points, boxes, cell_size)
-    copies = F.col("bmult") * F.col("pmult")
+    pts, bx, levels = collapse_points(points), collapse_boxes(boxes), levels_in_use(boxes, cell_size)
+    few = int(copy_step ** 0.5)
     step = F.lit(copy_step).cast("bigint")
-    steps = pairs.select("rect_id", "x", "y", copies.alias("copies"),
-                         F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1, step)).alias("done"))
-    return (steps.select("rect_id", "x", "y", F.explode(F.sequence(
-                F.lit(1).cast("bigint"), F.least(step, F.col("copies") - F.col("done")))))
-                 .select("rect_id", "x", "y"))
+    copies = F.col("bmult") * F.col("pmult")
+    once = _covered(pts.where(F.col("pmult") <= few), bx.where(F.col("bmult") <= few), levels, cell_size).select(
+        "rect_id", "x", "y", copies.alias("copies"))
+    often = _covered(pts.where(F.col("pmult") > few), bx, levels, cell_size).union(
+        _covered(pts.where(F.col("pmult") <= few), bx.where(F.col("bmult") > few), levels, cell_size))
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = (often.select("rect_id", "x", "y", copies.alias("copies"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1, step)).alias("done"))
+             .repartition(tasks, "rect_id", "x", "y", "done")
+             .select("rect_id", "x", "y", F.least(step, F.col("copies") - F.col("done")).alias("copies")))
+    return (once.union(steps).select("rect_id", "x", "y", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))))
+            .select("rect_id", "x", "y"))
 
 
 def spatial_join_window(points: DataFrame, boxes: DataFrame, window: Window,

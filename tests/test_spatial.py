@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import grid as G
 from tessera.operators import outliers as O
@@ -49,6 +50,28 @@ def test_join_does_not_depend_on_cell_size(spark, mid_dir, cell):
     assert S.spatial_join(pts, boxes, cell).count() == S.spatial_join(pts, boxes).count()
 
 
+def test_boxes_of_any_size_overlap_few_cells(spark):
+    sides = [0, 1, 127, 128, 129, 2047, 2048, 10_000, 10**6, 10**12]
+    rows = [(f"R{w}_{h}", -7, 5, h, w) for w in sides for h in sides]
+    boxes = S.collapse_boxes(_boxes(spark, rows))
+    levels = S.levels_in_use(boxes)
+    cells = [r for level in levels for r in S.box_cells(boxes, level).groupBy("rect_id").count().collect()]
+    assert len(cells) == len(rows) and max(r["count"] for r in cells) <= 25 and len(levels) <= 16
+    pts = _pts(spark, [(x - 7, y + 5) for x in (-1, *sides) for y in (-1, *sides)])
+    got = {r.rect_id: r.num_points for r in S.boxes_point_counts(pts, _boxes(spark, rows)).collect()}
+    assert got == {r[0]: sum(x <= r[4] for x in sides) * sum(y <= r[3] for y in sides) for r in rows}
+
+
+def test_copies_of_hot_rows_are_spread_over_tasks(spark):
+    pts = _pts(spark, [(1, 1)] * 900 + [(2, 2)])
+    boxes = _boxes(spark, [("R1", 0, 0, 5, 5), ("R2", 2, 2, 1, 1)] + [("R3", 2, 2, 0, 0)] * 700)
+    made = S.spatial_join(pts, boxes, copy_step=50).withColumn("task", F.spark_partition_id())
+    tasks = {r.rect_id: (r.n, r.tasks) for r in made.groupBy("rect_id").agg(
+        F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()}
+    assert {k: n for k, (n, _) in tasks.items()} == {"R1": 901, "R2": 1, "R3": 700}
+    assert tasks["R1"][1] > 3 and tasks["R3"][1] > 3
+
+
 def test_outlier_edge_cases(spark):
     two = _pts(spark, [(0, 0), (3, 4)])
     assert O.distance_outliers(two, r=5, k=1).count() == 2
