@@ -1,10 +1,10 @@
 """Whole jobs from text files to reports.
 
-The files arrive as a table with one row per file, ``file_name`` and
-``content``: an exported table of that form, or a folder read by
-``sources.text_files.read_whole_files``.  Each ``*_of`` function takes such a
-table; the functions of ``(spark, data_dir)`` run them over the tables
-``export_files``, ``link_files`` and ``airfield_files``.
+Each job starts from a folder or from a table.  The ``*_of_folder`` functions
+read a folder of files, large ones by several tasks.  The ``*_of`` functions
+take a table with one row per file, ``file_name`` and ``content``; the
+functions of ``(spark, data_dir)`` run those over the tables ``export_files``,
+``link_files`` and ``airfield_files``.
 """
 
 from __future__ import annotations
@@ -17,13 +17,24 @@ from tessera.operators import reports as R
 from tessera.operators.records import flag_elevation_stats
 from tessera.plans.text import CUSTOMER_FILES, TRANSACTION_FILES
 from tessera.sources import sinks
-from tessera.sources.delimited import CUSTOMER_LINE, TRANSACTION_LINE, route_mixed
+from tessera.sources.delimited import CUSTOMER_LINE, TRANSACTION_LINE, read_mixed_directory, route_mixed
 from tessera.sources.json_records import parse_records
 from tessera.sources.tables import read_table
-from tessera.sources.text_files import edges_of_files, json_objects_of_files, lines_of_contents
+from tessera.sources.text_files import (edges_of_lines, json_objects_of_files, lines_of_contents, read_edges,
+                                        read_json_files)
+
+KINDS = {CUSTOMER_FILES: CUSTOMER_LINE, TRANSACTION_FILES: TRANSACTION_LINE}
 
 
 def customer_reports_of(files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    return _customer_reports(route_mixed(lines_of_contents(files), KINDS), out_dir)
+
+
+def customer_reports_of_folder(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    return _customer_reports(read_mixed_directory(spark, path, KINDS), out_dir)
+
+
+def _customer_reports(routed: dict[str, tuple[DataFrame, DataFrame]], out_dir: str | None) -> DataFrame:
     """The country report and the age and gender report in one table.
 
     The file name alone decides whether a file holds customers or
@@ -32,8 +43,6 @@ def customer_reports_of(files: DataFrame, out_dir: str | None = None) -> DataFra
     as comma-separated lines, the totals per customer as key and value lines,
     and lines that fit no schema as a quarantine table.
     """
-    routed = route_mixed(lines_of_contents(files),
-                         {CUSTOMER_FILES: CUSTOMER_LINE, TRANSACTION_FILES: TRANSACTION_LINE})
     (customers, bad_customers), (tx, bad_tx) = routed[CUSTOMER_FILES], routed[TRANSACTION_FILES]
     current = (customers.groupBy("cust_id")
                .agg(F.max(F.struct("file_name", "line_no", "name", "age", "gender", "country_code")).alias("last"))
@@ -49,20 +58,36 @@ def customer_reports_of(files: DataFrame, out_dir: str | None = None) -> DataFra
 
 
 def link_ranking_of(files: DataFrame, iterations: int = 50, k: int = 100, out_dir: str | None = None) -> DataFrame:
+    return _link_ranking(edges_of_lines(lines_of_contents(files)), iterations, k, out_dir)
+
+
+def link_ranking_of_folder(spark: SparkSession, path: str, iterations: int = 50, k: int = 100,
+                           out_dir: str | None = None) -> DataFrame:
+    return _link_ranking(read_edges(spark, path, "\t", header=True), iterations, k, out_dir)
+
+
+def _link_ranking(links: DataFrame, iterations: int, k: int, out_dir: str | None) -> DataFrame:
     """The ``k`` highest-ranked nodes after undamped rounds over edge-list files with headers."""
-    top = Gr.top_ranked_nodes(Gr.pagerank_undamped(edges_of_files(files), iterations), k)
+    top = Gr.top_ranked_nodes(Gr.pagerank_undamped(links, iterations), k)
     if out_dir:
         sinks.write_delimited(top.select("node", "rank"), out_dir)
     return top
 
 
 def airfield_report_of(files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    return _airfield_report(*json_objects_of_files(files), out_dir)
+
+
+def airfield_report_of_folder(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    return _airfield_report(*read_json_files(spark, path), out_dir)
+
+
+def _airfield_report(objects: DataFrame, cut_off: DataFrame, out_dir: str | None) -> DataFrame:
     """Records, highest and lowest elevation per flag, from pretty-printed JSON files.
 
     With ``out_dir``, the report is also written as tab-separated lines, and
     invalid and cut-off objects as a quarantine table of file name and text.
     """
-    objects, cut_off = json_objects_of_files(files)
     records, invalid = parse_records(objects, keep=("file_name", "body"))
     result = flag_elevation_stats(records)
     if out_dir:

@@ -150,7 +150,11 @@ def read_delimited(spark, path: str, schema: LineSchema, on_bad: str = "fail",
 
 
 def read_mixed_directory(spark, path: str, routes: dict[str, LineSchema]) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """One folder of several kinds of files, split by file-name prefix into typed tables."""
-    from tessera.sources.text_files import read_lines
+    """One folder of several kinds of files, split by file-name prefix into typed tables.
+
+    Each table reads only its own files, large ones in several tasks;
+    ``line_no`` orders the lines of a file (see ``read_placed_lines``).
+    """
+    from tessera.sources.text_files import read_placed_lines
 
-    return route_mixed(read_lines(spark, path), routes, keep=("file_name",))
+    return {prefix: split_valid(read_placed_lines(spark, path, prefix), schema) for prefix, schema in routes.items()}

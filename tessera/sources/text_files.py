@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,19 +24,48 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                      F.col("value").alias("line"))
 
 
-def read_edges(spark: SparkSession, path: str, sep: str = r"\s+", header: bool = False) -> DataFrame:
-    """Edge list to ``(src, dst)`` strings.
+def read_placed_lines(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """Lines of the files whose name starts with ``prefix``, each with its place.
+
+    Returns ``(file_name, line_no, line)`` like an exported table of lines.
+    A large file is read by several tasks, so ``line_no`` isn't a number but
+    ``(start, row)``: where the task's part of the file starts and the row
+    in it.  Within a file it orders lines as they stand there.  Lines end with a line
+    feed and may keep a carriage return.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), "value")
+    # The filter comes first: once rows are numbered, Spark can't use it to pass over files.
+    return lines.filter(F.col("file_name").startswith(prefix)).select(
+        "file_name", F.struct("start", F.monotonically_increasing_id().alias("row")).alias("line_no"), F.col("value").alias("line"))
+
+
+def edges_of_lines(lines: DataFrame, sep: str = "\t", header: bool = True) -> DataFrame:
+    """``(src, dst)`` from ``(file_name, line_no, line)`` of edge-list files.
 
-    With ``header`` the first line is taken as a header and every line equal
-    to it is dropped, wherever it occurs.
+    With ``header``, the first line of each file is its header; lines of the
+    same file with the same first two fields are dropped wherever they occur.
+    So are lines that lack a source or a target.  Headers are looked up by
+    file and fields together, so the lines of a large file stay spread out.
     """
-    lines = spark.read.text(path)
+    parts = F.split(F.regexp_replace("line", "\r\\z", ""), sep)
+    edge = [F.coalesce(F.get(parts, i), F.lit("")).alias(name) for i, name in enumerate(("src", "dst"))]
+    edges = lines.select("file_name", *edge).filter("src <> '' and dst <> ''")
     if header:
-        first = lines.limit(1).withColumnRenamed("value", "_header")
-        lines = lines.join(F.broadcast(first), lines["value"] == first["_header"], "left_anti")
-    parts = F.split(F.trim(F.col("value")), sep)
-    return (lines.filter(F.trim("value") != "")
-                 .select(parts[0].alias("src"), F.get(parts, 1).alias("dst")))
+        start = "line_no.start = 0" if isinstance(lines.schema["line_no"].dataType, T.StructType) else "line_no = 1"
+        first = (lines.filter(start).groupBy("file_name").agg(F.min_by("line", "line_no").alias("line"))
+                 .select("file_name", *edge))
+        edges = edges.join(first, ["file_name", "src", "dst"], "left_anti")
+    return edges.select("src", "dst")
+
+
+def read_edges(spark: SparkSession, path: str, sep: str = r"\s+", header: bool = False) -> DataFrame:
+    """Edge lists to ``(src, dst)`` strings; with ``header`` each file starts with a header of its own.
+
+    See ``edges_of_lines`` for the lines that are dropped.
+    """
+    lines = read_placed_lines(spark, path)
+    return edges_of_lines(lines.withColumn("line", F.trim("line")), sep, header)
 
 
 def read_centers(spark: SparkSession, path: str) -> DataFrame:
@@ -50,23 +85,45 @@ def center_lines(centers: DataFrame) -> DataFrame:
                                       F.col("y").cast("string")).alias("value"))
 
 
-def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Flat, pretty-printed JSON objects from large files, read in parallel.
-
-    Each file is cut at every ``}``, so every piece holds one object's text
-    after its opening brace and the split points of a large file can fall
-    anywhere.  Bare, comma-separated and array layouts all work.  Objects
-    must be flat with no braces inside strings.  An object that lacks its end is
-    passed over and costs no other object.
-    Returns ``(file_name, line_start, body)`` with ``line_start`` NULL.
+def read_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(objects, cut_off)``, both ``(file_name, body)``, from files of flat JSON objects.
+
+    The same as ``json_objects_of_files``, but a large file is read by
+    several tasks: it is cut at every ``{``, so a piece runs from behind one opening
+    brace to the next and the borders of the tasks' parts can fall anywhere.
+    Only the text before a file's first brace is a piece that nothing opens.
     """
-    pieces = spark.read.option("lineSep", "}").text(path)
-    # The last brace: text before it belongs to an object that was cut off.
-    body = F.concat(F.lit("{"), F.substring_index("value", "{", -1), F.lit("}"))
-    return (pieces.filter(F.col("value").contains("{"))
-                  .select(F.col("_metadata.file_name").alias("file_name"),
-                          F.lit(None).cast("bigint").alias("line_start"),
-                          body.alias("body")))
+    pieces = spark.read.option("lineSep", "{").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("piece"))
+
+    def mark_opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts, paths = batch["start"].to_numpy(), batch["path"]
+            first = np.ones(len(starts), bool)
+            first[1:] = (starts[1:] != starts[:-1]) | pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+            first[0] = (paths[0].as_py(), starts[0]) != before
+            before = paths[-1].as_py(), starts[-1]
+            yield pa.RecordBatch.from_arrays([batch["file_name"], batch["piece"], pa.array(~(first & (starts == 0)))],
+                                             names=["file_name", "piece", "opened"])
+
+    marked = pieces.mapInArrow(mark_opened, "file_name string, piece string, opened boolean")
+    whole = F.col("opened") & F.col("piece").contains("}")
+    objects = marked.filter(whole).select("file_name", F.concat(F.lit("{"), F.substring_index("piece", "}", 1), F.lit("}")).alias("body"))
+    # What a piece holds behind its object, or all of it if it has none.
+    text = F.concat(F.when(F.col("opened"), "{").otherwise(""), "piece")
+    outside = F.split(text, r"\}")
+    rest = F.when(whole, F.slice(outside, F.lit(2), F.size(outside))).otherwise(outside)
+    cut_off = marked.select("file_name", F.explode(rest).alias("body")).filter(F.col("body").rlike(r"[^\s,\[\]]"))
+    return objects, cut_off
+
+
+def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The objects of ``read_json_files`` as ``(file_name, line_start, body)`` with ``line_start`` NULL."""
+    return read_json_files(spark, path)[0].select("file_name", F.lit(None).cast("bigint").alias("line_start"), "body")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,23 +141,6 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
             .select("file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line"))
 
 
-def edges_of_files(files: DataFrame) -> DataFrame:
-    """``(src, dst)`` from whole edge-list files of tab-separated lines, each with a header line.
-
-    Lines of a file whose first two fields equal its header's are dropped
-    wherever they occur, and so are lines that lack a source or a target.
-    """
-    def ends(line: Column) -> Column:
-        parts = F.split(F.regexp_replace(line, "\\r\\z", ""), "\t")
-        return F.struct(F.get(parts, 0).alias("src"), F.get(parts, 1).alias("dst"))
-
-    lines = F.split("content", "\n")
-    return (files.select(ends(F.get(lines, 0)).alias("header"), F.explode(lines).alias("line"))
-            .select("header", ends(F.col("line")).alias("edge"))
-            .filter(~F.col("edge").eqNullSafe(F.col("header")) & (F.col("edge.src") != "") & (F.col("edge.dst") != ""))
-            .select("edge.src", "edge.dst"))
-
-
 def json_objects_of_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(objects, cut_off)``, both ``(file_name, body)``, from whole files of flat JSON objects.
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import random
 from decimal import Decimal
 
+import pytest
+
 from tessera.operators import documents, hierarchy, reports, spatial
 from tessera.plans import files
-from tessera.sources.text_files import edges_of_files, json_objects_of_files, read_whole_files
+from tessera.sources import text_files
+from tessera.sources.text_files import (edges_of_lines, json_objects_of_files, lines_of_contents, read_json_files,
+                                        read_placed_lines, read_whole_files)
 
 
 def rows(df):
@@ -36,7 +42,7 @@ def test_customer_reports_start_from_a_folder(spark, scratch_dir):
 def test_edges_drop_headers_and_incomplete_lines(spark):
     text = "from\tto\r\n1\t2\r\n\r\n1\t2\tx\r\nfrom\tto\tagain\r\n3\t\r\n4\r\n5\t5"
     table = spark.createDataFrame([("a", text), ("b", "h\n6\t7\n"), ("c", "")], "file_name string, content string")
-    assert rows(edges_of_files(table)) == [("1", "2"), ("1", "2"), ("5", "5"), ("6", "7")]
+    assert rows(edges_of_lines(lines_of_contents(table))) == [("1", "2"), ("1", "2"), ("5", "5"), ("6", "7")]
 
 
 def test_cut_off_objects_cost_no_others(spark):
@@ -48,6 +54,63 @@ def test_cut_off_objects_cost_no_others(spark):
     assert rows(files.airfield_report_of(table)) == [(1, 2, 5, -7), (9, 1, None, None)]
 
 
+@pytest.fixture()
+def small_parts(spark):
+    """Files are read in parts of 100 bytes, each by a task of its own."""
+    names = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "100"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def write_files(folder, texts):
+    os.makedirs(folder)
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(text)
+
+
+def test_customer_reports_read_a_large_file_in_parts(spark, scratch_dir, small_parts):
+    r = random.Random(4)
+    customers = "".join(f"{r.randrange(30)},N{i},{r.randrange(10, 71)},{r.choice(['Male', 'Female', 'x'])},{r.randrange(1, 5)},5{end}"
+                        for i in range(200) for end in [r.choice(["\n", "\r\n", ",bad\n"])])
+    bought = "".join(f"{i},{r.randrange(40)},{i}.50,1,d\n" for i in range(100))
+    write_files(f"{scratch_dir}/in", {"Customers_1.csv": customers, "Customers_2.csv": "3,Z,33,Male,9,1", "Transactions_1.csv": bought})
+    assert read_placed_lines(spark, f"{scratch_dir}/in", "Customers_1").select("line_no.start").distinct().count() > 10
+    whole = files.customer_reports_of(read_whole_files(spark, f"{scratch_dir}/in"), f"{scratch_dir}/a")
+    parts = files.customer_reports_of_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/b")
+    assert rows(parts) == rows(whole) and parts.count() > 5
+    lines = [rows(spark.read.parquet(f"{scratch_dir}/{x}/quarantine").select("file_name", "line")) for x in "ab"]
+    assert lines[0] == lines[1] != []
+
+
+def test_each_edge_file_has_its_own_header(spark, scratch_dir, small_parts):
+    links = "".join(f"{i}\t{i * 7 % 50}\n" + "from\tto\n" * (i % 9 == 0) for i in range(60))
+    write_files(f"{scratch_dir}/in", {"a": "from\tto\r\n" + links, "b": "1\t7\n1\t7\tx\n2\t3\n", "c": "h\n5\t5", "d": "", "e": "\n8\t9\n"})
+    got = rows(text_files.read_edges(spark, f"{scratch_dir}/in", "\t", header=True))
+    assert got == rows(edges_of_lines(lines_of_contents(read_whole_files(spark, f"{scratch_dir}/in"))))
+    assert got == sorted([(str(i), str(i * 7 % 50)) for i in range(60)] + [("2", "3"), ("5", "5"), ("8", "9")])
+
+
+def test_json_objects_cut_by_parts_of_a_file(spark, scratch_dir, small_parts):
+    thing = lambda i: f'{{"id": {i},\n "flags": {i % 3},\n "elevation": {i * 10}}}'
+    write_files(f"{scratch_dir}/in", {
+        "whole": "[" + ",\n".join(map(thing, range(50))) + "]", "begins_late": '"id": 1, "flags": 7}\n' + thing(1) + ' "flags": 8}',
+        "ends_early": thing(2) + '\n{"id": 9, "flags": 9', "inner": '{"flags": 5, ' + thing(3) + "}", "empty": "", "no_object": "\n[]\n",
+        "only_end": '"flags": 6}', "bare": "".join(map(thing, range(9)))})
+    objects, cut_off = read_json_files(spark, f"{scratch_dir}/in")
+    wanted, wanted_cut_off = json_objects_of_files(read_whole_files(spark, f"{scratch_dir}/in"))
+    assert rows(objects) == rows(wanted) and objects.count() == 62
+    strip = lambda df: sorted((name, body.strip(" ,\n")) for name, body in df.collect())
+    assert strip(cut_off) == strip(wanted_cut_off) and len(strip(cut_off)) == 5
+    report = files.airfield_report_of_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert [r[0] for r in rows(report)] == [0, 1, 2]
+    assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 5
+
+
 def test_audit_names_every_faulty_link(spark):
     up = spark.createDataFrame([("r", None), ("a", "r"), ("b", "a"), ("x", "y"), ("y", "x"), ("o", "gone"), ("p", "o")],
                                "id string, parent string")
