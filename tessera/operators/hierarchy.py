@@ -1,23 +1,19 @@
 """Walking category hierarchies stored as parent links or child lists.
 
-Upward walks use pointer doubling: after round ``k`` every node knows all of
-its ancestors up to ``2**k`` links away and the single ancestor exactly
-``2**k`` links away (a node has one parent).  Joining the second with the
-first yields every ancestor between ``2**k + 1`` and ``2**(k+1)`` links away,
-so a hierarchy of depth ``d`` takes about ``log2(d)`` rounds of joins, and
-each ancestor pair is produced once per round that can reach it.  Pairs
-already known are removed with an anti-join, which also makes walks that end
-in a loop stop: once a loop has been walked around, a round brings nothing
-new.  Every round is checkpointed in the shared checkpoint folder, so the
-plan stays short and a lost executor costs one round, not the whole walk.
-
-Walks along child lists, where a node may be listed under several parents,
-advance a frontier one level per round and keep the set of pairs found.
-A walk deeper than ``max_depth`` raises instead of looping.
+All walks share one method, which doubles its reach in every round.  Once all
+pairs up to ``n`` links apart are known with their distance, those exactly
+``n`` apart, followed by any known pair, give all pairs up to ``2 * n`` apart.
+A hierarchy of depth ``d`` so takes about ``log2(d)`` rounds of joins, also
+where a node has several parents or links form a loop; a round that finds
+nothing new ends the walk.  Every round is saved once in the shared checkpoint
+folder, so the plan stays short and a lost executor costs one round, not the
+whole walk.  A walk deeper than ``max_depth`` raises instead of going on.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,29 +38,25 @@ def parent_edges(parent_links: DataFrame) -> DataFrame:
             .select(F.col("id").alias("node"), "parent"))
 
 
-def ancestors_of_edges(edges: DataFrame, max_depth: int = 10_000) -> DataFrame:
-    """``(start, ancestor, level)`` over ``(node, parent)`` links, each node having one parent."""
-    jump = _cut(edges.select("node", F.col("parent").alias("target")))
-    pairs = _cut(edges.select(F.col("node").alias("start"), F.col("parent").alias("ancestor"),
-                              F.lit(1).alias("level")))
+def reachable(links: DataFrame, max_depth: int = 10_000) -> DataFrame:
+    """``(start, node, level)`` for all nodes that ``links (start, node)`` lead to, ``level`` being the fewest links.
+
+    Links must not repeat.  A node on a loop reaches itself.
+    """
+    pairs = _cut(links.select("start", "node", F.lit(1).alias("level")))
     span = 1
     while True:
-        reach = pairs.select(F.col("start").alias("target"), "ancestor", "level")
-        fresh = (jump.join(reach, "target")
-                     .select(F.col("node").alias("start"), "ancestor", (F.col("level") + span).alias("level"))
-                     .groupBy("start", "ancestor").agg(F.min("level").alias("level"))
-                     .join(pairs.select("start", "ancestor"), ["start", "ancestor"], "left_anti"))
-        fresh = _cut(fresh)
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("level").alias("deepest")).first()
-        if stats.n == 0:
-            break
-        if stats.deepest > max_depth:
-            raise DepthExceeded(f"an ancestor walk is deeper than {max_depth} levels")
-        pairs = _cut(pairs.unionByName(fresh))
-        twice = jump.select(F.col("node").alias("target"), F.col("target").alias("target2"))
-        jump = _cut(jump.join(twice, "target").select("node", F.col("target2").alias("target")))
+        first = pairs.filter(F.col("level") == span).select("start", F.col("node").alias("middle"))
+        second = pairs.select(F.col("start").alias("middle"), "node", "level")
+        fresh = _cut(first.join(second, "middle").groupBy("start", "node").agg((F.min("level") + span).alias("level"))
+                     .join(pairs.select("start", "node"), ["start", "node"], "left_anti"))
+        deepest = fresh.agg(F.max("level")).first()[0]
+        if deepest is None:
+            return pairs
+        if deepest > max_depth:
+            raise DepthExceeded(f"a walk is deeper than {max_depth} levels")
+        pairs = pairs.union(fresh)
         span *= 2
-    return pairs.select("start", "ancestor", F.col("level").cast("int").alias("level"))
 
 
 def ancestors(parent_links: DataFrame, max_depth: int = 10_000, starts: DataFrame | None = None) -> DataFrame:
@@ -75,8 +67,8 @@ def ancestors(parent_links: DataFrame, max_depth: int = 10_000, starts: DataFram
     its own ancestor.  ``starts`` (a one-column table of ids) keeps only
     those start nodes; the doubling itself needs every node's links.
     """
-    pairs = ancestors_of_edges(parent_edges(parent_links), max_depth)
-    return _only(pairs, "start", starts)
+    pairs = reachable(parent_edges(parent_links).select(F.col("node").alias("start"), F.col("parent").alias("node")), max_depth)
+    return _only(pairs.withColumnRenamed("node", "ancestor"), "start", starts)
 
 
 def _only(df: DataFrame, col: str, ids: DataFrame | None) -> DataFrame:
@@ -88,38 +80,34 @@ def _only(df: DataFrame, col: str, ids: DataFrame | None) -> DataFrame:
 def depth_below_top(parent_links: DataFrame, max_depth: int = 10_000) -> DataFrame:
     """``(node, top, depth)``: the node at the top of each node's chain and the links to it.
 
-    Pointer jumping: every node points at a node further up and adds that
-    node's distance to its own each round, so a chain of depth ``d`` needs
-    about ``log2(d)`` rounds over ``n`` rows.  The top of a chain is a root
-    (NULL parent) or a row whose parent has no row.  Nodes that lead into a
-    loop never reach a top and are left out; the walk stops after a round in
-    which no further node reached its top, which in a chain of links cannot
-    happen while any node is still on its way.
+    The top of a chain is a root (NULL parent) or a row whose parent has no
+    row.  Every node points at a node further up, at first its parent, and
+    each round takes over that node's own pointer, so a chain of depth ``d``
+    needs about ``log2(d)`` rounds.  A pointer tells whether it has reached a top;
+    such nodes are finished and leave the joins, so a top with very many nodes below is
+    never joined on after the start.  Nodes that lead into a loop never reach a top and
+    are left out: the walk ends with a round that finishes no node, which
+    in a chain of links cannot happen while any node is still on its way.
     """
     edges = parent_edges(parent_links)
-    nodes = parent_links.select(F.col("id").alias("node"))
-    state = _cut(nodes.join(edges, "node", "left").select(
-        "node", F.col("parent").alias("ptr"),
-        F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("depth"),
-        F.col("parent").isNull().alias("done")))
-    finished = state.filter("done").count()
+    below = edges.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
+    active = _cut(edges.join(below, "parent", "left").select(
+        "node", F.col("parent").alias("top"), F.lit(1).cast("bigint").alias("depth"), F.col("has_parent").isNull().alias("done")))
+    every, finished = active, [active.filter("done")]
     while True:
-        ahead = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"),
-                             F.col("depth").alias("depth2"))
-        joined = state.join(ahead, "ptr", "left")
-        jump = F.col("ptr2").isNotNull()
-        state = _cut(joined.select(
-            "node",
-            F.when(jump, F.col("ptr2")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(jump, F.col("depth") + F.col("depth2")).otherwise(F.col("depth")).alias("depth"),
-            (F.col("done") | ~jump).alias("done")))
-        stats = state.agg(F.count_if("done").alias("n"), F.max(F.when(F.col("done"), F.col("depth"))).alias("deepest")).first()
-        if stats.deepest is not None and stats.deepest > max_depth:
-            raise DepthExceeded(f"a chain is deeper than {max_depth} levels")
-        if stats.n == finished:
+        ahead = every.select(F.col("node").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        active = _cut(active.filter("not done").join(ahead, "top").select(
+            "node", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done")))
+        deepest = active.filter("done").agg(F.max("depth")).first()[0]
+        if deepest is None:
             break
-        finished = stats.n
-    return state.filter("done").select("node", F.coalesce("ptr", "node").alias("top"), "depth")
+        if deepest > max_depth:
+            raise DepthExceeded(f"a chain is deeper than {max_depth} levels")
+        finished.append(active.filter("done"))
+        every = reduce(DataFrame.union, finished, active.filter("not done"))
+    tops = parent_links.join(edges.select(F.col("node").alias("id")), "id", "left_anti")
+    return reduce(DataFrame.union, [part.drop("done") for part in finished],
+                  tops.select(F.col("id").alias("node"), F.col("id").alias("top"), F.lit(0).cast("bigint").alias("depth")))
 
 
 def tree_height(parent_links: DataFrame, max_depth: int = 10_000, roots: DataFrame | None = None) -> DataFrame:
@@ -153,40 +141,12 @@ def descendants(child_lists: DataFrame, max_depth: int = 10_000, starts: DataFra
     """``(start, descendant)`` for every row and every row below it.
 
     Listed ids without a row are skipped; the start itself is never listed;
-    several paths to the same node give one row.  When every child is listed
-    by one parent only, the lists are a parent-link hierarchy and the walk is
-    the inverse of the doubling ancestor walk; otherwise a frontier walk
-    with a set of found pairs handles the shared children.  ``starts`` keeps only those start ids.
+    several paths to the same node give one row, and children may be shared
+    between parents.  ``starts`` keeps only those start ids.
     """
-    return _only(_all_descendants(child_lists, max_depth), "start", starts)
-
-
-def _all_descendants(child_lists: DataFrame, max_depth: int) -> DataFrame:
-    links = child_edges(child_lists)
-    shared = links.groupBy("child").count().filter(F.col("count") > 1)
-    if shared.isEmpty():
-        up = ancestors_of_edges(links.select(F.col("child").alias("node"), "parent"), max_depth)
-        return (up.filter(F.col("start") != F.col("ancestor"))
-                  .select(F.col("ancestor").alias("start"), F.col("start").alias("descendant")))
-    return _descendants_by_frontier(links, child_lists, max_depth)
-
-
-def _descendants_by_frontier(links: DataFrame, child_lists: DataFrame, max_depth: int) -> DataFrame:
-    edges = links.select(F.col("parent").alias("node"), "child")
-    seen = child_lists.select(F.col("id").alias("start"), F.col("id").alias("node"))
-    frontier = seen
-    level = 0
-    while True:
-        nxt = _cut(frontier.join(edges, "node").select("start", F.col("child").alias("node"))
-                   .distinct().join(seen, ["start", "node"], "left_anti"))
-        level += 1
-        if nxt.isEmpty():
-            break
-        if level > max_depth:
-            raise DepthExceeded(f"a descendant walk is deeper than {max_depth} levels")
-        seen = _cut(seen.unionByName(nxt))
-        frontier = nxt
-    return seen.filter(F.col("start") != F.col("node")).select("start", F.col("node").alias("descendant"))
+    pairs = reachable(child_edges(child_lists).select(F.col("parent").alias("start"), F.col("child").alias("node")), max_depth)
+    below = pairs.filter(F.col("start") != F.col("node")).select("start", F.col("node").alias("descendant"))
+    return _only(below, "start", starts)
 
 
 def audit_trees(parent_links: DataFrame, child_lists: DataFrame, max_depth: int = 10_000) -> DataFrame:

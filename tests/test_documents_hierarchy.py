@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -82,6 +83,29 @@ def test_loops_end_and_caps_raise(spark):
         H.descendants(deep, max_depth=5)
 
 
+def test_walks_take_few_rounds_also_with_shared_children(spark, monkeypatch):
+    r = random.Random(8)
+    children = {i: sorted({i + 1, *(r.randrange(i + 1, 66) for _ in range(i % 3))}) if i < 65 else [] for i in range(66)}
+    children[20] = [21, 10]
+    below = {}
+    for start in children:
+        seen, ahead = set(), [start]
+        while ahead:
+            ahead = [c for n in ahead for c in children[n] if c not in seen and not seen.add(c)]
+        below[start] = seen - {start}
+    rounds = []
+    cut = H._cut
+    monkeypatch.setattr(H, "_cut", lambda df: rounds.append(1) or cut(df))
+    lists = spark.createDataFrame([(str(i), [str(c) for c in cs]) for i, cs in children.items()], CHILD_LISTS)
+    assert {tuple(r) for r in H.descendants(lists).collect()} == {(str(a), str(b)) for a, bs in below.items() for b in bs}
+    assert len(rounds) <= 8
+    rounds.clear()
+    chain = _parents(spark, [("0", None), *[(str(i), str(i - 1)) for i in range(1, 65)], ("x", "y"), ("y", "x"), ("z", "gone"), ("zz", "z")])
+    depths = {r.node: (r.top, r.depth) for r in H.depth_below_top(chain).collect()}
+    assert depths == {str(i): ("0", i) for i in range(65)} | {"z": ("z", 0), "zz": ("z", 1)}
+    assert len(rounds) <= 8
+
+
 def test_sharing_lists_keep_null_names_first(spark):
     rows = [(1, ("A", "B"), None, None, ["FP", "x"], None, None),
             (2, None, None, None, ["FP"], None, None),
