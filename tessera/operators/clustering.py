@@ -11,14 +11,20 @@ Points are collapsed to distinct positions with a weight before the loop and
 kept in memory, so a round reads each distinct position once.  Sums of
 integer coordinates are exact, so the centers of a round do not depend on how
 the data is partitioned.
+
+Many centers are put into groups around some of them.  A point is compared
+with the heads of all groups and then only with the members of groups that
+reach near enough; both distances used here obey the triangle inequality,
+which makes that exact.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +32,8 @@ from pyspark.sql import functions as F
 from tessera.session import path_exists
 from tessera.sources.text_files import center_lines, read_centers
 
-
+#: From this many centers on they are put into groups.
+GROUPS_FROM = 64
 
 def collect_centers(centers: DataFrame, cols: Sequence[str]) -> list[tuple]:
     """The center rows, ordered by id; k-means keeps them on the driver between rounds."""
@@ -38,16 +45,53 @@ def _constant(rows: list[dict], schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>", {"allowNonNumericNumbers": "true"})
 
 
+def group_centers(positions: np.ndarray, distances: Callable[[np.ndarray, np.ndarray], np.ndarray]
+                  ) -> list[tuple[int, float, np.ndarray]]:
+    """About as many groups as each has members: ``(head, radius, members)`` by row of ``positions``.
+
+    Heads are far from each other, and every center joins its nearest head.
+    ``distances`` gives the distance of one position to each of many.
+    """
+    heads, nearest = [0], distances(positions[0], positions)
+    group = np.zeros(len(positions), int)
+    while len(heads) ** 2 < len(positions) and nearest.max() > 0:
+        heads.append(int(nearest.argmax()))
+        apart = distances(positions[heads[-1]], positions)
+        group[apart < nearest] = len(heads) - 1
+        nearest = np.minimum(apart, nearest)
+    return [(head, float(nearest[group == g].max()), np.flatnonzero(group == g)) for g, head in enumerate(heads)]
+
+
+def _nearest(centers: list[dict], schema: str, positions: np.ndarray, squared: Callable[[Column], Column],
+             distances: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
+    """Cluster id of the center with the smallest ``squared`` distance; ties to the lowest id."""
+    def best_of(rows: Column) -> Column:
+        return F.array_min(F.transform(rows, lambda c: F.struct(squared(c).alias("d"), c["cluster_id"].alias("cluster_id"))))["cluster_id"]
+
+    if len(centers) < GROUPS_FROM or not np.isfinite(positions).all():
+        return best_of(_constant(centers, schema))
+    groups = _constant([{"head": centers[head], "radius": radius, "members": [centers[i] for i in members]}
+                        for head, radius, members in group_centers(positions, distances)],
+                       f"head struct<{schema}>, radius double, members array<struct<{schema}>>")
+    scored = F.transform(groups, lambda g: F.struct(F.sqrt(squared(g["head"])).alias("d"), g["radius"].alias("radius"), g["members"].alias("members")))
+
+    def among(found: Column) -> Column:
+        # The nearest center is no farther than the nearest head; the factor allows for rounding.
+        least = F.array_min(F.transform(found, lambda g: g["d"]))
+        return F.transform(F.array(least), lambda most: best_of(F.flatten(F.transform(
+            F.filter(found, lambda g: g["d"] * (1 - 1e-9) <= (most + g["radius"]) * (1 + 1e-9)), lambda g: g["members"]))))[0]
+
+    return F.transform(F.array(scored), lambda found: among(found))[0]
+
+
 def nearest_center(centers: list[tuple], x: Column | None = None, y: Column | None = None) -> Column:
     """Cluster id of the nearest 2-D center; ties to the lowest id."""
     x = F.col("x") if x is None else x
     y = F.col("y") if y is None else y
-    every = _constant([{"cluster_id": c, "cx": float(cx), "cy": float(cy)} for c, cx, cy in centers],
-                      "cluster_id int, cx double, cy double")
-    scored = F.transform(every, lambda c: F.struct(
-        ((x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"])).alias("d"),
-        c["cluster_id"].alias("cluster_id")))
-    return F.array_min(scored)["cluster_id"]
+    return _nearest([{"cluster_id": c, "cx": float(cx), "cy": float(cy)} for c, cx, cy in centers],
+                    "cluster_id int, cx double, cy double", np.array([c[1:] for c in centers], float).reshape(-1, 2),
+                    lambda c: (x - c["cx"]) * (x - c["cx"]) + (y - c["cy"]) * (y - c["cy"]),
+                    lambda one, many: np.sqrt(((many - one) ** 2).sum(1)))
 
 
 def weighted_points(points: DataFrame) -> DataFrame:
@@ -166,13 +210,17 @@ def relative_distance(c: Column, v: Column) -> Column:
     return F.aggregate(F.zip_with(c, v, term), F.lit(0.0), lambda acc, t: acc + t)
 
 
+def relative_distances(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Square roots of the relative distance; these obey the triangle inequality."""
+    a, b = np.abs(one), np.abs(many)
+    total = a + b
+    return np.sqrt((np.divide(a - b, total, out=np.zeros_like(total), where=total > 0) ** 2).sum(1))
+
+
 def nearest_relative(centers: list[tuple], v: Column) -> Column:
     """Cluster id of the center at the smallest relative distance; ties to the lowest id."""
-    every = _constant([{"cluster_id": c, "f": [float(x) for x in f]} for c, f in centers],
-                      "cluster_id int, f array<double>")
-    scored = F.transform(every, lambda c: F.struct(
-        relative_distance(c["f"], v).alias("d"), c["cluster_id"].alias("cluster_id")))
-    return F.array_min(scored)["cluster_id"]
+    return _nearest([{"cluster_id": c, "f": [float(x) for x in f]} for c, f in centers], "cluster_id int, f array<double>",
+                    np.array([f for _, f in centers], float), lambda c: relative_distance(c["f"], v), relative_distances)
 
 
 def valid_vectors(vectors: DataFrame, dim: int) -> DataFrame:

@@ -159,3 +159,39 @@ def test_kmeans_refuses_rounds_of_another_run(spark, scratch_dir):
             C.kmeans(*other, save_dir=f"{scratch_dir}/k")
 
 
+
+
+def _mostly_skipped(positions, points, distances):
+    """Share of all comparisons that groups of centers leave."""
+    groups = C.group_centers(positions, distances)
+    assert sorted(i for _, _, members in groups for i in members) == list(range(len(positions)))
+    done = 0
+    for p in points:
+        apart = distances(p, positions[[head for head, _, _ in groups]])
+        done += len(groups) + sum(len(m) for d, (_, radius, m) in zip(apart, groups) if d - radius <= apart.min())
+    return done / len(points) / len(positions)
+
+
+def test_groups_of_many_centers_save_comparisons_and_keep_labels(spark):
+    r = np.random.default_rng(5)
+    centers = r.integers(0, 3000, (10_000, 2)).astype(float)
+    centers[1], centers[77] = centers[0], centers[76]
+    points = np.concatenate([r.integers(-50, 3050, (300, 2)), centers[:80].astype(int), [[10**6, -10**6]]])
+    given = spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centers)], "cluster_id int, x double, y double")
+    rows = spark.createDataFrame([tuple(map(int, p)) for p in points], POINTS)
+    got = {(r.x, r.y): r.cluster_id for r in C.assign_clusters(rows, given).collect()}
+    assert got == {tuple(map(int, p)): int(((centers - p) ** 2).sum(1).argmin()) for p in points}
+    assert _mostly_skipped(centers, points[:300], lambda a, b: np.sqrt(((b - a) ** 2).sum(1))) < 0.15
+
+
+def test_groups_keep_labels_under_the_relative_distance(spark):
+    r = np.random.default_rng(6)
+    middles = r.normal(0, 50, (12, 8))
+    centers = middles[r.integers(0, 12, 400)] * r.uniform(0.9, 1.1, (400, 8))
+    centers[5], centers[6, 2] = 0, 0
+    vectors = np.concatenate([middles[r.integers(0, 12, 200)] * r.uniform(0.8, 1.2, (200, 8)), centers[:10], np.zeros((1, 8))])
+    final = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster_id int, features array<double>")
+    rows = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "id long, features array<double>")
+    got = {r.id: r.cluster_id for r in C.kmeans_relative_labels(rows, final).collect()}
+    assert got == {i: int(C.relative_distances(v, centers).argmin()) for i, v in enumerate(vectors)}
+    assert _mostly_skipped(centers, vectors[:200], C.relative_distances) < 0.3
