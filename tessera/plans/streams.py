@@ -44,6 +44,17 @@ def purchase_stream_customer_totals(spark: SparkSession, data_dir: str, source:
                       F.coalesce("total_sum", F.lit(0).cast("decimal(22,2)")).alias("total_sum"))
 
 
+def purchase_stream_current_totals(spark: SparkSession, data_dir: str, source: str | None = None,
+                                   files_per_batch: int = 1000) -> DataFrame:
+    """Purchase count and total per customer over current versions only, while rows are corrected later in the feed."""
+    source = source or table_path(data_dir, "purchases")
+    out, ck = _places(spark, "purchase_stream_current_totals", source)
+    feeds.run_sums(feeds.current_total_changes(feeds.stream_table(spark, source, PURCHASES, files_per_batch)), ["cust_id"], out, ck)
+    shape = (["cust_id"], ["num_trans", "total_sum"], "cust_id bigint, num_trans bigint, total_sum decimal(22,2)")
+    feeds.snapshot_if_due(spark, out, *shape, table=feeds.summed_table)
+    return feeds.summed_table(spark, out, *shape).filter(F.col("num_trans") > 0)
+
+
 def hourly_purchase_totals_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Purchase count and total per hour of logging time over the feed."""
     source = source or table_path(data_dir, "purchases")

@@ -14,11 +14,14 @@ as a snapshot every so many batches; a read then takes the newest snapshot
 and only the batches after it (partition pruning skips the rest).  Nothing is dropped for
 lateness: the running aggregates use no watermark, since their state grows
 with the number of keys (customers, words, hours), not with the rows.
+
+Where a later row can take back an earlier one, a batch writes what it adds to
+each key's sums instead, less what it takes back; ``summed_table`` adds these up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +35,19 @@ PURCHASE_COLUMNS = ("trans_id", "cust_id", "total", "num_items", "description",
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int = 1000) -> DataFrame:
     """A Parquet table as a stream; a folder of files or a single file.
 
+    A micro-batch reads ``files_per_batch`` files at most, so a job that
+    starts late, or anew, doesn't take the whole history at once.
+
     A single file is matched through a one-file pattern, since a file
     stream watches folders.
     """
     source = path.rstrip("/")
     if not is_directory(spark, source):
         source = source[:-1] + "[" + source[-1] + "]"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _changes_sink(out_dir: str):
@@ -93,9 +96,24 @@ def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def summed_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
+                 schema: str) -> DataFrame:
+    """The sum of all changes of every key: the latest snapshot plus later change batches."""
+    path = f"{out_dir}/changes"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(path)
+    snaps = _snapshots(spark, out_dir)
+    if snaps:
+        changes = changes.filter(F.col("batch") > snaps[-1]).select(*keys, *values).unionByName(
+            spark.read.parquet(f"{out_dir}/snapshot/upto={snaps[-1]}"))
+    return changes.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(schema)])
+
+
 def snapshot_if_due(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
-                    schema: str, every: int = 20) -> None:
-    """Write the current table as a snapshot once ``every`` batches follow the last one."""
+                    schema: str, every: int = 20, table: Callable[..., DataFrame] = current_table) -> None:
+    """Write the current table, as ``table`` reads it, as a snapshot once ``every`` batches follow the last one."""
     path = f"{out_dir}/changes"
     if not path_exists(spark, path):
         return
@@ -103,7 +121,7 @@ def snapshot_if_due(spark: SparkSession, out_dir: str, keys: Sequence[str], valu
     snaps = _snapshots(spark, out_dir)
     if last_batch is None or last_batch - (snaps[-1] if snaps else -1) < every:
         return
-    current = current_table(spark, out_dir, keys, values, schema)
+    current = table(spark, out_dir, keys, values, schema)
     target = f"{out_dir}/snapshot/upto={last_batch}"
     if not path_exists(spark, target):
         current.write.mode("errorifexists").parquet(target)
@@ -124,6 +142,41 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_trans"), F.sum("total").alias("total_sum")))
 
 
+def current_total_changes(purchases: DataFrame) -> DataFrame:
+    """What each batch changes in the count and total of customers' current purchases.
+
+    The current version of a ``trans_id`` is chosen as in
+    ``reports.latest_purchases``.  The state holds each transaction's
+    versions with the batch in which they came; a re-delivered row adds one
+    entry in each batch that repeats it.  The version that was current before
+    this batch is taken back from its customer, and the one that is current
+    now is added to its own.  Result: ``cust_id``, ``num_trans`` and
+    ``total_sum``, to be added up by customer.
+    """
+    version = F.struct("logged_at", "total", "num_items", "cust_id", "description")
+    # Within a batch, current_timestamp() is one value, and the same one if the batch is replayed.
+    seen = (purchases.select("trans_id", version.alias("version"), F.current_timestamp().alias("batch"))
+            .groupBy("trans_id").agg(F.collect_set(F.struct("version", "batch")).alias("seen")))
+    newest = lambda entries: F.array_max(F.transform(entries, lambda e: e["version"]))
+    ends = seen.select(newest(F.col("seen")).alias("now"),
+                       newest(F.filter("seen", lambda e: e["batch"] != F.current_timestamp())).alias("before"))
+    change = lambda v, sign: F.struct(F.col(v)["cust_id"].alias("cust_id"), F.lit(sign).cast("bigint").alias("num_trans"),
+                                      (F.coalesce(F.col(v)["total"], F.lit(0)) * sign).cast("decimal(22,2)").alias("total_sum"))
+    return (ends.filter(~F.col("now").eqNullSafe(F.col("before")))
+            .select(F.inline(F.array(change("now", 1), change("before", -1))))
+            .filter(F.col("cust_id").isNotNull()))
+
+
+def run_sums(changes: DataFrame, keys: Sequence[str], out_dir: str, checkpoint_dir: str) -> None:
+    """Write the changes of every batch, added up by key, until all available input is processed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(c).alias(c) for c in batch.columns if c not in keys]
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+
+    (changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def hourly_totals(purchases: DataFrame) -> DataFrame:
     """Running count and total per UTC hour of ``logged_at``; late rows count in their hour."""
     return (purchases.groupBy(F.window("logged_at", "1 hour").alias("w"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import streams as plans
+from tessera.sources.tables import PURCHASES
 from tests.oracle import assert_same_rows, reference_sql
 
 QUERIES = ["word_count_stream", "purchase_stream_customer_totals", "hourly_purchase_totals_stream",
-           "purchase_stream_dedup"]
+           "purchase_stream_dedup", "purchase_stream_current_totals"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -36,7 +40,7 @@ def _feed_file(folder, part, feed):
 
 
 @pytest.mark.parametrize("name", ["purchase_stream_customer_totals", "hourly_purchase_totals_stream",
-                                  "purchase_stream_dedup"])
+                                  "purchase_stream_dedup", "purchase_stream_current_totals"])
 def test_restart_neither_loses_nor_repeats(spark, mid_dir, scratch_dir, name):
     feed = _split_feed(spark, mid_dir, scratch_dir)
     job = getattr(plans, name)
@@ -50,6 +54,29 @@ def test_restart_neither_loses_nor_repeats(spark, mid_dir, scratch_dir, name):
     assert_same_rows(again, mid_dir, reference_sql(name))
 
 
+def test_corrections_take_back_earlier_versions(spark, scratch_dir):
+    day = lambda d: dt.datetime(2026, 1, d)
+    arrivals = [  # one file for each step, made up for this test: trans_id, cust_id, total, num_items, description, logged_at
+        [(1, 1, 10, 1, "a", day(1)), (2, 1, 20, 1, "a", day(1)), (3, 2, 5, 1, "a", day(9)), (4, 5, 1, 1, "a", day(1))],
+        [(1, 2, 11, 1, "a", day(2)), (1, 1, 10, 1, "a", day(1)), (3, 1, 99, 1, "late", day(3)), (4, None, 1, 1, "a", day(2))],
+        [(1, 2, 11, 1, "a", day(2)), (2, 1, None, 1, "a", day(2)), (1, 3, 12, 1, "a", day(2)), (None, 7, 3, 1, "a", day(1))],
+        [(1, 2, 11, 1, "b", day(2)), (2, 1, 20, 1, "a", day(1))]]
+    wanted = [{1: (2, 30), 2: (1, 5), 5: (1, 1)}, {1: (1, 20), 2: (2, 16)}, {1: (1, 0), 2: (1, 5), 3: (1, 12), 7: (1, 3)},
+              {1: (1, 0), 2: (1, 5), 3: (1, 12), 7: (1, 3)}]
+    for i, (rows, totals) in enumerate(zip(arrivals, wanted)):
+        table = spark.createDataFrame([(t, c, None if x is None else Decimal(x), *rest) for t, c, x, *rest in rows], PURCHASES)
+        table.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        got = plans.purchase_stream_current_totals(spark, "", source=f"{scratch_dir}/feed")
+        assert {r.cust_id: (r.num_trans, r.total_sum) for r in got.collect()} == totals, i
+
+
+def test_many_small_batches_and_snapshots_give_the_same_totals(spark, mid_dir, scratch_dir):
+    feed = f"{scratch_dir}/feed"
+    spark.read.parquet(f"{mid_dir}/purchases.parquet").repartition(24).write.parquet(feed)
+    got = plans.purchase_stream_current_totals(spark, mid_dir, source=feed, files_per_batch=1)
+    assert_same_rows(got, mid_dir, reference_sql("purchase_stream_current_totals"))
+
+
 def test_snapshot_keeps_the_current_table(spark, mid_dir, scratch_dir):
     from tessera.streaming import feeds
 
@@ -67,7 +94,6 @@ def test_snapshot_keeps_the_current_table(spark, mid_dir, scratch_dir):
 
 
 def test_bounded_dedup_matches_exact_within_its_bound(spark, mid_dir, scratch_dir):
-    from tessera.sources.tables import PURCHASES
     from tessera.streaming import feeds
 
     feed = f"{scratch_dir}/feed"
