@@ -43,6 +43,8 @@ LENGTH = 50
 _ANCHORS = (8, 24, LENGTH)
 #: Bytes of all texts for which there is one group.
 GROUP_BYTES = 3 << 20
+#: Parts of a group that are sorted one after another; temporary arrays take about fifty times the text of one.
+PARTS = 8
 #: Share of the documents in the sample, and how often it must hold a string or an anchor that counts as common.
 SAMPLE = 1 / 1024
 COMMON_STRING, COMMON_ANCHOR = 8, 32
@@ -301,30 +303,40 @@ def _deal(groups: int, common: Common):
             data, offsets = text_bytes(batch["text"])
             docs = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
             text, starts, ends, anchors = _pieces(data, offsets, docs, common, lookups)
-            group = ((anchors >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
+            share = ((anchors >> np.uint64(32)) * np.uint64(groups * PARTS) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(share, kind="stable")
+            group = share // PARTS
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
             rows = []
             for g in np.flatnonzero(np.diff(cuts)):
                 mine = order[cuts[g]: cuts[g + 1]]
-                rows.append((int(g), len(mine), *_pack(docs[text[mine]], starts[mine] - offsets[text[mine]],
+                rows.append((int(g), np.bincount(share[mine] % PARTS, minlength=PARTS), *_pack(docs[text[mine]], starts[mine] - offsets[text[mine]],
                                                        (ends - starts)[mine], _gather(data, starts[mine], ends[mine]))))
             group, pieces, block, size = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(pieces, pa.int64()), pa.array(block, pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(pieces, pa.list_(pa.int64())), pa.array(block, pa.binary()),
                                               pa.array(size, pa.int64())], ["group", "pieces", "block", "size"])
     return deal
 
 
 def _find(rows: pd.DataFrame) -> pd.DataFrame:
-    numbers, data = zip(*map(_unpack, rows["block"], rows["size"], rows["pieces"]))
-    docs, starts, sizes = np.concatenate(numbers, 1)
-    data, bounds = np.concatenate(data), np.concatenate([[0], np.cumsum(sizes)])
+    blocks = []
+    for block, size, pieces in zip(rows["block"], rows["size"], rows["pieces"]):
+        numbers, data = _unpack(block, size, pieces.sum())
+        cuts = np.concatenate([[0], np.cumsum(pieces)])
+        blocks.append((numbers, data, cuts, np.concatenate([[0], np.cumsum(numbers[2])])[cuts]))
+    lists = pd.concat([_find_in_part(blocks, k) for k in range(PARTS)]).groupby("doc_id", as_index=False).agg(list)
+    return lists.astype({"begin": object, "end": object, "held": object})
+
+
+def _find_in_part(blocks: list[tuple[np.ndarray, ...]], k: int) -> pd.DataFrame:
+    """Repeats among the pieces of part ``k`` of each block."""
+    docs, starts, sizes = np.concatenate([numbers[:, cuts[k]: cuts[k + 1]] for numbers, _, cuts, _ in blocks], 1)
+    data = np.concatenate([data[at[k]: at[k + 1]] for _, data, _, at in blocks])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
     piece, begin, end = _repeats(data, bounds, docs)
     # Texts that share an id are told apart by what a span holds.
     held = span_hashes(prefix_hashes(_BYTE[data]), bounds[piece] + begin, bounds[piece] + end).view(np.int64)
-    table = pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end, "held": held})
-    lists = table.groupby("doc_id", as_index=False).agg(list)
-    return lists.astype({"begin": object, "end": object, "held": object})
+    return pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end, "held": held})
 
 
 def _spans_of(sums: np.ndarray, begins: list, ends: list, held: list) -> tuple[np.ndarray, np.ndarray]:
@@ -391,7 +403,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     slim = docs.select("doc_id", "text")
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common = find_common(slim)
-    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1, common), "group int, pieces long, block binary, size long")
+    found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1, common), "group int, pieces array<long>, block binary, size long")
              .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>, held array<long>")
              .groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("begin", "end", "held")]))
     texts = slim.mapInArrow(_compress, "doc_id long, block binary, size long")
