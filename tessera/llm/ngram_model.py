@@ -32,7 +32,9 @@ from tessera.llm.scratch import Scratch
 from tessera.llm.text_arrays import mix, slices, word_hashes
 
 #: Tokens of all texts for which there is one group.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 1_500_000
+#: Runs of tokens that a group scores at once, about; temporary arrays take up to 200 bytes for each.
+SCORED_RUNS = 1 << 18
 #: A word is frequent if it makes more than one in so many tokens; there are fewer such words than this.
 FREQUENT = 50_000
 #: What ``room`` is for a word that isn't frequent, and the share of its count that a frequent one gets besides.
@@ -125,7 +127,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, most=1 << 23):
+    for batch in slices(batches, most=1 << 22):
         words, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
@@ -151,6 +153,11 @@ class _Frequent:
         return ROOM + ROOM_SHARE * self._of(self.halves, contexts.astype(np.uint64))
 
 
+def _pack_ids(ids: pa.Array) -> bytes:
+    """All ids, then a byte for each that tells whether it is null."""
+    return np.asarray(ids.fill_null(0)).astype(np.int64).tobytes() + np.asarray(ids.is_null()).tobytes()
+
+
 def _deal(groups: int, frequent: _Frequent):
     """Each slice's tokens by group: runs of one word, with context, text and times; and once its ids."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,33 +187,23 @@ def _deal(groups: int, frequent: _Frequent):
             rows.append((part % groups, *[None] * 5))
             columns = [pa.array([r[0] for r in rows], pa.int32()), pa.array([part] * len(rows), pa.int64()),
                        *[pa.array([r[k] for r in rows], pa.binary()) for k in range(1, 6)],
-                       pa.array([None] * (len(rows) - 1) + [batch["doc_id"].to_pylist()], pa.list_(pa.int64()))]
+                       pa.array([None] * (len(rows) - 1) + [_pack_ids(batch["doc_id"])], pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 columns, ["group", "part", "words", "runs", "contexts", "texts", "times", "ids"])
     return deal
 
 
-_SUMS = ["part", "text", "doc_id", "n_tokens", "n_known", "base", "logs"]
+#: Sums of a text, and as what they travel: one column after another, so that they compress well.
+_SUMS = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float64, "logs": np.float32}
+_FOUND = ["part", "texts", "sums", "ids"]
 
 
 def _score(total: int, vocabulary: int, frequent: _Frequent):
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        named = rows[rows["words"].isna()]
-        ids = pd.DataFrame({
-            "part": np.repeat(named["part"].to_numpy(), [len(x) for x in named["ids"]]),
-            "text": np.concatenate([np.arange(len(x)) for x in named["ids"]] + [np.empty(0, np.int64)]),
-            "doc_id": pd.array([None if x != x else int(x) for ids in named["ids"] for x in ids], "Int64")})
-        rows = rows[rows["words"].notna()]
-        if not len(rows):
-            return ids.reindex(columns=_SUMS)
-        words = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(r, np.uint32))
-                                for w, r in zip(rows["words"], rows["runs"])])
-        context = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["contexts"]])
-        times = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["times"]]).astype(np.int64)
-        sizes = [len(x) // 4 for x in rows["contexts"]]
-        text = np.concatenate([np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32)
-                               for x, n in zip(rows["texts"], sizes)]).astype(np.int64)
-        trains = np.where(text % 2 == 1, times, 0)
+    def score_words(words: np.ndarray, context: np.ndarray, times: np.ndarray, trains: np.ndarray) -> dict[str, np.ndarray]:
+        """What each run of tokens adds to its text's sums."""
+        if not len(words):
+            return {}
+        trains = np.where(trains, times, 0)
         held = np.unique(words)
         with tempfile.TemporaryDirectory() as folder:
             rank = np.searchsorted(held, words)
@@ -224,15 +221,55 @@ def _score(total: int, vocabulary: int, frequent: _Frequent):
         above = np.where(found, logs, np.log10(frequent.room_after(context) * smooth[rank]))
         count = counts[rank]
         below = np.where(words == _END, 0.0, np.log10(count + ROOM + ROOM_SHARE * frequent.count(words)))
+        return {"n_tokens": times, "n_known": times * (count > 0), "base": times * np.log10(count + 1), "logs": times * (above - below)}
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        named = [(part, None, None, ids) for part, ids in zip(rows["part"], rows["ids"]) if ids is not None]
+        rows = rows[rows["words"].notna()]
+        if not len(rows):
+            return pd.DataFrame(named, columns=_FOUND, dtype=object)
+        words = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(r, np.uint32))
+                                for w, r in zip(rows["words"], rows["runs"])])
+        context = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["contexts"]])
+        times = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["times"]])
+        sizes = [len(x) // 4 for x in rows["contexts"]]
+        text = np.concatenate([np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32)
+                               for x, n in zip(rows["texts"], sizes)]).astype(np.int64)
         part = np.repeat(np.arange(len(rows)), sizes)
         texts, to = np.unique((part << 32) | text // 2, return_inverse=True)
-        sums = {c: np.bincount(to, times * x, len(texts)) for c, x in (
-            ("n_tokens", 1.0), ("n_known", count > 0), ("base", np.log10(count + 1)), ("logs", above - below))}
-        table = pd.DataFrame({"part": rows["part"].to_numpy()[texts >> 32], "text": texts & 0xFFFFFFFF, **sums})
-        return pd.concat([table, ids]).reindex(columns=_SUMS)
+        trains = text % 2 == 1
+        del part, text
+        sums = {c: np.zeros(len(texts)) for c in _SUMS}
+        # All runs of a word are scored together.
+        parts = len(words) // SCORED_RUNS + 1
+        turn = ((mix(words) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.uint16)
+        for k in range(parts):
+            some = np.flatnonzero(turn == k)
+            for c, x in score_words(words[some], context[some], times[some].astype(np.int64), trains[some]).items():
+                sums[c] += np.bincount(to[some], x, len(texts))
+        cuts = np.searchsorted(texts >> 32, np.arange(len(rows) + 1))
+        numbers = (texts & 0xFFFFFFFF).astype(np.uint32)
+        pack = lambda a, b: b"".join(sums[c][a:b].astype(kind).tobytes() for c, kind in _SUMS.items())
+        table = [(part, numbers[a:b].tobytes(), pack(a, b), None) for part, a, b in zip(rows["part"], cuts, cuts[1:])]
+        return pd.DataFrame(table + named, columns=_FOUND, dtype=object)
     return score
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums of all texts of one slice, from what each group found for them."""
+    packed = next(x for x in rows["ids"] if x is not None)
+    n = len(packed) // 9
+    ids = pd.array(np.frombuffer(packed, np.int64, n).copy(), "Int64")
+    ids[np.frombuffer(packed, bool, n, 8 * n)] = pd.NA
+    sums = {c: np.zeros(n) for c in _SUMS}
+    for texts, found in zip(rows["texts"], rows["sums"]):
+        at, start = np.frombuffer(texts or b"", np.uint32), 0
+        for c, kind in _SUMS.items():
+            sums[c][at] += np.frombuffer(found or b"", kind, len(at), start) if len(at) else 0
+            start += len(at) * np.dtype(kind).itemsize
+    return pd.DataFrame({"doc_id": ids, **sums})
+
+
 def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """Log10 probabilities of all texts under a model of those where ``trains`` is true.
 
@@ -253,13 +290,10 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     frequent = _Frequent(often["word"].to_numpy(np.int64).view(np.uint64), often["count"].to_numpy())
     groups = total // GROUP_TOKENS + 1
     parts = (slim.mapInArrow(_deal(groups, frequent), "group int, part long, words binary, runs binary, contexts binary, "
-                                                      "texts binary, times binary, ids array<long>")
-             .groupBy("group").applyInPandas(_score(total, vocabulary, frequent), "part long, text long, doc_id long, "
-                                                                                  "n_tokens double, n_known double, base double, logs double"))
-    sums = parts.groupBy("part", "text").agg(
-        F.max("doc_id").alias("doc_id"), *[F.sum(c).cast(t).alias(c) for c, t in (
-            ("n_tokens", "long"), ("n_known", "long"), ("base", "double"), ("logs", "double"))])
+                                                      "texts binary, times binary, ids binary")
+             .groupBy("group").applyInPandas(_score(total, vocabulary, frequent), "part long, texts binary, sums binary, ids binary"))
+    sums = parts.groupBy("part").applyInPandas(_add_up, "doc_id long, n_tokens double, n_known double, base double, logs double")
     return sums.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(total + vocabulary + 1))).alias("base_score"),
         (F.col("logs") - float(np.log10(ends + ROOM))).alias("score"))
