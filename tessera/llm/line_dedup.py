@@ -52,9 +52,9 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     whole = Window.partitionBy("place")
     upto = whole.orderBy("cut").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Words travel as one hash each; the four sums' terms are made from it afterwards.
-    words = lines.select("place", F.posexplode("words").alias("cut", "word")).select(
-        "place", "cut", F.xxhash64("word").alias("word")).repartition("place").select(
+    # Lines travel whole, with one hash for each word; the four sums' terms are made from it afterwards.
+    words = lines.select("place", F.transform("words", lambda w: F.xxhash64(w)).alias("words")).repartition("place").select(
+        "place", F.posexplode("words").alias("cut", "word")).select(
         "place", "cut", *[placed(k, F.col("cut")).alias(f"here{k}") for k in (1, 2)],
         *[placed(k, F.col("cut") - 1).alias(f"moved{k}") for k in (1, 2)])
     own = [F.sum(f"here{k}").over(whole).alias(f"own{k}") for k in (1, 2)]
