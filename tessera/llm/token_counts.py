@@ -8,6 +8,7 @@ follow from their lengths, are joined to the spans of the sections.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,17 +21,37 @@ from tessera.llm.text_arrays import slices, text_bytes
 #: How text is split before pairs are merged; it belongs to the byte-pair vocabularies in rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: White space of this length overflows the stack when the pattern, which must step back by one character, is matched.
+LONG_SPACE = re.compile(f"(?<![{_SPACE}])[{_SPACE}]{{1000,}}")
+
 
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes):
-    """The encoding of a rank file's content, and the byte length of each token."""
+    """The encoding of a rank file's content, one that takes a text as a single piece, and the byte length of each token."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(table.values()) + 1, np.int64)
     for token, rank in table.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), sizes
+    encoding, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (PATTERN, "(?s).+"))
+    return encoding, whole, sizes
+
+
+def encode(encoding, whole, text: str) -> np.ndarray:
+    """Tokens of a text, the same as ``encoding`` gives, with white space of any length.
+
+    The pattern takes a run of white space as one piece, but for the last
+    character if a word follows; long runs are cut out and merged as such.
+    """
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_ordinary(text[done: run.start()]), whole.encode_ordinary(text[run.start(): end])]
+        done = end
+    parts.append(encoding.encode_ordinary(text[done:]))
+    return np.concatenate([np.array(p, np.int64) for p in parts])
 
 
 def attribute(sizes: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
@@ -58,7 +79,7 @@ def count_section_tokens(docs: DataFrame, rank_file: str, rule: str = "most") ->
     ``docs`` has ``doc_id`` and ``text``; other columns don't matter.  A line
     includes its line feed, so counts add up to those of the whole text.
     A null text is a single section of 0 characters, and so is an empty one; no section
-    follows a line feed at the end.  ``rule`` tells whose a token over a border
+    follows a line feed at the end.  Rows that repeat are counted each.  ``rule`` tells whose a token over a border
     is, see ``attribute``.  ``rank_file`` is a byte-pair vocabulary, read through
     Spark, with one token in base 64 and its rank on each line.
     """
@@ -66,7 +87,7 @@ def count_section_tokens(docs: DataFrame, rank_file: str, rule: str = "most") ->
     ranks = bytes(spark.read.format("binaryFile").load(rank_file).select("content").first()[0])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoder(ranks)
+        encoding, whole, lengths = _encoder(ranks)
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             feeds = np.flatnonzero(data == 10) + 1
@@ -76,7 +97,7 @@ def count_section_tokens(docs: DataFrame, rank_file: str, rule: str = "most") ->
                 a, b = offsets[k], offsets[k + 1]
                 inner = feeds[np.searchsorted(feeds, a, "right"): np.searchsorted(feeds, b, "left")]
                 borders = np.concatenate([[a], inner, [b]])
-                tokens = lengths[np.array(encoding.encode_ordinary(text or ""), np.int64)]
+                tokens = lengths[encode(encoding, whole, text or "")]
                 n_tokens.append(attribute(tokens, borders - a, rule))
                 n_chars.append(chars[borders[1:]] - chars[borders[:-1]])
                 rows.append(np.full(len(borders) - 1, k))

@@ -1,4 +1,4 @@
-"""Sections' tokens against byte spans token by token, and totals against the encoding."""
+"""Sections' tokens against their bytes taken one by one, and totals against the encoding."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def test_border_rules(rule):
 
 def test_sections_add_up(spark, rank_file):
     texts = [None, "", "\n", "a\n\n\nb", " é é\nw1w2\n", prose(1, 5000).replace("w7", "\n"), "line\r\nnext 12"]
-    encoding, _ = T._encoder(open(rank_file, "rb").read())
+    encoding, *_ = T._encoder(open(rank_file, "rb").read())
     docs = documents(spark, texts)
     rows = sorted(T.count_section_tokens(docs, rank_file).collect())
     for i, text in enumerate(texts, 1):
@@ -40,3 +40,35 @@ def test_sections_add_up(spark, rank_file):
         assert sum(r.n_tokens for r in mine) == len(encoding.encode_ordinary(text or ""))
         assert [r.n_chars for r in mine] == [len(x) for x in re.findall(r"[^\n]*\n|[^\n]+", text or "") or [""]]
     assert T.count_section_tokens(docs.limit(0), rank_file).count() == 0
+
+
+def test_each_section_against_its_bytes(spark, rank_file):
+    """Every byte is labelled with its line and its token; a token goes to the line that has most of it."""
+    texts = ["a\n\n\nb\n\nw1", "\n\n\n\n\n é\n", prose(3, 300).replace(" w1", "\n\n\n")]
+    encoding, _, sizes = T._encoder(open(rank_file, "rb").read())
+    docs = documents(spark, texts).selectExpr("*", "1 section", "2 n_tokens")
+    got = sorted(T.count_section_tokens(docs.union(docs), rank_file).collect())
+    want = []
+    for i, text in enumerate(texts, 1):
+        lines = re.findall(rb"[^\n]*\n|[^\n]+", text.encode())
+        line_of = [k for k, line in enumerate(lines) for _ in line]
+        counts, at = [0] * len(lines), 0
+        for token in encoding.encode_ordinary(text):
+            held = line_of[at: at + sizes[token]]
+            counts[max(held, key=lambda k: (held.count(k), -k))] += 1
+            at += sizes[token]
+        want += [(i, k, len(line.decode()), n) for k, (line, n) in enumerate(zip(lines, counts))] * 2
+    assert [tuple(r) for r in got] == sorted(want)
+
+
+def test_white_space_of_any_length(spark, rank_file, monkeypatch):
+    encoding, whole, _ = T._encoder(open(rank_file, "rb").read())
+    monkeypatch.setattr(T, "LONG_SPACE", re.compile(T.LONG_SPACE.pattern.replace("1000", "3")))
+    for text in ["   ", "\n\n\na", "a   b", "a \n\n\n\n é", "   \u3000x \x1c  \x1c   1", "a  b    \n", "é\xa0\xa0\xa0\xa0é"]:
+        assert T.encode(encoding, whole, text).tolist() == encoding.encode_ordinary(text)
+    monkeypatch.undo()
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 30_000, " " * 1_000_000]
+    rows = T.count_section_tokens(documents(spark, texts), rank_file).collect()
+    # Line feeds are joined in twos, the first merge of the vocabulary; blanks aren't.
+    assert len(encoding.encode_ordinary(texts[1])) == 15_000
+    assert [sum(r.n_tokens for r in rows if r.doc_id == i) for i in (1, 2, 3)] == [1_000_002, 15_000, 1_000_000]
