@@ -1,8 +1,10 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: a number, a unit after it and a name (a capitalized
-word within a sentence, or several) each turn into a placeholder.  Windows of
-template words are joined by hash.  Windows that line up, in a document and an
+Texts become templates: a number (in digits or words), a unit after it and a
+name (a capitalized word, or several) each turn into a placeholder.  The first
+word of a sentence counts as a name too, since it may be one; if it isn't, it
+stands for itself.  Items are also looked for in lower case, where names can't
+be told from other words.  Windows of template words are joined by hash.  Windows that line up, in a document and an
 item, belong to one occurrence, and there each value of the item stands for the
 value that most of its mentions have in the document.  Windows with another
 value don't count.  So a question with its values changed throughout is found,
@@ -31,7 +33,12 @@ PASS_WINDOWS = 1_000_000
 #: Words that count as a unit when they follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yd yard yards mi mile miles mg g kg gram grams lb lbs pound pounds "
          "oz ounce ounces ton tons ml l liter liters s sec second seconds min minute minutes h hour hours day days "
-         "week weeks month months year years kmh mph usd eur dollar dollars euro euros cent cents percent").split()
+         "week weeks month months year years kmh mph usd eur dollar dollars euro euros cent cents percent "
+         "st nd rd th").split()
+#: Words that are numbers; several in a row are one number.
+NUMBER_WORDS = ("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
+                "seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
+                "hundred thousand million billion dozen").split()
 
 _NUMBER, _NAME, _UNIT = np.array([11, 12, 13], np.uint64)
 _DIGIT, _UPPER, _WORD, _JOIN, _STOP = (np.zeros(256, bool) for _ in range(5))
@@ -45,9 +52,10 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix(span_hashes(prefix_hashes(text_arrays._WORD_BYTE[data]), starts, ends))
 
 
-def _unit_hashes() -> np.ndarray:
-    data, offsets = text_bytes(pa.array(UNITS))
-    return np.sort(_hashes(data, offsets[:-1], offsets[1:]))
+def _among(hashes: np.ndarray, words: list[str]) -> np.ndarray:
+    """Which hashes are those of ``words``."""
+    data, offsets = text_bytes(pa.array(words))
+    return np.isin(hashes, _hashes(data, offsets[:-1], offsets[1:]))
 
 
 def template_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -58,9 +66,12 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return none.astype(np.uint64), none, none, none.astype(bool), np.zeros(len(offsets), np.int64)
     inside, digit = _WORD[data], _DIGIT[data]
     inside[1:-1] |= _JOIN[data[1:-1]] & digit[:-2] & digit[2:]
+    # A word also ends where letters follow a digit, as in "5km".
+    glued = np.zeros(len(data), bool)
+    glued[1:] = digit[:-1] & inside[1:] & ~digit[1:] & ~_JOIN[data[1:]]
     begins, ends = inside.copy(), inside.copy()
-    begins[1:] &= ~inside[:-1]
-    ends[:-1] &= ~inside[1:]
+    begins[1:] &= ~inside[:-1] | glued[1:]
+    ends[:-1] &= ~inside[1:] | glued[1:]
     full = offsets[:-1] < offsets[1:]
     heads, tails = offsets[:-1][full], offsets[1:][full] - 1
     begins[heads], ends[tails] = inside[heads], inside[tails]
@@ -72,15 +83,15 @@ def template_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     opens = opens[:-1]
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
     opens[1:] |= stops[starts[1:]] > stops[ends[:-1]]
-    number = digit[starts]
-    second = data[np.minimum(starts + 1, ends - 1)]
-    name = _UPPER[data[starts]] & ~opens & (ends - starts > 1) & ~_UPPER[second] & ~_DIGIT[second]
-    units = _unit_hashes()
+    spelled = _among(hashes, NUMBER_WORDS)
+    number = digit[starts] | spelled
     unit = np.zeros(len(starts), bool)
-    unit[1:] = number[:-1] & ~opens[1:] & (units[np.minimum(np.searchsorted(units, hashes[1:]), len(units) - 1)] == hashes[1:])
+    unit[1:] = number[:-1] & ~opens[1:] & ~number[1:] & _among(hashes[1:], UNITS)
+    second = data[np.minimum(starts + 1, ends - 1)]
+    name = _UPPER[data[starts]] & (ends - starts > 1) & ~_UPPER[second] & ~_DIGIT[second] & ~number & ~unit
     hashes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, hashes)))
     kept = np.ones(len(starts), bool)
-    kept[1:] = ~(name[1:] & name[:-1])
+    kept[1:] = opens[1:] | ~(name[1:] & name[:-1] | spelled[1:] & number[:-1])
     at = np.flatnonzero(kept)
     last = np.append(at[1:], len(starts)) - 1
     return hashes[at], starts[at], ends[last], (number | unit | name)[at], np.searchsorted(starts[at], offsets)
@@ -163,13 +174,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> Data
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns don't matter.  ``coverage`` is the share of the
-    item's windows found with agreeing values; pairs with
+    item's windows found with agreeing values, in its own or in lower case; pairs with
     less than the given one are left out.  ``reworded`` tells that every
     occurrence changes a value.  Null and short texts match nothing.
     ``text_id``, the ``xxhash64`` of the text, tells documents of one id
     apart; rows repeated whole count as one, and so do items of one id.
     """
-    wanted = items.select("item_id", "text").mapInArrow(_read_windows(["item_id"], None), f"item_id long, {_WINDOWS}")
+    forms = items.select("item_id", F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text"))
+    wanted = forms.mapInArrow(_read_windows(["item_id", "form"], None), f"item_id long, form int, {_WINDOWS}")
     passes = max(1, -(-wanted.count() // PASS_WINDOWS))
     named, found = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text"), []
     for k in range(passes):
@@ -185,10 +197,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, coverage: float = 0.5) -> Data
     for more in found[1:]:
         hits = hits.union(more)
     pairs = (hits.alias("d").join(wanted.alias("i"), "window")
-             .select("doc_id", "text_id", "item_id", F.col("i.windows").alias("windows"), F.struct(
+             .select("doc_id", "text_id", "item_id", "form", F.col("i.windows").alias("windows"), F.struct(
                  (F.col("d.place") - F.col("i.place")).alias("shift"), F.col("i.place").alias("place"),
                  F.col("i.slots").alias("slots"), F.col("i.values").alias("asked"), F.col("d.values").alias("given")).alias("seen"))
-             .groupBy("doc_id", "text_id", "item_id").agg(F.max("windows").alias("windows"), F.collect_set("seen").alias("seen"))
+             .groupBy("doc_id", "text_id", "item_id", "form").agg(F.max("windows").alias("windows"), F.collect_set("seen").alias("seen"))
              .where(F.size(F.array_distinct("seen.place")) / F.col("windows") >= coverage))
-    return (pairs.mapInArrow(_judge, "doc_id long, text_id long, item_id long, coverage double, reworded boolean")
-            .where(F.col("coverage") >= coverage))
+    judged = pairs.mapInArrow(_judge, "doc_id long, text_id long, item_id long, form int, coverage double, reworded boolean")
+    return (judged.where(F.col("coverage") >= coverage).groupBy("doc_id", "text_id", "item_id")
+            .agg(F.max(F.struct("coverage", "reworded")).alias("best")).select("doc_id", "text_id", "item_id", "best.*"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from tessera.llm import leaks
@@ -37,3 +40,72 @@ def test_a_missed_mention_or_equal_new_values_hide_nothing(spark):
              MIXED_UP]
     got = {(r.doc_id, r.item_id): r.coverage for r in leaks.find_leaks(documents(spark, texts), items).collect()}
     assert set(got) == {(1, 7), (2, 7), (3, 8)} and got[3, 8] == 1 and 0.7 < got[1, 7] < 1
+
+
+@pytest.mark.parametrize("asked, given", [
+    ("A shop sells three pens for two dollars, so how much do nine pens cost there?",
+     "A shop sells six pens for four dollars, so how much do twenty five pens cost there?"),
+    ("A runner covers 5 km before noon and then walks another 3 km back to the start.",
+     "A runner covers 12km before noon and then walks another 7km back to the start."),
+    ("Anna has 12 apples. Anna gives Ben 5 of them. How many apples are left for Anna?",
+     "Omar has 31 apples. Omar gives Lena 8 of them. How many apples are left for Omar?"),
+    (QUESTION, QUESTION.lower()), (QUESTION, QUESTION.upper())])
+def test_number_words_glued_units_opening_names_and_other_case(spark, asked, given):
+    items = spark.createDataFrame([(7, asked)], "item_id long, text string").selectExpr("*", "'x' form", "1 coverage")
+    clean = "A shop sells pens. Anna has a runner who covers the floor before noon, and two dollars are left for Ben there."
+    docs = documents(spark, [f"{prose(1, 50)}.\n{given}", clean, asked]).selectExpr("*", "1 window", "2 item_id")
+    got = {r.doc_id: r.coverage for r in leaks.find_leaks(docs, items).collect()}
+    assert set(got) == {1, 3} and got[1] > 0.9 and got[3] == 1
+
+
+def plain_template(text):
+    """Words of a text, with placeholders, and the values of the latter, worked out word by word."""
+    out, before, end = [], None, 0
+    for m in re.finditer(r"\d+(?:[.,]\d+)*|[^\W\d_]+", text):
+        word, opens = m[0], not out or re.search(r'[.!?:;\n"]', text[end: m.start()])
+        spelled = word.lower() in leaks.NUMBER_WORDS
+        if word[0].isdigit() or spelled:
+            kind = "number"
+        elif before == "number" and not opens and word.lower() in leaks.UNITS:
+            kind = "unit"
+        else:
+            kind = "name" if re.match("[A-Z][^A-Z]", word) else None
+        if not opens and before and (kind == before == "name" or spelled and before == "number"):
+            out[-1] = (kind, text[start: m.end()].lower())
+        else:
+            start = m.start()
+            out.append((kind, word.lower()))
+        before, end = kind, m.end()
+    return out
+
+
+def plain_coverage(text, item):
+    """Best share of the item's windows that a document has, by comparing each window with each."""
+    best = 0
+    for form in (item, item.lower()):
+        a, b = plain_template(form), plain_template(text)
+        n, seen = len(a) - leaks.WINDOW + 1, []
+        for i in range(n):
+            for j in range(len(b) - leaks.WINDOW + 1):
+                pairs = list(zip(range(i, i + leaks.WINDOW), a[i: i + leaks.WINDOW], b[j: j + leaks.WINDOW]))
+                if all(x[0] == y[0] and (x[0] or x[1] == y[1]) for _, x, y in pairs):
+                    slots = [(k, x[1], y[1]) for k, x, y in pairs if x[0]]
+                    seen.append({"shift": j - i, "place": i, "slots": [s[0] for s in slots],
+                                 "asked": [s[1] for s in slots], "given": [s[2] for s in slots]})
+        if n > 0:
+            best = max(best, leaks.agreeing_windows(seen)[0] / n)
+    return best
+
+
+def test_matches_a_comparison_of_all_windows(spark):
+    r = random.Random(5)
+    words = "Anna Ben has gives apples 12 5km 3.5 two twenty km the The of and. left? days 7th".split()
+    items = [" ".join(r.choices(words, k=r.randrange(4, 12))) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        text = " ".join([*r.choices(words, k=5), r.choice(items), *r.choices(words, k=5)])
+        texts.append(r.choice([text, text.lower(), text.replace("Anna", "Omar"), text.replace("12", "40").replace("two", "six")]))
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(x.doc_id, x.item_id): round(x.coverage, 9) for x in leaks.find_leaks(documents(spark, texts), table).collect()}
+    want = {(d, i): round(plain_coverage(t, item), 9) for d, t in enumerate(texts, 1) for i, item in enumerate(items)}
+    assert got == {k: v for k, v in want.items() if v >= 0.5} and len(got) > 50
