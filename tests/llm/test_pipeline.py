@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run, with_language, without_benchmark
+from corpus_pipeline import STAGES, run, with_language, without_benchmark, without_repeated_lines
 from tests.llm.helpers import documents, prose
 
 
@@ -44,3 +44,29 @@ def test_the_network_decides_on_language(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     left = {r.doc_id: r.lang for r in with_language(spark, docs, scratch_dir).collect()}
     assert left == {i: lang for i, _, lang in rows[:-2]} | {90: "gg"}
+
+
+def test_a_near_copy_leaves_no_stub(spark, scratch_dir):
+    lines = [prose(k, 12) for k in range(10)]
+    altered = lines[4].split()
+    altered[2] = altered[9] = "altered"
+    copy = [*lines[:4], " ".join(altered), *lines[5:]]
+    own = "\n".join([*lines[:2], prose(70, 12)])
+    docs = documents(spark, ["\n".join(lines), "\n".join(copy), own, "\n"])
+    left = {r.doc_id: (r.text, r.n_chars) for r in without_repeated_lines(spark, docs, scratch_dir).collect()}
+    assert set(left) == {1, 3, 4} and left[3] == (prose(70, 12), len(prose(70, 12)))
+
+
+def test_further_columns_pass_unharmed_and_tables_may_be_empty(spark, scratch_dir):
+    names = ["copy", "score", "lang_pred", "n_removed", "n_lines", "copies", "size", "text_id", "d", "gone", "keep", "window"]
+    docs = documents(spark, [prose(k, 60) for k in range(6)] + [None, ""], sources=("a", None)).selectExpr(
+        "*", *[f"doc_id * 100 + {k} as {c}" for k, c in enumerate(names)])
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.limit(0).write.parquet(f"{scratch_dir}/none/documents.parquet")
+    for folder in (scratch_dir, f"{scratch_dir}/none"):
+        spark.createDataFrame([(1, prose(90, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    corpus = run(spark, scratch_dir)
+    rows = corpus.collect()
+    assert corpus.columns == docs.columns and rows
+    assert all(r[c] == r.doc_id * 100 + k for r in rows for k, c in enumerate(names))
+    assert run(spark, f"{scratch_dir}/none").count() == 0
