@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.bit_maps import maybe_among
 from tessera.llm.scratch import Scratch
 
 #: Words at either end of a line of which an edit leaves one end whole.
@@ -31,10 +32,14 @@ def _words(line: str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line, also with its words in lower case."""
+    """One row for each line, also with its words in lower case.
+
+    The words come out of an ``explode`` of one array, since Spark would move a
+    filter on them below a plain column and split every line twice.
+    """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"),
                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*_PLACE, "line", _words("line"))
+    return lines.select(*_PLACE, "line", F.explode(F.array(_words("line"))).alias("words"))
 
 
 def _line_id(words: Column) -> Column:
@@ -115,12 +120,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         F.min("head").alias("head"), F.min("tail").alias("tail")))
     shared = [distinct.join(distinct.where(f"{end} is not null").groupBy(end).count().where("count > 1"), end, "left_semi")
               .select(F.xxhash64("first").alias("at")) for end in ("head", "tail")]
-    # Saved as small tables, this and ``gone`` often let Spark leave the texts where they are.
+    # Saved as a small table, ``gone`` often lets Spark leave the texts where they are.
     likely = scratch.save(shared[0].union(shared[1]).distinct())
+    placed = every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
+    near = maybe_among(placed.withColumn("at", F.xxhash64("place")), likely, "at").join(likely, "at", "left_semi")
     close = _close_to_earlier(scratch.save(
-        every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
-        .withColumn("at", F.xxhash64("place")).join(likely, "at", "left_semi").dropDuplicates(["place"])
-        .select("place", "line_id", _words("line"))), scratch)
+        near.dropDuplicates(["place"]).select("place", "line_id", _words("line"))), scratch)
     repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
                .where("times > 1 or close").select("line_id", "first", "close"))
     gone = scratch.save(

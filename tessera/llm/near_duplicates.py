@@ -26,14 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.bit_maps import maybe_among
 from tessera.llm.components import connected_components
 from tessera.llm.scratch import Scratch
 from tessera.llm.text_arrays import mix, shingle_sets, slices
 
 #: Sets compared in one task; larger gatherings are compared block by block.
 BLOCK_SETS = 2000
-#: Bits of the map that tells which texts may be needed again.
-_MAP_BITS = 1 << 26
 #: Members of other components compared with a set at once.
 _STEP = 64
 
@@ -176,22 +175,6 @@ def _prefixes(whole: DataFrame, percent: int) -> DataFrame:
     return ranked.where(length > 0).select("set_id", F.slice("common", F.lit(1), length).alias("prefix"))
 
 
-def _maybe_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that may be in ``chosen`` by ``doc_id`` and ``text_id``: all that are, and few others.
-
-    A bit map of hashes goes to all tasks.  It takes ``_MAP_BITS`` / 8 bytes
-    at most, whatever the number of rows is; the more there are, the more
-    others stay.  So most texts needn't be shuffled to find the chosen ones.
-    """
-    place = F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(_MAP_BITS))
-    placed = chosen.select(F.floor(place / 32768).alias("part"), (place % 32768).alias("bit"))
-    bits = placed.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    byte = F.conv(F.hex(F.substring(F.col("bits"), ((F.col("bit") / 8).cast("int") + 1), F.lit(1))), 16, 10).cast("int")
-    return (docs.withColumns({"part": F.floor(place / 32768), "bit": (place % 32768).cast("int")}).join(F.broadcast(bits), "part")
-            .where(F.getbit(byte, F.col("bit") % 8) == 1)
-            .select(*docs.columns))
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document under links of shingle-set similarity.
 
@@ -222,7 +205,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     chosen = scratch.save(likely.select("set_id", "set.doc_id", "set.text_id"))
     scratch.drop(likely)
     whole = scratch.save(
-        _maybe_among(slim, chosen).alias("d").join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.text_id = c.text_id"), "left_semi")
+        maybe_among(slim, chosen, "doc_id", "text_id").alias("d")
+        .join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.text_id = c.text_id"), "left_semi")
         .mapInArrow(_read_whole_sets(shingle_words), "set_id long, shingles array<long>")
         .join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     prefixes = scratch.save(_prefixes(whole, percent))
