@@ -123,7 +123,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     # Saved as a small table, ``gone`` often lets Spark leave the texts where they are.
     likely = scratch.save(shared[0].union(shared[1]).distinct())
     placed = every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
-    near = maybe_among(placed.withColumn("at", F.xxhash64("place")), likely, "at").join(likely, "at", "left_semi")
+    # An inner join, as Spark would move a semi-join below the bit map and shuffle all lines; ``likely`` is distinct.
+    near = maybe_among(placed.withColumn("at", F.xxhash64("place")), likely, "at").join(likely, "at")
     close = _close_to_earlier(scratch.save(
         near.dropDuplicates(["place"]).select("place", "line_id", _words("line"))), scratch)
     repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
