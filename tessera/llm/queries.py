@@ -119,6 +119,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds secrets, with a digest of what the rules find."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("by_rule", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{kind}") for i, (kind, *_) in enumerate(RULES)]
-    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("by_rule")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(kind) for kind, *_ in RULES], F.sha2(spans_text(F.col("by_rule")), 256).alias("base_sha256"),
                         spans_text(F.array_sort(F.concat("by_rule", "by_model"))).alias("spans"))

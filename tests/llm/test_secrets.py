@@ -5,11 +5,13 @@ All passwords, keys and tokens here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from tessera.llm.queries import secret_spans
 from tessera.llm.secrets import find_matches, find_secrets, fit_ratios, log_ratio, spans_text
 from tests.llm.helpers import documents, prose
 
@@ -37,6 +39,16 @@ def test_rules_find_what_plain_patterns_find(spark):
     assert got == {i + 1: plain(t) for i, t in enumerate(texts)}
 
 
+def test_query_counts_each_kind_wherever_it_stands(spark, scratch_dir):
+    key, run = "AKIA" + "Z9" * 8, "0f" * 12
+    texts = [*made_up_texts(100), f"{run} {key} token=abcdef", f"token=abcdef {run} password:abcdef {key} {run}", None, ""]
+    documents(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r["doc_id"]: r[1:5] for r in secret_spans(spark, scratch_dir).collect()}
+    spans = [plain(t) for t in texts]
+    assert got == {i + 1: (*(s.count(f"{kind}:") for kind, *_ in KINDS), hashlib.sha256(s.encode()).hexdigest()) for i, s in enumerate(spans)}
+    assert got[102][:3] == (2, 1, 2)
+
+
 def test_models_add_random_strings_outside_of_rules(spark):
     r = random.Random(2)
     key = lambda n: "".join(r.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
