@@ -32,6 +32,11 @@ def letter_runs(docs: DataFrame, fewest: int = 1) -> DataFrame:
     return docs.select("doc_id", F.explode(runs).alias("word")).withColumn("word", F.translate("word", _UPPER, _LOWER))
 
 
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A merge join: tables of words are small on disk and large in memory, so none may go through the driver."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def _longest(letters: Column) -> Column:
     """Most characters of a gram: half of a word with its ends, so that every word has two grams apart."""
     return F.floor((letters + 2) / 2).cast("int")
@@ -53,10 +58,10 @@ def variable_grams(words: DataFrame, scratch: Scratch, rare: int) -> DataFrame:
              .select("word", "at", F.explode(sizes).alias("size"))
              .select("word", "at", "size", _gram(F.col("word"), F.col("at"), F.col("size")).alias("gram")))
     common = scratch.save(every.groupBy("gram").agg(F.count("*").alias("shared")).where(F.col("shared") > rare))
-    grown = (every.join(common, "gram", "left").select("word", "at", "size", "shared").repartition("word")
+    grown = (_join(every, common, "gram", "left").select("word", "at", "size", "shared").repartition("word")
              .groupBy("word", "at").agg(F.coalesce(F.min(F.when(F.col("shared").isNull(), F.col("size"))), F.max("size")).alias("size"),
                                         F.when(F.count("shared") < F.count("*"), F.lit(rare)).otherwise(F.min("shared")).alias("shared")))
-    return grown.groupBy("word").agg(F.collect_list(F.struct("at", "size", "shared")).alias("grams")).join(words, "word").select(
+    return _join(grown.groupBy("word").agg(F.collect_list(F.struct("at", "size", "shared")).alias("grams")), words, "word").select(
         "word", "n", letters.alias("letters"), "grams")
 
 
@@ -83,7 +88,7 @@ def near_words(words: DataFrame, scratch: Scratch, rare: int = 20) -> DataFrame:
     held = (grams.select("word", "n", "letters", F.explode("grams").alias("gram")).select("*", F.explode(bases).alias("base"))
             .select(F.col("word").alias("other"), F.col("n").alias("other_n"),
                     key(F.col("base"), F.col("letters"), F.col("gram.at"), F.least("gram.size", _longest(F.col("base")))).alias("key")))
-    pairs = sought.join(held, "key").where(
+    pairs = _join(sought, held, "key").where(
         "(length(word) < length(other) or word < other) and levenshtein(word, other, 1) = 1").select("word", "n", "other", "other_n").distinct()
     pairs = scratch.save(pairs)
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
@@ -105,12 +110,12 @@ def group_spellings(words: DataFrame, times: float = 5.0, rare: int = 20) -> Dat
     near = near_words(words, scratch, rare).groupBy("word").agg(
         F.count("*").alias("n_near"), F.when(usual, F.min_by("other", F.struct(-F.col("other_n"), "other"))).alias("form"),
         F.when(usual, F.max("other_n")).alias("form_n"))
-    found = scratch.save(words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form", "form_n"))
+    found = scratch.save(_join(words, near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form", "form_n"))
     # Every step doubles how far a word has been followed; forms grow in frequency, so this ends.
     roots = scratch.save(found.where("form is not null").select("word", F.col("form").alias("root")))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if roots.join(ahead, "root", "left_semi").isEmpty():
+        if _join(roots, ahead, "root", "left_semi").isEmpty():
             break
-        roots = scratch.save(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
-    return found.join(roots, "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
+        roots = scratch.save(_join(roots, ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+    return _join(found, roots, "word", "left").select("word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))

@@ -45,6 +45,16 @@ def test_each_pair_comes_once_in_either_order(spark):
                                      ("nations", "nation"), ("natioon", "nation"), ("ration", "nation")]
 
 
+def test_no_table_of_words_goes_through_the_driver(spark, monkeypatch):
+    """Small files of words may take a hundred times their size in the driver's memory."""
+    plans, save = [], Scratch.save
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(Scratch, "save", lambda self, df: (plans.append(plan(df)), save(self, df))[1])
+    words = spark.createDataFrame([("nation", 300), ("natiion", 50), ("natiiion", 5), ("ration", 9)], "word string, n long")
+    plans.append(plan(group_spellings(words)))
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_runs_of_letters(spark):
     texts = ["Éa-Bc d3e", None, "", "x" * 300_000, "ß\nABC😀abc"]
     got = letter_runs(documents(spark, texts), 2).collect()
