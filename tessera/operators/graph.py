@@ -8,13 +8,14 @@ twice carries twice the share); the damped one uses distinct links and sets
 ``rank = (1 - d) + d * received``.
 
 Plan: links are collapsed once to ``(src, dst, share)`` and laid out,
-partitioned by source, in the shared checkpoint folder.  Every round then
-moves only the rank table (one row per node) to meet the links where they
-already are, and the received sums are combined on the map side before their
-shuffle.  A source with a huge out-degree is split into several
-buckets ("salts") of at most ``bucket_links`` links each, and its rank row
-is copied to each bucket, so no single task holds a hot node's links.  The
-rank table is checkpointed every few rounds to keep the plan short.
+partitioned by source, in the shared checkpoint folder.  Every round moves
+only what each node receives, summed on the map side before its shuffle.  The
+sums arrive partitioned like the links, so they meet the next round's links
+where they are.  A source with a huge out-degree is split into several
+buckets ("salts") of at most ``bucket_links`` links each, and its sum is sent
+to each bucket, so no single task holds a hot node's links.  Until the last
+round, what reaches nodes without out-links isn't sent at all.  The rank table
+is checkpointed every few rounds to keep the plan short.
 """
 
 from __future__ import annotations
@@ -46,10 +47,16 @@ def weighted_links(links: DataFrame, distinct: bool = False) -> DataFrame:
                    .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("share"), "fan"))
 
 
+def _bucket_keys(sources: DataFrame) -> list[str]:
+    """What tells the buckets of links apart: the source and, if any source has several, the salt."""
+    return ["src"] if sources.where("salts > 1").isEmpty() else ["src", "salt"]
+
+
 def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFrame, DataFrame]:
-    """Links partitioned by (src, salt), and the salt count of every source.
+    """Links partitioned by bucket, and the salt count of every source.
 
-    The links first learn the salt count of their target, in a join that
+    The links first learn the salt count of their target, null if no link
+    leaves it, in a join that
     adaptive execution may split where many links have one target.
     """
     wl = weighted_links(links, distinct)
@@ -61,14 +68,14 @@ def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFr
         sources = wl.select(F.col("src").alias("node"), "salts").distinct().checkpoint(eager=True)
         targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
         told = (wl.join(targets_salts, "dst", "left")
-                  .select("src", "salt", "dst", "share", F.coalesce("dst_salts", F.lit(0)).alias("dst_salts")))
-        laid = _laid_out(told)
+                  .select("src", "salt", "dst", "share", "dst_salts"))
+        laid = _laid_out(told, _bucket_keys(sources))
     finally:
         wl.unpersist()
     return laid, sources
 
 
-def _laid_out(told: DataFrame) -> DataFrame:
+def _laid_out(told: DataFrame, keys: list[str]) -> DataFrame:
     """The links, hash-partitioned and sorted, in a checkpoint that keeps this on record.
 
     Under adaptive execution a checkpoint forgets how its rows are
@@ -81,8 +88,8 @@ def _laid_out(told: DataFrame) -> DataFrame:
     plain = spark.newSession()
     plain.conf.set("spark.sql.adaptive.enabled", "false")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (plain.read.parquet(path).repartition(partitions, "src", "salt")
-                 .sortWithinPartitions("src", "salt").checkpoint(eager=True))
+    return (plain.read.parquet(path).repartition(partitions, *keys)
+                 .sortWithinPartitions(*keys).checkpoint(eager=True))
 
 
 def propagate(links: DataFrame, iterations: int, damping: float | None = None,
@@ -92,20 +99,26 @@ def propagate(links: DataFrame, iterations: int, damping: float | None = None,
     spark = links.sparkSession
     checkpoint_root(spark)
     laid, sources = _layout(links, distinct, bucket_links)
-    ranks = sources.select("node", F.lit(1.0).alias("rank"), "salts")
+    keys = _bucket_keys(sources)
+
+    def to_buckets(rows: DataFrame, node: str, salts: str, value: str) -> DataFrame:
+        """One row for each bucket of a node's links, none for a node without links."""
+        rows = rows.filter(F.col(salts).isNotNull())
+        salt = [F.explode(F.sequence(F.lit(0), F.col(salts) - 1)).alias("salt")] if "salt" in keys else []
+        return rows.select(F.col(node).alias("src"), *salt, value)
+
+    ranks = to_buckets(sources.withColumn("rank", F.lit(1.0)), "node", "salts", "rank")
     for i in range(1, iterations + 1):
-        spread = (ranks.filter(F.col("salts") > 0)
-                       .select(F.col("node").alias("src"), "rank",
-                               F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
-        received = (spread.join(laid, ["src", "salt"])
-                          .groupBy("dst")
-                          .agg(F.sum(F.col("rank") * F.col("share")).alias("got"),
-                               F.max("dst_salts").alias("salts")))
-        value = F.col("got") if damping is None else F.lit(1.0 - damping) + F.lit(damping) * F.col("got")
-        ranks = received.select(F.col("dst").alias("node"), value.alias("rank"), "salts")
+        sent = ranks.join(laid, keys).select("dst", "dst_salts", (F.col("rank") * F.col("share")).alias("part"))
+        if i == iterations:
+            received = sent.groupBy(F.col("dst").alias("node"))
+        else:
+            received = to_buckets(sent, "dst", "dst_salts", "part").groupBy(*keys)
+        got = F.sum("part")
+        ranks = received.agg((got if damping is None else F.lit(1.0 - damping) + F.lit(damping) * got).alias("rank"))
         if i % checkpoint_every == 0 and i < iterations:
             ranks = ranks.checkpoint(eager=True)
-    return ranks.select("node", "rank")
+    return ranks if iterations > 0 else sources.select("node", F.lit(1.0).alias("rank"))
 
 
 def pagerank_undamped(links: DataFrame, iterations: int = 50) -> DataFrame:

@@ -138,6 +138,20 @@ def test_rank_layout_is_kept_and_leaves_session_settings_alone(spark, mid_dir):
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("bucket_links", [7, 1000])
+def test_rank_rounds_shuffle_once(spark, bucket_links):
+    """Sums arrive where the next round's links are, also for a source of several buckets."""
+    rows = [("hub", str(i)) for i in range(50)] + [(str(i), "hub") for i in range(50)]
+    links = spark.createDataFrame(rows, LINKS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Gr.propagate(links, 4, bucket_links=bucket_links)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("SortMergeJoin") == 4 and plan.count("Exchange hashpartitioning") == 4 + 1
+
+
 def test_more_centers_than_ten_thousand(spark):
     centers = spark.range(12_000).selectExpr("int(id) cluster_id", "double(id) x", "0d y")
     points = spark.createDataFrame([(11_999, 3), (5, 1), (7, None)], "x long, y long")
