@@ -31,12 +31,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import _BYTE, mix, prefix_hashes, slices, span_hashes, text_bytes
+from tessera.llm.text_arrays import _BYTE, mix, prefix_hashes, row_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 50
 #: Bytes of an anchor, and of those taken instead where all shorter ones are common.
@@ -45,26 +44,34 @@ _ANCHORS = (8, 24, LENGTH)
 GROUP_BYTES = 3 << 20
 #: Parts of a group that are sorted one after another; temporary arrays take about fifty times the text of one.
 PARTS = 8
+#: Text bytes whose anchors are found at once, and those whose pieces are packed together.
+#: The more are packed, the fewer and the smaller the blocks are that a group gets.
+SLICE_BYTES, PACK_BYTES = 1 << 20, 1 << 24
 #: Share of the documents in the sample, and how often it must hold a string or an anchor that counts as common.
 SAMPLE = 1 / 1024
 COMMON_STRING, COMMON_ANCHOR = 8, 32
 
 _NONE = np.uint64(2**64 - 1)
+#: A run of repeated bytes in a text, and the hash of what it holds.
+_SPAN = np.dtype([("begin", np.int64), ("held", np.int64), ("size", np.int32)])
 
 
 class Lookup:
     """Finds known hashes among many others; a table of their first bits rules most others out."""
 
     def __init__(self, known: np.ndarray):
-        self.known = known
-        self.table = np.zeros(1 << 22, bool)
-        self.table[known >> np.uint64(42)] = True
+        bits = min(22, max(16, len(known).bit_length() + 8))
+        self.known, self.shift = known, np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[known >> self.shift] = True
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``hashes`` that hold a known one, and its place among the known."""
-        some = np.flatnonzero(self.table[hashes >> np.uint64(42)])
+        if not len(self.known):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        some = np.flatnonzero(self.table[(hashes >> self.shift).view(np.int64)])
         at = np.searchsorted(self.known, hashes[some])
-        same = self.known[np.minimum(at, len(self.known) - 1)] == hashes[some] if len(self.known) else np.zeros(0, bool)
+        same = self.known[np.minimum(at, len(self.known) - 1)] == hashes[some]
         return some[same], at[same]
 
 
@@ -77,10 +84,14 @@ class Common(NamedTuple):
     docs: np.ndarray
 
 
+def _owners(offsets: np.ndarray) -> np.ndarray:
+    """For each byte the text or piece that holds it."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def _hashes(sums: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all strings of ``width`` bytes."""
-    starts = np.arange(max(0, len(sums) - width))
-    return mix(span_hashes(sums, starts, starts + width))
+    return mix(row_hashes(sums, width))
 
 
 def _halves(sums: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -94,7 +105,7 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         sums = prefix_hashes(_BYTE[data])
         for width in _ANCHORS:
             hashes = _hashes(sums, width)
-            text = np.searchsorted(offsets, np.arange(len(hashes)), "right") - 1
+            text = _owners(offsets)[: len(hashes)]
             whole = np.flatnonzero(np.arange(len(hashes)) + width <= offsets[text + 1])
             whole = whole[np.lexsort((ids[text[whole]], hashes[whole]))]
             first = np.flatnonzero(np.concatenate([[True], hashes[whole][1:] != hashes[whole][:-1]])[: len(whole)])
@@ -214,18 +225,21 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, common: Com
         return none, none, none, none.astype(np.uint64)
     sums = prefix_hashes(_BYTE[data])
     lowest = _anchors(sums, {w: lookups[w] for w in common.anchors})
-    text = np.searchsorted(offsets, np.arange(len(lowest)), "right") - 1
-    open_ = np.arange(len(lowest)) + LENGTH <= offsets[text + 1]
+    open_ = np.ones(len(lowest), bool)
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        open_[max(a, b - LENGTH + 1): b] = False
     starts, holders = _known_repeats(sums, common, lookups[LENGTH])
-    open_[starts[docs[text[starts]] > holders]] = False
-    whole = np.flatnonzero(open_)
-    text, lowest = text[whole], lowest[whole]
-    new = np.ones(len(whole), bool)
-    new[1:] = (lowest[1:] != lowest[:-1]) | (whole[1:] != whole[:-1] + 1) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(whole)) - 1 if len(first) else first
+    open_[starts[docs[np.searchsorted(offsets, starts, "right") - 1] > holders]] = False
+    # The last strings of a text reach into the next and aren't open, so no piece holds two texts.
+    new = np.ones(len(lowest) + 1, bool)
+    np.not_equal(lowest[1:], lowest[:-1], out=new[1:-1])
+    new[1:-1] |= ~open_[:-1]
+    first = np.flatnonzero(open_ & new[:-1])
+    new[1:-1] |= ~open_[1:]
+    last = np.flatnonzero(open_ & new[1:])
+    text = np.searchsorted(offsets, first, "right") - 1
     # Anchors are the lowest of many hashes; mixed again, they spread evenly over the groups.
-    return text[first], whole[first], whole[last] + LENGTH, mix(lowest[first] + np.uint64(1))
+    return text, first, last + LENGTH, mix(lowest[first] + np.uint64(1))
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -250,12 +264,14 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np
     piece = np.repeat(kept, counts)
     starts = bounds[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = span_hashes(sums, starts, starts + LENGTH)
-    again = np.sort(hashes)
-    again = again[1:][again[1:] == again[:-1]]
-    again = again[np.minimum(np.searchsorted(again, hashes), len(again) - 1)] == hashes if len(again) else np.zeros(len(hashes), bool)
+    order = np.argsort(hashes)
+    equal = hashes[order][1:] == hashes[order][:-1]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][equal]] = again[order[:-1][equal]] = True
     if again.any():
+        owners = _owners(bounds)
         suffixes = sort_suffixes(padded, sums, starts[again])
-        owner = np.searchsorted(bounds, suffixes, "right") - 1
+        owner = owners[suffixes]
         equal = common_start(sums, suffixes[:-1], suffixes[1:]) == LENGTH
         for k in range(LENGTH):
             equal &= padded[suffixes[:-1] + k] == padded[suffixes[1:] + k]
@@ -263,7 +279,7 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np
         earliest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, group, docs[owner])
         late = np.sort(suffixes[docs[owner] > earliest[group]])
-        owner = np.searchsorted(bounds, late, "right") - 1
+        owner = owners[late]
         new = np.ones(len(late), bool)
         new[1:] = (late[1:] != late[:-1] + 1) | (owner[1:] != owner[:-1])
         a = np.flatnonzero(new)
@@ -278,11 +294,15 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _squeeze(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
 def _pack(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> tuple[bytes, int]:
     """One compressed block; bytes of like place in the numbers stand together, as most of them are zero."""
     numbers = np.stack([docs, starts, sizes]).astype(np.int64)
     block = numbers.view(np.uint8).reshape(-1, 8).T.tobytes() + data.tobytes()
-    return pa.compress(block, "zstd", asbytes=True), len(block)
+    return _squeeze(block), len(block)
 
 
 def _unpack(block: bytes, size: int, pieces: int) -> tuple[np.ndarray, np.ndarray]:
@@ -296,97 +316,132 @@ def _lookups(common: Common) -> dict[int, Lookup]:
     return {w: Lookup(x) for w, x in {**common.anchors, LENGTH: common.strings}.items()}
 
 
+def _blocks(waiting: list[tuple[np.ndarray, ...]], groups: int) -> pa.RecordBatch:
+    """The pieces of several slices of text, one block for each group."""
+    data = np.concatenate([x[0] for x in waiting])
+    base = np.cumsum([0, *[len(x[0]) for x in waiting]])
+    begins = np.concatenate([x[1] + at for x, at in zip(waiting, base)])
+    docs, starts, sizes, anchors = (np.concatenate([x[k] for x in waiting]) for k in range(2, 6))
+    share = ((anchors >> np.uint64(32)) * np.uint64(groups * PARTS) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    cuts = np.searchsorted(share[order], np.arange(groups + 1) * PARTS)
+    rows = []
+    for g in np.flatnonzero(np.diff(cuts)):
+        mine = order[cuts[g]: cuts[g + 1]]
+        rows.append((int(g), np.bincount(share[mine] % PARTS, minlength=PARTS), *_pack(
+            docs[mine], starts[mine], sizes[mine], _gather(data, begins[mine], begins[mine] + sizes[mine]))))
+    group, pieces, block, size = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(pieces, pa.list_(pa.int64())), pa.array(block, pa.binary()),
+                                       pa.array(size, pa.int64())], ["group", "pieces", "block", "size"])
+
+
 def _deal(groups: int, common: Common):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = _lookups(common)
-        for batch in slices(batches):
+        waiting, size = [], 0
+        for batch in slices(batches, most=SLICE_BYTES):
             data, offsets = text_bytes(batch["text"])
             docs = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
             text, starts, ends, anchors = _pieces(data, offsets, docs, common, lookups)
-            share = ((anchors >> np.uint64(32)) * np.uint64(groups * PARTS) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(share, kind="stable")
-            group = share // PARTS
-            cuts = np.searchsorted(group[order], np.arange(groups + 1))
-            rows = []
-            for g in np.flatnonzero(np.diff(cuts)):
-                mine = order[cuts[g]: cuts[g + 1]]
-                rows.append((int(g), np.bincount(share[mine] % PARTS, minlength=PARTS), *_pack(docs[text[mine]], starts[mine] - offsets[text[mine]],
-                                                       (ends - starts)[mine], _gather(data, starts[mine], ends[mine]))))
-            group, pieces, block, size = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(group, pa.int32()), pa.array(pieces, pa.list_(pa.int64())), pa.array(block, pa.binary()),
-                                              pa.array(size, pa.int64())], ["group", "pieces", "block", "size"])
+            waiting.append((data, starts, docs[text], starts - offsets[text], ends - starts, anchors))
+            size += len(data)
+            if size >= PACK_BYTES:
+                yield _blocks(waiting, groups)
+                waiting, size = [], 0
+        if waiting:
+            yield _blocks(waiting, groups)
     return deal
 
 
-def _find(rows: pd.DataFrame) -> pd.DataFrame:
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Binary values that lie one after another in ``data``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _find(rows: pa.Table) -> pa.Table:
+    """Repeats in one group: a row for each document, with its spans as bytes of ``_SPAN``."""
     blocks = []
-    for block, size, pieces in zip(rows["block"], rows["size"], rows["pieces"]):
-        numbers, data = _unpack(block, size, pieces.sum())
+    for block, size, pieces in zip(*(rows[c].to_pylist() for c in ("block", "size", "pieces"))):
+        numbers, data = _unpack(block, size, sum(pieces))
         cuts = np.concatenate([[0], np.cumsum(pieces)])
         blocks.append((numbers, data, cuts, np.concatenate([[0], np.cumsum(numbers[2])])[cuts]))
-    lists = pd.concat([_find_in_part(blocks, k) for k in range(PARTS)]).groupby("doc_id", as_index=False).agg(list)
-    return lists.astype({"begin": object, "end": object, "held": object})
+    docs, spans = (np.concatenate(x) for x in zip(*[_find_in_part(blocks, k) for k in range(PARTS)]))
+    order = np.argsort(docs, kind="stable")
+    docs = docs[order]
+    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])[: len(docs)])
+    return pa.table({"doc_id": docs[first], "spans": _binaries(spans[order].view(np.uint8), np.append(first, len(docs)) * _SPAN.itemsize)})
 
 
-def _find_in_part(blocks: list[tuple[np.ndarray, ...]], k: int) -> pd.DataFrame:
-    """Repeats among the pieces of part ``k`` of each block."""
+def _find_in_part(blocks: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Repeats among the pieces of part ``k`` of each block: documents and spans."""
     docs, starts, sizes = np.concatenate([numbers[:, cuts[k]: cuts[k + 1]] for numbers, _, cuts, _ in blocks], 1)
     data = np.concatenate([data[at[k]: at[k + 1]] for _, data, _, at in blocks])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     piece, begin, end = _repeats(data, bounds, docs)
+    spans = np.empty(len(piece), _SPAN)
+    spans["begin"], spans["size"] = starts[piece] + begin, end - begin
     # Texts that share an id are told apart by what a span holds.
-    held = span_hashes(prefix_hashes(_BYTE[data]), bounds[piece] + begin, bounds[piece] + end).view(np.int64)
-    return pd.DataFrame({"doc_id": docs[piece], "begin": starts[piece] + begin, "end": starts[piece] + end, "held": held})
-
-
-def _spans_of(sums: np.ndarray, begins: list, ends: list, held: list) -> tuple[np.ndarray, np.ndarray]:
-    """The spans found in this text, out of those found in all texts of its id.
-
-    A span that another text holds at the same place is a repeat here as well.
-    """
-    begins, ends, held = (np.concatenate([np.array(x, np.int64) for x in lists]) for lists in (begins, ends, held))
-    inside = ends < len(sums)
-    begins, ends, held = begins[inside], ends[inside], held[inside]
-    same = span_hashes(sums, begins, ends).view(np.int64) == held
-    return begins[same], ends[same]
+    spans["held"] = span_hashes(prefix_hashes(_BYTE[data]), bounds[piece] + begin, bounds[piece] + end).view(np.int64)
+    return docs[piece], spans
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts on their way to the join take half the room so."""
-    for batch in batches:
+    for batch in slices(batches, most=SLICE_BYTES):
         raw = [(x or "").encode() for x in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary()),
+            [batch["doc_id"], pa.array([_squeeze(x) for x in raw], pa.binary()),
              pa.array(list(map(len, raw)), pa.int64())], ["doc_id", "block", "size"])
 
 
+def _depths(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, found: list[list[bytes] | None], common: Common,
+            lookup: Lookup) -> np.ndarray:
+    """For each byte, how many of the spans found and of the known repeats cover it.
+
+    Of the spans found in all texts of an id, those count that hold the same
+    bytes here: what another text holds at the same place is a repeat as well.
+    """
+    sums, depth = prefix_hashes(_BYTE[data]), np.zeros(len(data) + 1, np.int64)
+    packed = [b"".join(x or ()) for x in found]
+    spans = np.frombuffer(b"".join(packed), _SPAN)
+    text = np.repeat(np.arange(len(docs)), [len(x) // _SPAN.itemsize for x in packed])
+    begins = offsets[text] + spans["begin"]
+    ends = begins + spans["size"]
+    inside = ends <= offsets[text + 1]
+    begins, ends, held = begins[inside], ends[inside], spans["held"][inside]
+    same = span_hashes(sums, begins, ends).view(np.int64) == held
+    np.add.at(depth, begins[same], 1)
+    np.add.at(depth, ends[same], -1)
+    starts, holders = _known_repeats(sums, common, lookup)
+    text = np.searchsorted(offsets, starts, "right") - 1
+    starts = starts[(docs[text] > holders) & (starts + LENGTH <= offsets[text + 1])]
+    depth[starts] += 1
+    depth[starts + LENGTH] -= 1
+    return np.cumsum(depth)[:-1]
+
+
 def _cut(common: Common):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = Lookup(common.strings)
-        for batch in batches:
-            texts, sizes, counts, spans = [], batch["size"].to_pylist(), [], []
-            docs = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_pylist()
-            for doc, block, size, *found in zip(docs, batch["block"].to_pylist(), sizes,
-                                                *(batch[c].to_pylist() for c in ("begin", "end", "held"))):
-                data = np.frombuffer(pa.decompress(block, size, "zstd", asbytes=True), np.uint8)
-                depth = np.zeros(size + 1, np.int64)
-                sums = prefix_hashes(_BYTE[data]) if found[0] or len(common.strings) else None
-                if found[0]:
-                    begins, ends = _spans_of(sums, *found)
-                    np.add.at(depth, begins, 1)
-                    np.add.at(depth, ends, -1)
-                if len(common.strings) and size >= LENGTH:
-                    starts, holders = _known_repeats(sums, common, lookup)
-                    starts = starts[holders < doc]
-                    depth[starts] += 1
-                    depth[starts + LENGTH] -= 1
-                gone = np.cumsum(depth)[:size] > 0
-                texts.append(data[~gone].tobytes())
-                counts.append(int(gone.sum()))
-                spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for whole in batches:
+            part = np.cumsum(np.asarray(whole["size"])) // SLICE_BYTES
+            bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+            for batch in (whole.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a):
+                sizes = np.asarray(batch["size"])
+                data = np.frombuffer(b"".join(pa.decompress(block, size, "zstd", asbytes=True) for block, size in zip(
+                    batch["block"].to_pylist(), sizes.tolist())), np.uint8)
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                docs = np.asarray(batch["doc_id"].fill_null(np.iinfo(np.int64).min))
+                gone = _depths(data, offsets, docs, batch["spans"].to_pylist(), common, lookup) > 0
+                run = gone.copy()
+                run[1:] &= ~gone[:-1]
+                firsts = offsets[:-1][sizes > 0]
+                run[firsts] = gone[firsts]
+                removed, runs = (np.concatenate([[0], np.cumsum(x)])[offsets] for x in (gone, run))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["size"], pa.array(np.diff(removed)), pa.array(np.diff(runs)),
+                     _binaries(data[~gone], offsets - removed)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return cut
 
 
@@ -404,8 +459,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common = find_common(slim)
     found = (slim.mapInArrow(_deal(size // GROUP_BYTES + 1, common), "group int, pieces array<long>, block binary, size long")
-             .groupBy("group").applyInPandas(_find, "doc_id long, begin array<long>, end array<long>, held array<long>")
-             .groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("begin", "end", "held")]))
+             .groupBy("group").applyInArrow(_find, "doc_id long, spans binary")
+             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     texts = slim.mapInArrow(_compress, "doc_id long, block binary, size long")
-    return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "begin", "end", "held")
+    return (texts.join(found, "doc_id", "left").select("doc_id", "block", "size", "spans")
             .mapInArrow(_cut(common), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

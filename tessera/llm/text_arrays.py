@@ -81,6 +81,11 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts]
 
 
+def row_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """What ``span_hashes`` gives for the spans of ``width`` values from each place on."""
+    return (sums[width:] - sums[:-width]) * _power(_INVERSE, len(sums))[: max(0, len(sums) - width)]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of the words, and where each text's words begin in them."""
     if not len(data):

@@ -74,3 +74,14 @@ def test_suffix_order():
     got = P.sort_suffixes(data, P.prefix_hashes(P._BYTE[data]), starts.copy())
     cut = [data[i: i + P.LENGTH].tobytes() for i in got]
     assert cut == sorted(cut) and sorted(got) == sorted(starts)
+
+
+def test_a_group_gets_one_block_from_many_slices(monkeypatch):
+    """Blocks are few and compress well only if the pieces of many slices are packed together."""
+    monkeypatch.setattr(P, "SLICE_BYTES", 2000)
+    texts = [prose(k, 60) for k in range(60)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": texts})
+    none = np.empty(0, np.int64)
+    common = P.Common({w: none.astype(np.uint64) for w in P._ANCHORS[:-1]}, none.astype(np.uint64), none.astype(np.uint64), none)
+    blocks = pa.Table.from_batches(P._deal(5, common)(iter([batch])))
+    assert sorted(blocks["group"].to_pylist()) == list(range(5))
