@@ -14,7 +14,8 @@ sums arrive partitioned like the links, so they meet the next round's links
 where they are.  A source with a huge out-degree is split into several
 buckets ("salts") of at most ``bucket_links`` links each, and its sum is sent
 to each bucket, so no single task holds a hot node's links.  Until the last
-round, what reaches nodes without out-links isn't sent at all.  The rank table
+round, nodes travel as numbers, which take less room than their ids, and what
+reaches nodes without out-links isn't sent at all.  The rank table
 is checkpointed every few rounds to keep the plan short.
 """
 
@@ -53,7 +54,7 @@ def _bucket_keys(sources: DataFrame) -> list[str]:
 
 
 def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFrame, DataFrame]:
-    """Links partitioned by bucket, and the salt count of every source.
+    """Links partitioned by bucket, and the number and salt count of every source.
 
     The links first learn the salt count of their target, null if no link
     leaves it, in a join that
@@ -65,10 +66,14 @@ def _layout(links: DataFrame, distinct: bool, bucket_links: int) -> tuple[DataFr
             .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        sources = wl.select(F.col("src").alias("node"), "salts").distinct().checkpoint(eager=True)
-        targets_salts = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"))
-        told = (wl.join(targets_salts, "dst", "left")
-                  .select("src", "salt", "dst", "share", "dst_salts"))
+        # Numbers are drawn once, as the checkpoint holds them.
+        sources = (wl.select(F.col("src").alias("node"), "salts").distinct()
+                     .withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True))
+        targets = sources.select(F.col("node").alias("dst"), F.col("salts").alias("dst_salts"),
+                                 F.col("number").alias("dst_number"))
+        numbered = wl.join(sources.select(F.col("node").alias("src"), "number"), "src").drop("src")
+        told = (numbered.join(targets, "dst", "left")
+                  .select(F.col("number").alias("src"), "salt", "dst", "share", "dst_salts", "dst_number"))
         laid = _laid_out(told, _bucket_keys(sources))
     finally:
         wl.unpersist()
@@ -107,13 +112,13 @@ def propagate(links: DataFrame, iterations: int, damping: float | None = None,
         salt = [F.explode(F.sequence(F.lit(0), F.col(salts) - 1)).alias("salt")] if "salt" in keys else []
         return rows.select(F.col(node).alias("src"), *salt, value)
 
-    ranks = to_buckets(sources.withColumn("rank", F.lit(1.0)), "node", "salts", "rank")
+    ranks = to_buckets(sources.withColumn("rank", F.lit(1.0)), "number", "salts", "rank")
     for i in range(1, iterations + 1):
-        sent = ranks.join(laid, keys).select("dst", "dst_salts", (F.col("rank") * F.col("share")).alias("part"))
+        sent = ranks.join(laid, keys).select("dst", "dst_number", "dst_salts", (F.col("rank") * F.col("share")).alias("part"))
         if i == iterations:
             received = sent.groupBy(F.col("dst").alias("node"))
         else:
-            received = to_buckets(sent, "dst", "dst_salts", "part").groupBy(*keys)
+            received = to_buckets(sent, "dst_number", "dst_salts", "part").groupBy(*keys)
         got = F.sum("part")
         ranks = received.agg((got if damping is None else F.lit(1.0 - damping) + F.lit(damping) * got).alias("rank"))
         if i % checkpoint_every == 0 and i < iterations:

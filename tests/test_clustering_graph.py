@@ -209,3 +209,14 @@ def test_groups_keep_labels_under_the_relative_distance(spark):
     got = {r.id: r.cluster_id for r in C.kmeans_relative_labels(rows, final).collect()}
     assert got == {i: int(C.relative_distances(v, centers).argmin()) for i, v in enumerate(vectors)}
     assert _mostly_skipped(centers, vectors[:200], C.relative_distances) < 0.3
+
+
+def test_nodes_travel_as_numbers_between_rounds(spark):
+    """Ids of any length take the same room in every round's shuffle."""
+    names = ["node " + c * 60 for c in "abc"]
+    links = spark.createDataFrame([(names[0], names[1]), (names[1], names[0]), (names[1], names[2])], "src string, dst string")
+    Gr.checkpoint_root(spark)
+    laid, _ = Gr._layout(links, distinct=False, bucket_links=10)
+    assert {dict(laid.dtypes)[c] for c in ("src", "dst_number")} == {"bigint"}
+    ranks = {r["node"]: r["rank"] for r in Gr.propagate(links, 2).collect()}
+    assert ranks == {names[0]: 0.5, names[1]: 0.5, names[2]: 0.5}
