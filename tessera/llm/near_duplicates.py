@@ -161,6 +161,15 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(met, "set_id").where(F.col("count") >= needed).select("set_id", "set")
 
 
+def _whole_sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """``(set_id, shingles)`` of the chosen sets, each read from the one document chosen for it.
+
+    Texts stay where they are: the bit map lets few others through, and those leave as sets.
+    """
+    return (maybe_among(docs, chosen, "doc_id", "text_id").mapInArrow(_read_whole_sets(size), "set_id long, shingles array<long>")
+            .join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+
+
 def _prefixes(whole: DataFrame, percent: int) -> DataFrame:
     """Step 3: ``(set_id, prefix)``, rarest first, without shingles that no other set has.
 
@@ -204,11 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         scratch.drop(before)
     chosen = scratch.save(likely.select("set_id", "set.doc_id", "set.text_id"))
     scratch.drop(likely)
-    whole = scratch.save(
-        maybe_among(slim, chosen, "doc_id", "text_id").alias("d")
-        .join(chosen.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.text_id = c.text_id"), "left_semi")
-        .mapInArrow(_read_whole_sets(shingle_words), "set_id long, shingles array<long>")
-        .join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    whole = scratch.save(_whole_sets(slim, chosen, shingle_words))
     prefixes = scratch.save(_prefixes(whole, percent))
     shared = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
     least = shared.groupBy("shingle").agg(F.min("set_id").alias("least"))

@@ -71,3 +71,18 @@ def test_texts_under_a_null_id_link_like_others(spark):
     got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 5), (0, 5), (5, 5), (6, 5), (7, 5), (7, 7)]
     assert sorted(r.doc_id for r in got if r.keep) == [5, 7]
+
+
+def test_texts_are_not_shuffled_to_find_the_chosen_sets(spark):
+    docs = documents(spark, [prose(k, 40) for k in range(30)]).selectExpr("doc_id", "xxhash64(text) text_id", "text")
+    sets = docs.mapInArrow(N._read_sets(4, 85), "doc_id long, text_id long, n_shingles long, set_id long, first array<long>")
+    chosen = sets.where("doc_id % 3 = 0").select("set_id", "doc_id", "text_id").localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = N._whole_sets(docs, chosen, 4)
+        plan = whole._jdf.queryExecution().executedPlan().toString()
+        assert {r.set_id for r in whole.collect()} == {r.set_id for r in chosen.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(set_id" in plan and "hashpartitioning(doc_id" not in plan
