@@ -6,9 +6,9 @@ key for itself and for each variant with one word deleted, and equal keys
 meet in an aggregation that finds the earliest line behind them: no pairs of
 lines are made, however often a template occurs.
 
-An edit leaves the first or the last four words of a line as they are.  Only
-lines that share one of these with another line give keys, which spares
-nearly all lines of ordinary prose and loses none.
+An edit leaves nearly half of a line's words as they are, at its start or its
+end.  Only lines that share such a half with another line give keys, which
+spares nearly all lines of ordinary prose and loses none.
 """
 
 from __future__ import annotations
@@ -16,35 +16,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.bit_maps import maybe_among
+from tessera.llm.bit_maps import maybe_among, surely_not_among
 from tessera.llm.scratch import Scratch
 
-#: Words at either end of a line of which an edit leaves one end whole.
-_END = 4
 #: Lines of fewer words are repeats only if they are equal.
-EDIT_WORDS = 2 * _END
+EDIT_WORDS = 8
 
 _PLACE = ["doc_id", "text_id", "line_no"]
 
 
-def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words")
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"),
+                       F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line, also with its words in lower case.
+def _with_plain(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``plain`` for ``line``: its words in lower case with one space between them.
 
-    The words come out of an ``explode`` of one array, since Spark would move a
-    filter on them below a plain column and split every line twice.
+    Searching for single characters is much cheaper than a regular expression,
+    which few lines need.  The result comes out of an ``explode``, as Spark
+    would move a filter on a plain column below it and work it out twice.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*_PLACE, "line", F.explode(F.array(_words("line"))).alias("words"))
+    spaced = F.lower("line")
+    for space in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    single = F.when(F.contains("line", F.lit("  ")), F.regexp_replace("line", " +", " ")).otherwise(F.col("line"))
+    others = [c for c in lines.columns if c != "line"]
+    return lines.select(*others, spaced.alias("line")).select(*others, F.explode(F.array(F.trim(single))).alias("plain"))
 
 
-def _line_id(words: Column) -> Column:
+def _line_id(plain: str) -> Column:
     """128 bits that stand for the whole line."""
-    return F.struct(F.xxhash64(F.lit(1), words).alias("x"), F.xxhash64(F.lit(2), words).alias("y"))
+    return F.struct(F.xxhash64(F.lit(1), plain).alias("x"), F.xxhash64(F.lit(2), plain).alias("y"))
+
+
+def _halves(plain: str, n: str) -> Column:
+    """Hashes of nearly half of the ``n`` words at either end; lines within one edit share one.
+
+    If the shorter of two such lines has ``s`` words, they share ``s // 2`` at
+    an end.  Steps of four words let most lines do with one length for both
+    ``s = n`` and ``s = n - 1``.
+    """
+    def ends(words: str) -> list[Column]:
+        return [F.xxhash64(F.lit(sign), F.expr(f"substring_index({plain}, ' ', cast({sign} * ({words}) as int))")) for sign in (1, -1)]
+
+    here, below = ends(f"{n} div 4 * 2"), ends(f"{n} div 4 * 2 - 2")
+    return F.when(F.col(n) < EDIT_WORDS, None).when((F.col(n) % 4 == 0) & (F.col(n) > EDIT_WORDS), F.array(*here, *below)).otherwise(F.array(*here))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -109,37 +126,40 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     both id and text count as one document and are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "lines")
-    every = _lines(docs.select("doc_id", "text")).where(F.size("words") > 0)
-    long = F.size("words") >= EDIT_WORDS
-    lines = scratch.save(every.select(
-        *_PLACE, _line_id(F.col("words")).alias("line_id"),
-        F.when(long, F.xxhash64(F.slice("words", 1, _END))).alias("head"),
-        F.when(long, F.xxhash64(F.slice("words", -_END, _END))).alias("tail")))
-    distinct = scratch.save(lines.groupBy("line_id").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"),
-        F.min("head").alias("head"), F.min("tail").alias("tail")))
-    shared = [distinct.join(distinct.where(f"{end} is not null").groupBy(end).count().where("count > 1"), end, "left_semi")
-              .select(F.xxhash64("first").alias("at")) for end in ("head", "tail")]
-    # Saved as a small table, ``gone`` often lets Spark leave the texts where they are.
-    likely = scratch.save(shared[0].union(shared[1]).distinct())
-    placed = every.where(long).select(F.struct(*_PLACE).alias("place"), "line", _line_id(F.col("words")).alias("line_id"))
-    # An inner join, as Spark would move a semi-join below the bit map and shuffle all lines; ``likely`` is distinct.
-    near = maybe_among(placed.withColumn("at", F.xxhash64("place")), likely, "at").join(likely, "at")
-    close = _close_to_earlier(scratch.save(
-        near.dropDuplicates(["place"]).select("place", "line_id", _words("line"))), scratch)
-    repeats = (distinct.join(close.withColumn("close", F.lit(True)), "line_id", "left")
-               .where("times > 1 or close").select("line_id", "first", "close"))
+    slim = docs.select("doc_id", "text")
+    plain = _with_plain(_lines(slim)).where("plain <> ''")
+    spaces = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit("")))
+    lines = scratch.save(plain.withColumn("n", spaces + 1).select(
+        *_PLACE, _line_id("plain").alias("line_id"), _halves("plain", "n").alias("halves")))
+    repeated = scratch.save(lines.groupBy("line_id").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("times"))
+                            .where("times > 1").select("line_id", "first"))
+    halves = lines.select(F.struct(*_PLACE).alias("place"), "line_id", F.explode("halves").alias("half"))
+    shared = scratch.save(halves.groupBy("half").agg(F.min("line_id.x").alias("least"), F.max("line_id.x").alias("most"))
+                          .where("least < most").select("half"))
+    # Inner joins, as Spark would move a semi-join below the bit map and shuffle all lines; the right sides are distinct.
+    likely = scratch.save(maybe_among(halves, shared, "half").join(shared, "half").groupBy("line_id").agg(
+        F.min("place").alias("place")))
+    holders = maybe_among(slim.withColumn("text_id", F.xxhash64("text")), likely.select("place.doc_id", "place.text_id"), "doc_id", "text_id")
+    placed = _lines(holders).select(F.struct(*_PLACE).alias("place"), "line")
+    near = _with_plain(maybe_among(placed, likely, "place").join(likely, "place").dropDuplicates(["place"]))
+    close = _close_to_earlier(scratch.save(near.select("place", "line_id", F.split("plain", " ").alias("words"))), scratch)
+    repeats = scratch.save(repeated.join(close.withColumn("close", F.lit(True)), "line_id", "full"))
     gone = scratch.save(
-        lines.join(repeats, "line_id").where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))
+        maybe_among(lines, repeats, "line_id").join(repeats, "line_id")
+        .where(F.col("close").isNotNull() | (F.col("first") != F.struct(*_PLACE)))
         .groupBy("doc_id", "text_id").agg(F.collect_set("line_no").alias("gone")))
-    parts = F.split("document.text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-    joined = docs.select(F.struct("*").alias("document")).alias("d").join(
-        gone.alias("g"), F.expr("d.document.doc_id <=> g.doc_id and xxhash64(d.document.text) = g.text_id"), "left")
+    # Texts that lose nothing stay where they are.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.struct("*").alias("document"))
+    changed = maybe_among(rows, gone, "doc_id", "text_id").alias("d").join(
+        gone.alias("g"), F.expr("d.doc_id <=> g.doc_id and d.text_id = g.text_id"), "left").select("document", "gone")
+    whole = surely_not_among(rows, gone, "doc_id", "text_id").select("document", F.lit(None).cast("array<int>").alias("gone"))
+    # ``parts`` is a column, as an expression in the lambda would split the text again for every line.
+    joined = changed.union(whole).select("document", "gone", F.explode(F.array(F.split("document.text", "\n"))).alias("parts"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
+        F.array_join(F.transform(left, lambda i: F.get("parts", i)), "\n"))
     found = joined.select("document", F.struct(
-        text.alias("text"), F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
+        text.alias("text"), F.coalesce(F.size("parts"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed")).alias("found"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     return found.select(*[F.col("found.text") if c == "text" else F.col("document").getField(c).alias(c) for c in names],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from tessera.llm import line_dedup as L
+from tessera.llm.bit_maps import maybe_among, surely_not_among
 from tessera.llm.line_dedup import dedup_lines
 from tests.llm.helpers import documents
 
@@ -61,3 +63,20 @@ def test_rows_without_id_count_as_earliest(spark):
     line = "a line of more than eight words stands here"
     docs = documents(spark, [line, line + " twice"]).selectExpr("if(doc_id = 2, null, doc_id) doc_id", "text")
     assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {None: line + " twice", 1: ""}
+
+
+def test_only_lines_that_share_half_their_words_are_compared_word_by_word(spark):
+    words = [f"w{k}" for k in range(21)]
+    edits = {"replaced": [*words[:9], "x", *words[10:]], "left out": words[:12] + words[13:], "inserted": [*words[:10], "x", *words[10:]],
+             "same ends": words[:4] + [f"z{k}" for k in range(13)] + words[-4:]}
+    rows = [(name, " ".join(w), len(w)) for name, w in [("line", words), *edits.items()]]
+    table = spark.createDataFrame(rows, "name string, plain string, n int")
+    halves = {r.name: set(r.halves) for r in table.select("name", L._halves("plain", "n").alias("halves")).collect()}
+    assert {name for name in edits if halves[name] & halves["line"]} == {"replaced", "left out", "inserted"}
+
+
+def test_bit_map_splits_rows_in_two(spark):
+    rows, chosen = spark.range(1000), spark.range(0, 1000, 50)
+    among, others = ({r.id for r in f(rows, chosen, "id").collect()} for f in (maybe_among, surely_not_among))
+    assert among >= set(range(0, 1000, 50)) and len(among) < 40
+    assert not among & others and among | others == set(range(1000))
