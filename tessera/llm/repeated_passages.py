@@ -248,50 +248,57 @@ def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
-def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Piece, start and end within the piece of every run of bytes that a piece of an earlier document repeats."""
+def _distinct(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all pieces, one piece for each hash, and the bytes of those.
+
+    The pieces are hashed some at a time, so a phrase that fills much of the text takes little more room than its bytes.
+    """
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(data), SLICE_BYTES)), len(sizes)))
+    whole = [np.empty(0, np.uint64)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        at = bounds[a: b + 1] - bounds[a]
+        whole.append(span_hashes(prefix_hashes(_BYTE[data[bounds[a]: bounds[b]]]), at[:-1], at[1:]))
+    whole = np.concatenate(whole)
+    one = np.unique(whole, return_index=True)[1]
+    return whole, one, _gather(data, bounds[one], bounds[one + 1])
+
+
+def _repeats(data: np.ndarray, bounds: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Piece, start and end within the piece of every run of bytes that a piece of an earlier document repeats, and its hash.
+
+    No two pieces are equal.
+    """
     padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)])
     sums = prefix_hashes(_BYTE[padded])
-    whole = span_hashes(sums, bounds[:-1], bounds[1:])
-    order = np.lexsort((docs, whole))
-    new = np.concatenate([[True], whole[order][1:] != whole[order][:-1]]) if len(order) else np.empty(0, bool)
-    first = np.empty(len(docs), np.int64)
-    first[order] = np.repeat(order[new], np.diff(np.append(np.flatnonzero(new), len(order))))
-    gone = np.flatnonzero(docs > docs[first])
-    out = [(gone, np.zeros(len(gone), np.int64), np.diff(bounds)[gone])]
-    kept = np.flatnonzero(first == np.arange(len(docs)))
-    counts = np.diff(bounds)[kept] - LENGTH + 1
-    piece = np.repeat(kept, counts)
+    counts = np.diff(bounds) - LENGTH + 1
+    piece = np.repeat(np.arange(len(docs)), counts)
     starts = bounds[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = span_hashes(sums, starts, starts + LENGTH)
     order = np.argsort(hashes)
     equal = hashes[order][1:] == hashes[order][:-1]
     again = np.zeros(len(hashes), bool)
     again[order[1:][equal]] = again[order[:-1][equal]] = True
-    if again.any():
-        owners = _owners(bounds)
-        suffixes = sort_suffixes(padded, sums, starts[again])
-        owner = owners[suffixes]
-        equal = common_start(sums, suffixes[:-1], suffixes[1:]) == LENGTH
-        for k in range(LENGTH):
-            equal &= padded[suffixes[:-1] + k] == padded[suffixes[1:] + k]
-        group = np.cumsum(np.concatenate([[0], ~equal]))
-        earliest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, group, docs[owner])
-        late = np.sort(suffixes[docs[owner] > earliest[group]])
-        owner = owners[late]
-        new = np.ones(len(late), bool)
-        new[1:] = (late[1:] != late[:-1] + 1) | (owner[1:] != owner[:-1])
-        a = np.flatnonzero(new)
-        b = np.append(a[1:], len(late)) - 1 if len(a) else a
-        runs = owner[a], late[a] - bounds[owner[a]], late[b] + LENGTH - bounds[owner[a]]
-        # Equal pieces of the same document share what was found for the first.
-        same = np.flatnonzero((docs == docs[first]) & (first != np.arange(len(docs))))
-        by = np.argsort(runs[0], kind="stable")
-        lo, hi = (np.searchsorted(runs[0][by], first[same], side) for side in ("left", "right"))
-        each = by[np.repeat(lo - np.cumsum(hi - lo) + hi - lo, hi - lo) + np.arange((hi - lo).sum())]
-        out += [runs, (np.repeat(same, hi - lo), runs[1][each], runs[2][each])]
-    return tuple(np.concatenate(x) for x in zip(*out))
+    if not again.any():
+        none = np.empty(0, np.int64)
+        return none, none, none, none.astype(np.uint64)
+    owners = _owners(bounds)
+    suffixes = sort_suffixes(padded, sums, starts[again])
+    owner = owners[suffixes]
+    equal = common_start(sums, suffixes[:-1], suffixes[1:]) == LENGTH
+    for k in range(LENGTH):
+        equal &= padded[suffixes[:-1] + k] == padded[suffixes[1:] + k]
+    group = np.cumsum(np.concatenate([[0], ~equal]))
+    earliest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, group, docs[owner])
+    late = np.sort(suffixes[docs[owner] > earliest[group]])
+    owner = owners[late]
+    new = np.ones(len(late), bool)
+    new[1:] = (late[1:] != late[:-1] + 1) | (owner[1:] != owner[:-1])
+    a = np.flatnonzero(new)
+    b = np.append(a[1:], len(late)) - 1 if len(a) else a
+    return (owner[a], late[a] - bounds[owner[a]], late[b] + LENGTH - bounds[owner[a]],
+            span_hashes(sums, late[a], late[b] + LENGTH))
 
 
 def _squeeze(data: bytes) -> bytes:
@@ -374,16 +381,36 @@ def _find(rows: pa.Table) -> pa.Table:
 
 
 def _find_in_part(blocks: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Repeats among the pieces of part ``k`` of each block: documents and spans."""
+    """Repeats among the pieces of part ``k`` of each block: documents and spans.
+
+    Equal pieces collapse before their text is gathered, so copies of a passage cost a few numbers each.
+    """
     docs, starts, sizes = np.concatenate([numbers[:, cuts[k]: cuts[k + 1]] for numbers, _, cuts, _ in blocks], 1)
-    data = np.concatenate([data[at[k]: at[k + 1]] for _, data, _, at in blocks])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    piece, begin, end = _repeats(data, bounds, docs)
-    spans = np.empty(len(piece), _SPAN)
-    spans["begin"], spans["size"] = starts[piece] + begin, end - begin
+    found = [_distinct(data[at[k]: at[k + 1]], numbers[2, cuts[k]: cuts[k + 1]]) for numbers, data, cuts, at in blocks]
+    whole = np.concatenate([x[0] for x in found])
+    base = np.cumsum([0, *[len(x[0]) for x in found]])
+    one = np.concatenate([x[1] + at for x, at in zip(found, base)])
+    ends = np.cumsum(sizes[one])
+    known, at = np.unique(whole[one], return_index=True)
+    data = _gather(np.concatenate([x[2] for x in found]), ends[at] - sizes[one[at]], ends[at])
+    same = np.searchsorted(known, whole)
+    earliest = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, same, docs)
+    gone = np.flatnonzero(docs > earliest[same])
+    piece, begin, end, held = _repeats(data, np.concatenate([[0], np.cumsum(sizes[one[at]])]), earliest)
+    # All equal pieces of the earliest document share what was found for one.
+    first = np.flatnonzero(docs == earliest[same])
+    by = np.argsort(piece, kind="stable")
+    low, high = (np.searchsorted(piece[by], same[first], side) for side in ("left", "right"))
+    count = high - low
+    each = by[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    owner = np.concatenate([gone, np.repeat(first, count)])
+    spans = np.empty(len(owner), _SPAN)
+    spans["begin"] = starts[owner] + np.concatenate([np.zeros(len(gone), np.int64), begin[each]])
+    spans["size"] = np.concatenate([sizes[gone], (end - begin)[each]])
     # Texts that share an id are told apart by what a span holds.
-    spans["held"] = span_hashes(prefix_hashes(_BYTE[data]), bounds[piece] + begin, bounds[piece] + end).view(np.int64)
-    return docs[piece], spans
+    spans["held"] = np.concatenate([whole[gone], held[each]]).view(np.int64)
+    return docs[owner], spans
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,3 +85,17 @@ def test_a_group_gets_one_block_from_many_slices(monkeypatch):
     common = P.Common({w: none.astype(np.uint64) for w in P._ANCHORS[:-1]}, none.astype(np.uint64), none.astype(np.uint64), none)
     blocks = pa.Table.from_batches(P._deal(5, common)(iter([batch])))
     assert sorted(blocks["group"].to_pylist()) == list(range(5))
+
+
+def test_copies_of_a_passage_are_gathered_once(monkeypatch):
+    texts = [prose(k, 15) + " " + prose(999, 200) for k in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts)], ["doc_id", "text"])
+    none = np.empty(0, np.int64)
+    hashes = none.astype(np.uint64)
+    common = P.Common({w: hashes for w in P._ANCHORS[:-1]}, hashes, hashes, none)
+    blocks = pa.Table.from_batches(P._deal(1, common)(iter([batch])))
+    sizes, repeats = [], P._repeats
+    monkeypatch.setattr(P, "_repeats", lambda data, *rest: sizes.append(len(data)) or repeats(data, *rest))
+    found = P._find(blocks)
+    assert sorted(found["doc_id"].to_pylist()) == list(range(1, 300))
+    assert sum(sizes) < sum(blocks["size"].to_pylist()) / 2
